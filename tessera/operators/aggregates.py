@@ -12,26 +12,24 @@ from tessera.session import shared_dir
 _LOCAL_BITS = 33
 
 
-def exact_percentiles(df: DataFrame, group: Sequence[str], value: str, probs: dict[str, float],
-                      num_partitions: int | None = None) -> DataFrame:
-    """Exact percentiles per group with linear interpolation between closest ranks.
-
-    The value at position ``p * (n - 1)`` of a group's ascending values,
-    counting from 0, interpolated between its neighbours (pandas' default).
+def positions_in_group(df: DataFrame, group: Sequence[str], value: str,
+                       num_partitions: int | None = None) -> DataFrame:
+    """Add ``_pos`` (0-based position by ascending ``value`` within ``group``) and ``_n`` (group size).
 
-    Works without holding a group in one task: rows are range-partitioned by
-    (group, value), so a hot group spreads over many tasks; each row's
-    position is its index inside its partition plus the counts of the
-    group's rows in earlier partitions.  Only the rows at the needed
-    positions are aggregated at the end.  NULL values are ignored; NULL
-    group keys form their own group.  Returns ``group + [n] + probs``.
+    Rows with a NULL ``value`` are dropped; NULL group keys form their own
+    group.  Rows are range-partitioned by (group, value) and sorted, so a hot
+    group spreads over many tasks; a row's position is its index inside its
+    partition plus the counts of the group's rows in earlier partitions (a
+    table with one row per (group, partition)).  The numbered rows are
+    checkpointed so every later use sees the same numbering.  Rows with
+    equal values get distinct, consecutive positions.
     """
     spark: SparkSession = df.sparkSession
     shared_dir(spark)
     nparts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     g = list(group)
-    vals = df.select(*g, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    order = [F.col(c).asc_nulls_first() for c in g] + [F.col("_v").asc()]
+    vals = df.where(F.col(value).isNotNull())
+    order = [F.col(c).asc_nulls_first() for c in g] + [F.col(value).asc()]
     numbered = (vals.repartitionByRange(nparts, *order).sortWithinPartitions(*order)
                 .withColumn("_mid", F.monotonically_increasing_id())
                 .withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
@@ -43,12 +41,28 @@ def exact_percentiles(df: DataFrame, group: Sequence[str], value: str, probs: di
     offsets = (counts
                .withColumn("_off", F.coalesce(F.sum("_c").over(wg.rowsBetween(Window.unboundedPreceding, -1)),
                                               F.lit(0)))
-               .withColumn("_n", F.sum("_c").over(Window.partitionBy(*g))))
-    offsets = offsets.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(g)],
-                             F.col("_pid").alias("_kp"), "_off", "_n", "_l0")
+               .withColumn("_n", F.sum("_c").over(Window.partitionBy(*g)))
+               .select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(g)],
+                       F.col("_pid").alias("_kp"), "_off", "_n", "_l0"))
     cond = [F.col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(g)] + [F.col("_pid") == F.col("_kp")]
-    ranked = (numbered.join(offsets, cond)
-              .select(*g, "_v", "_n", (F.col("_off") + F.col("_loc") - F.col("_l0")).alias("_r")))
+    return (numbered.join(offsets, cond)
+            .withColumn("_pos", F.col("_off") + F.col("_loc") - F.col("_l0"))
+            .drop("_pid", "_loc", "_kp", "_off", "_l0", *[f"_k{i}" for i in range(len(g))]))
+
+
+def exact_percentiles(df: DataFrame, group: Sequence[str], value: str, probs: dict[str, float],
+                      num_partitions: int | None = None) -> DataFrame:
+    """Exact percentiles per group with linear interpolation between closest ranks.
+
+    The value at position ``p * (n - 1)`` of a group's ascending values,
+    counting from 0, interpolated between its neighbours (pandas' default).
+    Uses ``positions_in_group``, so no group is ever held by one task; only
+    the rows at the needed positions reach the final aggregate.  Returns
+    ``group + [n] + probs``.
+    """
+    g = list(group)
+    ranked = positions_in_group(df.select(*g, F.col(value).cast("double").alias("_v")), g, "_v",
+                                num_partitions).withColumnRenamed("_pos", "_r")
     aggs = [F.first("_n").alias("n")]
     needed = []
     for name, p in probs.items():
@@ -67,6 +81,28 @@ def exact_percentiles(df: DataFrame, group: Sequence[str], value: str, probs: di
     return picked.select(*g, F.col("n").cast("bigint").alias("n"), *outs)
 
 
+def rank_and_cume(df: DataFrame, group: Sequence[str], value: str, rank_name: str = "pct_rank",
+                  cume_name: str = "cume") -> DataFrame:
+    """``percent_rank`` and ``cume_dist`` of every row by ascending ``value`` within ``group``.
+
+    pct_rank = (r - 1) / (n - 1) with r the lowest shared rank (0 when
+    n = 1); cume = rows with value <= this one / n.  Positions come from
+    ``positions_in_group`` and ties are resolved by a (group, value)
+    aggregate, so no per-group window holds a hot group.
+    """
+    g = list(group)
+    ranked = positions_in_group(df, g, value)
+    ties = (ranked.groupBy(*g, value).agg(F.min("_pos").alias("_first"), F.max("_pos").alias("_last"))
+            .select(*[F.col(c).alias(f"_t{i}") for i, c in enumerate(g)], F.col(value).alias("_tv"),
+                    "_first", "_last"))
+    cond = [F.col(c).eqNullSafe(F.col(f"_t{i}")) for i, c in enumerate(g)] + [F.col(value) == F.col("_tv")]
+    j = ranked.join(ties, cond)
+    pct = F.when(F.col("_n") == 1, F.lit(0.0)).otherwise(F.col("_first") / (F.col("_n") - 1))
+    cume = (F.col("_last") + 1) / F.col("_n")
+    return (j.withColumn(rank_name, pct.cast("double")).withColumn(cume_name, cume.cast("double"))
+            .drop("_pos", "_n", "_first", "_last", "_tv", *[f"_t{i}" for i in range(len(g))]))
+
+
 def range_bucket(c: Column, edges: Sequence[float], labels: Sequence[str]) -> Column:
     """Label of the half-open range ``[edges[i], edges[i+1])`` holding ``c``; the last range is open."""
     expr = None
