@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.keys import stable_key
+from tessera.functions.keys import row_salt
 
 # Largest estimated size of a side we broadcast explicitly.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -94,7 +94,7 @@ def join_salted(fact: DataFrame, dim: DataFrame, key: str, salts: int = 10, how:
     per salt value.
     """
     cols = list(salt_from or fact.columns)
-    f = fact.withColumn("_salt", F.pmod(stable_key(*cols), F.lit(salts)).cast("int"))
+    f = fact.withColumn("_salt", F.pmod(row_salt(*cols), F.lit(salts)).cast("int"))
     d = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return f.join(d, [key, "_salt"], how).drop("_salt")
 

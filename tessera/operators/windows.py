@@ -141,3 +141,22 @@ def prev_max_bucketed(df: DataFrame, key: str, bucket: Column, order: Sequence[s
     return (inner.join(offs, [key, "_b"])
             .withColumn(name, F.greatest("_pm", "_prevb"))
             .drop("_b", "_pm", "_bm", "_prevb"))
+
+
+def running_sum_bucketed(df: DataFrame, key: str, bucket: Column, order_col: str, value: str,
+                         name: str) -> DataFrame:
+    """Running sum of ``value`` within ``key`` up to and including rows with equal ``order_col``.
+
+    Range-frame semantics (ties share one total).  The sum runs per (key,
+    bucket) and adds the totals of the key's earlier buckets; ``bucket`` must
+    be monotone in ``order_col`` so tied rows share a bucket.
+    """
+    b = df.withColumn("_b", bucket)
+    w = Window.partitionBy(key, "_b").orderBy(order_col).rangeBetween(Window.unboundedPreceding, 0)
+    inner = b.withColumn("_rs", F.sum(value).over(w))
+    per = b.groupBy(key, "_b").agg(F.sum(value).alias("_bt"))
+    offs = per.withColumn("_before", F.sum("_bt").over(
+        Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)))
+    return (inner.join(offs, [key, "_b"])
+            .withColumn(name, F.col("_rs") + F.coalesce(F.col("_before"), F.lit(0)))
+            .drop("_b", "_rs", "_bt", "_before"))

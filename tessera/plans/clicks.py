@@ -346,6 +346,14 @@ def click_flag_dimension(spark: SparkSession, data_dir: str, target: str | None
     return rows.select("event_id", "dt", "amount", "flag_key")
 
 
+CLICK_FLAG_DIMENSION_SQL = "WITH " + PARSED_CLICKS_CTE + """
+SELECT event_id, dt, amount,
+       ('0x' || substr(md5(concat_ws(chr(31), COALESCE('V' || device, 'N'), COALESCE('V' || country, 'N'),
+         'V' || CAST(COALESCE(amount > 0, false) AS VARCHAR))), 1, 15))::BIGINT AS flag_key
+FROM parsed
+"""
+
+
 def click_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar from the first to the last parsed click day, days without clicks included."""
     bounds = parsed_clicks(spark, data_dir).agg(F.min("dt").alias("lo"), F.max("dt").alias("hi"))

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.keys import stable_key
+from tessera.functions.keys import row_salt
 
 
 def _num_tasks(spark: SparkSession, n: int | None) -> int:
@@ -30,7 +30,7 @@ def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], num_tasks:
     and other partitions are kept.
     """
     spark = df.sparkSession
-    salt = F.pmod(stable_key(*df.columns), F.lit(1 << 20))
+    salt = F.pmod(row_salt(*df.columns), F.lit(1 << 20))
     laid = (df.withColumn("_salt", salt)
             .repartitionByRange(_num_tasks(spark, num_tasks), *cols, "_salt")
             .sortWithinPartitions(*cols)
@@ -55,7 +55,7 @@ def write_compacted(df: DataFrame, path: str, partition_col: str, bytes_per_row:
     files = per_part.select(partition_col, F.ceil(F.col("_rows") / F.lit(rows_per_file)).alias("_files"))
     total = files.agg(F.sum("_files")).collect()[0][0] or 1
     tagged = (df.join(files, partition_col)
-              .withColumn("_file", F.pmod(stable_key(*df.columns), F.col("_files"))))
+              .withColumn("_file", F.pmod(row_salt(*df.columns), F.col("_files"))))
     out = tagged.repartition(int(total), partition_col, "_file").drop("_files", "_file")
     (out.write.mode("overwrite").option("compression", compression)
      .option("maxRecordsPerFile", rows_per_file)
