@@ -163,6 +163,17 @@ parsed AS (
     FROM click_events) WHERE ts IS NOT NULL)
 """
 
+CURATE_CLICK_EVENTS_SQL = "WITH " + PARSED_CLICKS_CTE + """
+SELECT event_id, ts AS event_ts, dt, user_id, action, amount, country, device, metadata.campaign AS campaign,
+       metadata.ip AS ip, received_at
+FROM parsed
+"""
+
+REPROCESS_CLICK_DAYS_SQL = CURATE_CLICK_EVENTS_SQL + " WHERE dt BETWEEN DATE '2026-02-07' AND DATE '2026-02-12'"
+COMPACT_CURATED_CLICKS_SQL = CURATE_CLICK_EVENTS_SQL
+CLUSTER_CLICKS_BY_USER_SQL = CURATE_CLICK_EVENTS_SQL
+LOAD_NEW_CLICK_FILES_SQL = "SELECT * FROM click_events WHERE source_file >= 'ingest/clicks/2026-02-15'"
+
 CLICK_DAILY_ACTIVE_USERS_SQL = "WITH " + PARSED_CLICKS_CTE + """
 SELECT dt, action, COUNT(DISTINCT user_id)::BIGINT AS users, COUNT(*)::BIGINT AS events
 FROM parsed GROUP BY 1, 2
@@ -503,3 +514,19 @@ def layout_report(df: DataFrame, column: str) -> DataFrame:
     return (files.join(le_hi, "file", "left").join(lt_lo, "file", "left")
             .select("file", "rows", "min_value", "max_value",
                     (F.col("mins_le_hi") - F.col("maxs_lt_lo") - 1).cast("bigint").alias("overlapping_files")))
+
+
+def _clicks_vs_orders_sql() -> str:
+    from tessera.plans.orders import ORDER_REQUESTS_CTE
+    return "WITH " + PARSED_CLICKS_CTE + "," + ORDER_REQUESTS_CTE + """,
+c AS (SELECT dt, COUNT(*) AS n, SUM(COALESCE(amount, 0)) AS rev FROM parsed WHERE action = 'purchase' GROUP BY 1),
+o AS (SELECT CAST(timezone('UTC', updated_at) AS DATE) AS dt, COUNT(*) AS n, SUM(COALESCE(amount, 0)) AS amt
+      FROM req GROUP BY 1)
+SELECT COALESCE(c.dt, o.dt) AS dt, COALESCE(c.n, 0)::BIGINT AS click_purchases,
+       COALESCE(c.rev, 0)::BIGINT AS click_revenue, COALESCE(o.n, 0)::BIGINT AS orders_created,
+       CAST(COALESCE(o.amt, 0) AS DECIMAL(18,2)) AS order_amount
+FROM c FULL OUTER JOIN o ON c.dt = o.dt
+"""
+
+
+CLICKS_VS_ORDERS_BY_DAY_SQL = _clicks_vs_orders_sql()

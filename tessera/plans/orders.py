@@ -385,3 +385,15 @@ def order_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
                                                         "price", "valid_from", "valid_to")
     out = join_as_of(req, versions, "item_id", "product_id", "ordered_at", "valid_from", "valid_to")
     return out.select("order_id", "item_id", "ordered_at", "version", "product_name", "category", "price")
+
+
+def _order_price_as_of_sql() -> str:
+    from tessera.plans.products import SCD2_SQL
+    return "WITH " + ORDER_REQUESTS_CTE + ", v AS (" + SCD2_SQL + """)
+SELECT r.order_id, r.item_id, r.updated_at AS ordered_at, v.version, v.product_name, v.category, v.price
+FROM req r LEFT JOIN v ON v.product_id = r.item_id AND v.valid_from <= r.updated_at
+  AND (v.valid_to IS NULL OR r.updated_at < v.valid_to)
+"""
+
+
+ORDER_PRICE_AS_OF_SQL = _order_price_as_of_sql()

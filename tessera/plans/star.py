@@ -194,6 +194,16 @@ def order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("o_orderkey", "o_custkey", F.size(lines).alias("line_count"), lines.alias("lines")))
 
 
+ORDER_DOCUMENTS_SQL = """
+WITH l AS (SELECT l_orderkey, list({'linenumber': l_linenumber, 'partkey': l_partkey, 'quantity': l_quantity,
+             'extendedprice': l_extendedprice} ORDER BY l_linenumber NULLS FIRST, l_partkey NULLS FIRST,
+             l_quantity NULLS FIRST, l_extendedprice NULLS FIRST) AS lines FROM lineitem GROUP BY 1)
+SELECT o.o_orderkey, o.o_custkey, CAST(len(COALESCE(l.lines, [])) AS INTEGER) AS line_count,
+       COALESCE(l.lines, []) AS lines
+FROM orders o LEFT JOIN l ON l.l_orderkey = o.o_orderkey
+"""
+
+
 def customer_flat_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer, nation and region snowflake collapsed into one flat dimension (chained left joins)."""
     cust = read_table(spark, data_dir, "customer").select("c_custkey", "c_name", "c_mktsegment", "c_nationkey")
