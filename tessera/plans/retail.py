@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.keys import stable_key
-from tessera.functions.numeric import line_amount
+from tessera.functions.numeric import cents_to_decimal, line_cents
 from tessera.functions.timeparse import date_key, parse_retail
 from tessera.operators.aggregates import exact_percentiles
 from tessera.operators.windows import running_sum_bucketed, top_n_per_group
@@ -120,7 +120,7 @@ def star_fact(clean: DataFrame) -> DataFrame:
     dated = clean.where(F.col("invoice_ts").isNotNull())
     return (dated.groupBy("invoice_no", "stock_code")
             .agg(F.sum("quantity").cast("bigint").alias("quantity"),
-                 F.sum(line_amount("quantity", "unit_price")).cast("decimal(18,2)").alias("revenue"),
+                 cents_to_decimal(F.sum(line_cents("quantity", "unit_price"))).alias("revenue"),
                  date_key(F.min("invoice_ts")).alias("date_key"), F.min("customer_id").alias("customer_id"))
             .select("invoice_no", stable_key("stock_code").alias("product_key"), "stock_code", "date_key",
                     "customer_id", "quantity", "revenue"))
@@ -178,7 +178,7 @@ def invoice_revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, distinct invoices and distinct customers per country, highest revenue first."""
     clean = clean_lines(read_invoices(spark, data_dir))
     return (clean.groupBy("country")
-            .agg(F.sum(line_amount("quantity", "unit_price")).cast("decimal(18,2)").alias("revenue"),
+            .agg(cents_to_decimal(F.sum(line_cents("quantity", "unit_price"))).alias("revenue"),
                  F.count_distinct("invoice_no").alias("invoices"),
                  F.count_distinct("customer_id").alias("customers"))
             .orderBy(F.desc("revenue"), "country"))
@@ -195,7 +195,7 @@ def top_customers_per_country(spark: SparkSession, data_dir: str, n: int = 3) ->
     """The n customers with the highest revenue in each country (ties by customer_id)."""
     clean = clean_lines(read_invoices(spark, data_dir))
     per = (clean.groupBy("country", "customer_id")
-           .agg(F.sum(line_amount("quantity", "unit_price")).cast("decimal(18,2)").alias("revenue")))
+           .agg(cents_to_decimal(F.sum(line_cents("quantity", "unit_price"))).alias("revenue")))
     top = top_n_per_group(per, ["country"], [F.desc("revenue"), F.asc("customer_id")], n)
     return top.select("country", F.col("rank").cast("int"), "customer_id", "revenue")
 
@@ -242,7 +242,7 @@ def customer_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_lines(read_invoices(spark, data_dir)).where(F.col("invoice_ts").isNotNull())
     inv = (clean.groupBy("customer_id", "invoice_no")
            .agg(F.min("invoice_ts").alias("invoice_ts"),
-                F.sum(line_amount("quantity", "unit_price")).cast("decimal(18,2)").alias("invoice_revenue")))
+                cents_to_decimal(F.sum(line_cents("quantity", "unit_price"))).alias("invoice_revenue")))
     out = running_sum_bucketed(inv, "customer_id", F.to_date("invoice_ts"), "invoice_ts", "invoice_revenue",
                                "running_total")
     return out.select("customer_id", "invoice_no", "invoice_ts", "invoice_revenue",

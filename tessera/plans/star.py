@@ -16,17 +16,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tessera.functions.numeric import scaled_half_up
 from tessera.sources.tables import read_table
 from tessera.operators.hierarchy import hierarchy_depth
 
 
 def line_revenue(lineitem: DataFrame) -> DataFrame:
-    """Lines with exact decimal revenue; lines with a NULL price or discount are left out."""
-    price = F.round("l_extendedprice", 2).cast("decimal(12,2)")
-    disc = F.round("l_discount", 2).cast("decimal(4,2)")
+    """Lines with exact revenue; lines with a NULL price or discount are left out.
+
+    ``revenue`` is an exact integer in units of 1/10000: price in cents times
+    (100 - discount in hundredths).  Keeping it a long lets aggregation run on
+    primitive values inside generated code; ``to_revenue_decimal`` turns a
+    sum back into decimal(38,4) exactly.
+    """
+    cents = scaled_half_up("l_extendedprice", 2)
+    hundredths = scaled_half_up("l_discount", 2)
     return (lineitem
             .where(F.col("l_extendedprice").isNotNull() & F.col("l_discount").isNotNull())
-            .withColumn("revenue", price * (F.lit(1).cast("decimal(1,0)") - disc)))
+            .withColumn("revenue", cents * (F.lit(100) - hundredths)))
+
+
+def to_revenue_decimal(c) -> "F.Column":
+    """A sum of ``line_revenue`` units as an exact decimal(38,4)."""
+    col = F.col(c) if isinstance(c, str) else c
+    return (col.cast("decimal(38,0)") / F.lit(10000).cast("decimal(38,0)")).cast("decimal(38,4)")
 
 
 def monthly_revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +61,7 @@ def monthly_revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
                 .agg(F.sum("revenue").alias("revenue")))
     return (per_part.join(part, per_part.l_partkey == part.p_partkey)
             .groupBy("year", "month", "p_name")
-            .agg(F.sum("revenue").cast("decimal(38,4)").alias("revenue"))
+            .agg(to_revenue_decimal(F.sum("revenue")).alias("revenue"))
             .select(F.col("year").cast("int"), F.col("month").cast("int"), "p_name", "revenue")
             .orderBy("year", "month", F.desc("revenue"), F.asc_nulls_first("p_name")))
 
@@ -77,7 +90,7 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
                                              F.count(F.lit(1)).alias("lines"))
     return (per_order.join(orders, per_order.l_orderkey == orders.o_orderkey)
             .groupBy("order_date")
-            .agg(F.sum("revenue").cast("decimal(38,4)").alias("revenue"),
+            .agg(to_revenue_decimal(F.sum("revenue")).alias("revenue"),
                  F.sum("lines").cast("bigint").alias("lines")))
 
 
@@ -103,7 +116,7 @@ def revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     cust = read_table(spark, data_dir, "customer").select("c_custkey", "c_mktsegment")
     return (per_cust.join(cust, per_cust.o_custkey == cust.c_custkey)
             .groupBy("c_mktsegment")
-            .agg(F.sum("revenue").cast("decimal(38,4)").alias("revenue"),
+            .agg(to_revenue_decimal(F.sum("revenue")).alias("revenue"),
                  F.count(F.lit(1)).alias("customers"))
             .orderBy(F.desc("revenue"), F.asc_nulls_first("c_mktsegment")))
 
