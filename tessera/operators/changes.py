@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.windows import lag_lead, prev_max_bucketed, row_number_bucketed
+from tessera.operators.windows import lag_lead, prev_max_bucketed
 
 
 def _differs(a_prefix: str, b_prefix: str, cols: Sequence[str]) -> Column:
@@ -85,8 +85,8 @@ def changes_only(rows: DataFrame, key: str, ts: str, tracked: Sequence[str]) ->
 def scd2_versions(applied: DataFrame, key: str, ts: str, tracked: Sequence[str]) -> DataFrame:
     """Type 2 versions: each change opens a version; valid_to is the next version's start (NULL if open)."""
     starts = changes_only(applied, key, ts, tracked).select(key, ts, *tracked)
-    numbered = row_number_bucketed(starts, key, F.date_trunc("day", ts), [ts], "version")
-    linked = lag_lead(numbered, key, F.date_trunc("day", ts), [ts], ts, "_prev_start", "valid_to")
+    linked = lag_lead(starts, key, F.date_trunc("day", ts), [ts], ts, "_prev_start", "valid_to",
+                      position_name="version")
     return linked.select(key, "version", *tracked, F.col(ts).alias("valid_from"), "valid_to",
                          F.col("valid_to").isNull().alias("is_current"))
 

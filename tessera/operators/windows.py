@@ -38,7 +38,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def lag_lead(df: DataFrame, key: str, bucket: Column, order: Sequence[str],
-             value: str, prev_name: str, next_name: str, prev_order_name: str | None = None) -> DataFrame:
+             value: str, prev_name: str, next_name: str, prev_order_name: str | None = None,
+             position_name: str | None = None) -> DataFrame:
     """Previous and next ``value`` of each row within ``key`` in ``order``.
 
     Rows are windowed per (key, bucket), where ``bucket`` is a coarse,
@@ -46,7 +47,8 @@ def lag_lead(df: DataFrame, key: str, bucket: Column, order: Sequence[str],
     each bucket's first and last rows are collected per (key, bucket) with
     partial aggregation and linked to the neighbouring buckets by a small
     window over bucket edges.  The result equals a plain per-key lag/lead.
-    ``prev_order_name`` optionally returns the previous row's first order column.
+    ``prev_order_name`` optionally returns the previous row's first order column,
+    and ``position_name`` the row's 1-based position within its key.
     """
     order_cols = list(order)
     first_col = order_cols[0]
@@ -60,20 +62,25 @@ def lag_lead(df: DataFrame, key: str, bucket: Column, order: Sequence[str],
     edge_struct = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_cols)],
                            F.col(value).alias("_v"))
     edges = (b.groupBy(key, "_b")
-             .agg(F.min(edge_struct).alias("_first"), F.max(edge_struct).alias("_last")))
+             .agg(F.min(edge_struct).alias("_first"), F.max(edge_struct).alias("_last"),
+                  F.count(F.lit(1)).alias("_bc")))
     ew = Window.partitionBy(key).orderBy("_b")
     links = (edges
              .withColumn("_pb_last", F.lag("_last").over(ew))
              .withColumn("_nb_first", F.lead("_first").over(ew))
+             .withColumn("_off", F.coalesce(F.sum("_bc").over(ew.rowsBetween(Window.unboundedPreceding, -1)),
+                                            F.lit(0)))
              .select(key, "_b", F.col("_pb_last._v").alias("_pb_v"), F.col("_pb_last._o0").alias("_pb_o"),
-                     F.col("_nb_first._v").alias("_nb_v")))
+                     F.col("_nb_first._v").alias("_nb_v"), "_off"))
     j = inner.join(links, on=[key, "_b"], how="inner")
     out = (j.withColumn(prev_name, F.when(F.col("_rn") == 1, F.col("_pb_v")).otherwise(F.col("_prev")))
            .withColumn(next_name, F.when(F.col("_rn") == F.col("_cnt"), F.col("_nb_v")).otherwise(F.col("_next"))))
     if prev_order_name:
         out = out.withColumn(prev_order_name,
                              F.when(F.col("_rn") == 1, F.col("_pb_o")).otherwise(F.col("_prevo")))
-    return out.drop("_b", "_prev", "_prevo", "_next", "_rn", "_cnt", "_pb_v", "_pb_o", "_nb_v")
+    if position_name:
+        out = out.withColumn(position_name, (F.col("_off") + F.col("_rn")).cast("int"))
+    return out.drop("_b", "_prev", "_prevo", "_next", "_rn", "_cnt", "_pb_v", "_pb_o", "_nb_v", "_off")
 
 
 def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int,
