@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tessera.functions.keys import stable_key
 from tessera.functions.numeric import cents_to_decimal, line_cents
 from tessera.functions.timeparse import date_key, parse_retail
-from tessera.operators.aggregates import exact_percentiles
+from tessera.operators.quality import profile
 from tessera.operators.windows import running_sum_bucketed, top_n_per_group
 from tessera.plans.clicks import build_dim_date
 from tessera.session import new_run_path
@@ -209,17 +209,7 @@ SELECT country, CAST(rk AS INTEGER) AS rank, customer_id, revenue FROM (
 
 def invoice_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, NULL share, mean, sample deviation, min, quartiles and max of quantity and unit_price."""
-    lines = read_invoices(spark, data_dir)
-    long = lines.select(F.col("quantity").cast("double").alias("quantity"), "unit_price").unpivot(
-        [], ["quantity", "unit_price"], "column_name", "value")
-    basic = long.groupBy("column_name").agg(
-        F.count("value").alias("count"),
-        (F.count_if(F.col("value").isNull()) / F.count(F.lit(1))).cast("double").alias("null_share"),
-        F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
-        F.min("value").alias("min"), F.max("value").alias("max"))
-    q = exact_percentiles(long, ["column_name"], "value", {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    return (basic.join(q.drop("n"), "column_name", "left")
-            .select("column_name", "count", "null_share", "mean", "stddev", "min", "q1", "median", "q3", "max"))
+    return profile(read_invoices(spark, data_dir), ["quantity", "unit_price"])
 
 
 INVOICE_NUMERIC_PROFILE_SQL = """
