@@ -32,8 +32,15 @@ def parse_strict(c, layout: str, fmt: str) -> Column:
 
 
 def parse_seconds(c) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text to a UTC timestamp, NULL when it does not parse."""
-    return parse_strict(c, SECONDS_LAYOUT, SECONDS_FORMAT)
+    """``yyyy-MM-dd HH:mm:ss`` text to a UTC timestamp, NULL when it does not parse.
+
+    Every field of the pattern but the year has a fixed width and the
+    separators are literals, so a 19-character text that the strict parser
+    accepts has exactly the layout; the length test replaces a regular
+    expression on this hot path.
+    """
+    c = _col(c)
+    return F.when(F.length(c) == 19, F.try_to_timestamp(c, F.lit(SECONDS_FORMAT)))
 
 
 def parse_retail(c) -> Column:
