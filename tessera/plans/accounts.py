@@ -6,10 +6,11 @@ Records sharing a txn_id are versions of one transaction; only the latest
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.timeparse import parse_seconds
+from tessera.operators.modelling import periodic_snapshot
 from tessera.sources.tables import read_table
 
 
@@ -52,14 +53,8 @@ def account_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     Days without movement carry the previous balance (periodic snapshot);
     the running sum runs over daily rows, at most one per account and day.
     """
-    daily = daily_net_exposure(spark, data_dir)
-    last_day = daily.agg(F.max("dt")).scalar()
-    spine = (daily.groupBy("account_id").agg(F.min("dt").alias("first_dt"))
-             .select("account_id", F.explode(F.sequence("first_dt", last_day)).alias("dt")))
-    days = spine.join(daily, ["account_id", "dt"], "left").select(
-        "account_id", "dt", F.coalesce("net_amount", F.lit(0)).cast("bigint").alias("net_amount"))
-    w = Window.partitionBy("account_id").orderBy("dt").rowsBetween(Window.unboundedPreceding, 0)
-    return days.withColumn("balance", F.sum("net_amount").over(w).cast("bigint"))
+    snap = periodic_snapshot(kept_transactions(spark, data_dir), "account_id", "dt", "amount")
+    return snap.select("account_id", "dt", F.col("net_amount").cast("bigint"), F.col("balance").cast("bigint"))
 
 
 ACCOUNT_DAILY_BALANCE_SQL = "WITH " + KEPT_TXNS_CTE + """,

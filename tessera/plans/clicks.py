@@ -18,6 +18,7 @@ from tessera.functions.keys import stable_key
 from tessera.functions.numeric import ratio
 from tessera.functions.timeparse import parse_seconds
 from tessera.operators.aggregates import exact_percentiles
+from tessera.operators.modelling import build_dim_date
 from tessera.operators.windows import lag_lead, latest_per_key
 from tessera.session import output_path, new_run_path, use_utc
 from tessera.sources.tables import table_path
@@ -372,16 +373,6 @@ def click_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_dim_date(days)
 
 
-def build_dim_date(days: DataFrame) -> DataFrame:
-    """Calendar attributes for a column ``full_date`` of dates."""
-    d = F.col("full_date")
-    return days.select(
-        (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int").alias("date_key"),
-        d, F.dayofmonth(d).alias("day"), F.month(d).alias("month"),
-        F.date_format(d, "MMMM").alias("month_name"), F.year(d).alias("year"),
-        F.date_format(d, "EEEE").alias("weekday"))
-
-
 CLICK_DATE_DIMENSION_SQL = "WITH " + PARSED_CLICKS_CTE + """,
 b AS (SELECT min(dt) AS lo, max(dt) AS hi FROM parsed),
 d AS (SELECT CAST(g AS DATE) AS full_date FROM b, generate_series(b.lo, b.hi, INTERVAL 1 DAY) t(g))

@@ -14,7 +14,7 @@ from tessera.functions.numeric import cents_to_decimal, line_cents
 from tessera.functions.timeparse import date_key, parse_retail
 from tessera.operators.quality import profile
 from tessera.operators.windows import running_sum_bucketed, top_n_per_group
-from tessera.plans.clicks import build_dim_date
+from tessera.operators.modelling import build_dim_date
 from tessera.session import new_run_path
 from tessera.sources.tables import read_table
 
