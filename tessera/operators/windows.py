@@ -151,15 +151,19 @@ def prev_max_bucketed(df: DataFrame, key: str, bucket: Column, order: Sequence[s
 
 
 def running_sum_bucketed(df: DataFrame, key: str, bucket: Column, order_col: str, value: str,
-                         name: str) -> DataFrame:
+                         name: str, rows_order: Sequence[str] | None = None) -> DataFrame:
     """Running sum of ``value`` within ``key`` up to and including rows with equal ``order_col``.
 
-    Range-frame semantics (ties share one total).  The sum runs per (key,
+    Range-frame semantics (ties share one total); with ``rows_order`` (a
+    unique order) the sum is row by row instead.  The sum runs per (key,
     bucket) and adds the totals of the key's earlier buckets; ``bucket`` must
-    be monotone in ``order_col`` so tied rows share a bucket.
+    be monotone in the order so tied rows share a bucket.
     """
     b = df.withColumn("_b", bucket)
-    w = Window.partitionBy(key, "_b").orderBy(order_col).rangeBetween(Window.unboundedPreceding, 0)
+    if rows_order:
+        w = Window.partitionBy(key, "_b").orderBy(*rows_order).rowsBetween(Window.unboundedPreceding, 0)
+    else:
+        w = Window.partitionBy(key, "_b").orderBy(order_col).rangeBetween(Window.unboundedPreceding, 0)
     inner = b.withColumn("_rs", F.sum(value).over(w))
     per = b.groupBy(key, "_b").agg(F.sum(value).alias("_bt"))
     offs = per.withColumn("_before", F.sum("_bt").over(

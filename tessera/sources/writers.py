@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.keys import row_salt
 
@@ -63,18 +64,52 @@ def write_compacted(df: DataFrame, path: str, partition_col: str, bytes_per_row:
     return int(total)
 
 
+def zorder_key(df: DataFrame, cols: Sequence[str], bits: int = 16):
+    """Morton (Z-order) key interleaving ``bits`` bits of each numeric, date or timestamp column.
+
+    Each column is scaled onto [0, 2**bits - 1] by its minimum and maximum
+    (scalar subqueries); NULL maps to 0.  Rows close in every column get close
+    keys, so range-partitioning by the key clusters all columns at once.
+    """
+    scaled = []
+    top = (1 << bits) - 1
+    for c in cols:
+        x = F.col(c)
+        if isinstance(df.schema[c].dataType, (T.TimestampType, T.TimestampNTZType)):
+            x = F.unix_micros(x.cast("timestamp"))
+        elif isinstance(df.schema[c].dataType, T.DateType):
+            x = F.unix_date(x)
+        x = x.cast("double")
+        lo = df.agg(F.min(x)).scalar()
+        hi = df.agg(F.max(x)).scalar()
+        span = F.when(hi > lo, hi - lo).otherwise(F.lit(1.0))
+        scaled.append(F.coalesce(F.floor((x - lo) / span * top), F.lit(0)).cast("long"))
+    k = len(scaled)
+    key = F.lit(0).cast("long")
+    for b in range(bits):
+        for i, v in enumerate(scaled):
+            bit = F.shiftright(v, b).bitwiseAND(F.lit(1))
+            key = key.bitwiseOR(F.shiftleft(bit, b * k + i))
+    return key
+
+
 def write_clustered(df: DataFrame, path: str, cols: Sequence[str], num_files: int | None = None,
-                    compression: str = "snappy") -> None:
+                    compression: str = "snappy", zorder: bool = False) -> None:
     """Write files that each hold a narrow range of ``cols`` (byte order, NULL first), sorted inside.
 
     Range partitioning samples the data to choose boundaries, so a hot value
-    of the first column is split across files by the later columns.
+    of the first column is split across files by the later columns.  With
+    ``zorder`` the files are clustered on the interleaved bits of all columns
+    instead, so filters on any of them can skip files.
     """
     spark = df.sparkSession
-    order = [F.col(c).asc_nulls_first() for c in cols]
-    (df.repartitionByRange(_num_tasks(spark, num_files), *order)
-     .sortWithinPartitions(*order)
-     .write.mode("overwrite").option("compression", compression).parquet(path))
+    if zorder:
+        laid = (df.withColumn("_z", zorder_key(df, cols))
+                .repartitionByRange(_num_tasks(spark, num_files), "_z").sortWithinPartitions("_z").drop("_z"))
+    else:
+        order = [F.col(c).asc_nulls_first() for c in cols]
+        laid = df.repartitionByRange(_num_tasks(spark, num_files), *order).sortWithinPartitions(*order)
+    laid.write.mode("overwrite").option("compression", compression).parquet(path)
 
 
 def files_needed(total_bytes: float, target_bytes: int) -> int:
