@@ -165,7 +165,8 @@ parsed AS (
 """
 
 CURATE_CLICK_EVENTS_SQL = "WITH " + PARSED_CLICKS_CTE + """
-SELECT event_id, ts AS event_ts, dt, user_id, action, amount, country, device, metadata.campaign AS campaign,
+SELECT event_id, timezone('UTC', ts) AS event_ts, dt, user_id, action, amount, country, device,
+       metadata.campaign AS campaign,
        metadata.ip AS ip, received_at
 FROM parsed
 """
@@ -290,7 +291,7 @@ def click_latest_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLICK_LATEST_PER_USER_SQL = "WITH " + PARSED_CLICKS_CTE + """
-SELECT user_id, event_id, ts AS event_ts, action, amount, received_at FROM (
+SELECT user_id, event_id, timezone('UTC', ts) AS event_ts, action, amount, received_at FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, received_at DESC, event_id DESC,
                                 action DESC, amount DESC) AS rn
   FROM parsed WHERE user_id IS NOT NULL) WHERE rn = 1
@@ -325,7 +326,7 @@ def click_time_since_previous(spark: SparkSession, data_dir: str) -> DataFrame:
 CLICK_TIME_SINCE_PREVIOUS_SQL = "WITH " + PARSED_CLICKS_CTE + """,
 d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS rn
                      FROM parsed WHERE user_id IS NOT NULL) WHERE rn = 1)
-SELECT event_id, user_id, ts AS event_ts, action,
+SELECT event_id, user_id, timezone('UTC', ts) AS event_ts, action,
        lag(action) OVER w AS prev_action,
        CAST(date_diff('second', lag(ts) OVER w, ts) AS BIGINT) AS gap_seconds,
        lead(action) OVER w AS next_action

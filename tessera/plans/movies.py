@@ -81,8 +81,7 @@ def rating_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RATING_USER_ACTIVITY_SQL = """
-SELECT user_id, make_timestamp(min(rated_ts) * 1000000) AS first_seen_ts,
-       make_timestamp(max(rated_ts) * 1000000) AS last_seen_ts,
+SELECT user_id, to_timestamp(min(rated_ts)) AS first_seen_ts, to_timestamp(max(rated_ts)) AS last_seen_ts,
        COUNT(DISTINCT CAST(make_timestamp(rated_ts * 1000000) AS DATE))::BIGINT AS activity_days
 FROM movie_ratings GROUP BY 1
 """
@@ -105,7 +104,7 @@ def rating_fact(spark: SparkSession, data_dir: str, load_date: str = "2026-03-01
 
 
 RATING_FACT_SQL = """
-SELECT user_id, movie_id, rating, make_timestamp(rated_ts * 1000000) AS rated_at,
+SELECT user_id, movie_id, rating, to_timestamp(rated_ts) AS rated_at,
        CAST(make_timestamp(rated_ts * 1000000) AS DATE) AS rated_date, DATE '2026-03-01' AS load_date
 FROM (SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_ts DESC, rating DESC) AS rn
       FROM movie_ratings WHERE rating IS NOT NULL) WHERE rn = 1
@@ -132,7 +131,7 @@ def tag_fact(spark: SparkSession, data_dir: str, target: str | None = None) -> D
 TAG_CTE = r"""
 tf AS (SELECT DISTINCT user_id, movie_id,
          lower(regexp_replace(regexp_replace(tag, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), '[ \t\r\n]+', ' ', 'g')) AS tag,
-         make_timestamp(tagged_ts * 1000000) AS tagged_at
+         to_timestamp(tagged_ts) AS tagged_at
        FROM movie_tags WHERE tag IS NOT NULL)
 """
 

@@ -279,7 +279,7 @@ s AS (SELECT (SELECT COUNT(*) FROM b) AS n, (SELECT COUNT(*) FROM r WHERE d = DA
              (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM b)) AS dn,
              (SELECT max(updated_at) FROM b) AS latest),
 v AS (SELECT 'row_count_change' AS "check", CASE WHEN prev_n = 0 THEN NULL ELSE n::DOUBLE / prev_n - 1 END AS value,
-             0.5 AS threshold FROM s
+             0.5::DOUBLE AS threshold FROM s
       UNION ALL SELECT 'null_amount_share', CASE WHEN n = 0 THEN NULL ELSE nulls::DOUBLE / n END, 0.02 FROM s
       UNION ALL SELECT 'duplicate_share', CASE WHEN n = 0 THEN NULL ELSE (n - dn)::DOUBLE / n END, 0.02 FROM s
       UNION ALL SELECT 'freshness_hours',

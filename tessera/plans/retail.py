@@ -47,7 +47,8 @@ clean AS (SELECT *, {RETAIL_TS} AS invoice_ts, CAST(round(quantity * unit_price,
 """
 
 CLEAN_RETAIL_ORDERS_SQL = "WITH " + CLEAN_CTE + """
-SELECT invoice_no, stock_code, description, quantity, invoice_ts, unit_price, customer_id, country FROM clean
+SELECT invoice_no, stock_code, description, quantity, timezone('UTC', invoice_ts) AS invoice_ts, unit_price,
+       customer_id, country FROM clean
 """
 
 def invoice_rules() -> list:
@@ -242,7 +243,7 @@ def customer_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 CUSTOMER_RUNNING_REVENUE_SQL = "WITH " + CLEAN_CTE + """,
 i AS (SELECT customer_id, invoice_no, min(invoice_ts) AS invoice_ts, CAST(SUM(amt) AS DECIMAL(18,2)) AS invoice_revenue
       FROM clean WHERE invoice_ts IS NOT NULL GROUP BY 1, 2)
-SELECT customer_id, invoice_no, invoice_ts, invoice_revenue,
+SELECT customer_id, invoice_no, timezone('UTC', invoice_ts) AS invoice_ts, invoice_revenue,
        CAST(SUM(invoice_revenue) OVER (PARTITION BY customer_id ORDER BY invoice_ts
             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18,2)) AS running_total
 FROM i
