@@ -246,3 +246,29 @@ p AS (SELECT b.genre, f.movie_id, COUNT(*) AS ratings, AVG(f.rating) AS mean_rat
 SELECT genre, CAST(rk AS INTEGER) AS rank, movie_id, ratings::BIGINT AS ratings, mean_rating FROM (
   SELECT *, row_number() OVER (PARTITION BY genre ORDER BY ratings DESC, movie_id) AS rk FROM p) WHERE rk <= 5
 """
+
+
+def ratings_with_user_activity(spark: SparkSession, data_dir: str, hot_users: int = 20) -> DataFrame:
+    """Every rating row with its user's first and last rating time and active days.
+
+    A few users hold a large share of ratings, so the ``hot_users`` most
+    frequent users are joined through a broadcast of their (few) activity rows
+    and everyone else through a normal shuffle join; the result equals the
+    plain join whatever the skew.
+    """
+    from tessera.operators.joins import join_hot_keys
+    from tessera.operators.relational import top_k_frequent
+    ratings = read_table(spark, data_dir, "movie_ratings")
+    activity = rating_user_activity(spark, data_dir)
+    hot = top_k_frequent(ratings, "user_id", hot_users)
+    joined = join_hot_keys(ratings, activity, "user_id", hot)
+    return joined.select("user_id", "movie_id", "rating", F.timestamp_seconds("rated_ts").alias("rated_at"),
+                         "first_seen_ts", "last_seen_ts", "activity_days")
+
+
+RATINGS_WITH_USER_ACTIVITY_SQL = """
+WITH a AS (""" + RATING_USER_ACTIVITY_SQL + """)
+SELECT r.user_id, r.movie_id, r.rating, to_timestamp(r.rated_ts) AS rated_at, a.first_seen_ts, a.last_seen_ts,
+       a.activity_days
+FROM movie_ratings r JOIN a ON a.user_id = r.user_id
+"""

@@ -15,6 +15,7 @@ CASES = [
     (movies.ratings_integrity_report, movies.RATINGS_INTEGRITY_REPORT_SQL, False),
     (movies.movie_rating_skew_report, movies.MOVIE_RATING_SKEW_REPORT_SQL, False),
     (movies.top_movies_per_genre, movies.TOP_MOVIES_PER_GENRE_SQL, False),
+    (movies.ratings_with_user_activity, movies.RATINGS_WITH_USER_ACTIVITY_SQL, False),
     (sellers.seller_metrics, sellers.SELLER_METRICS_SQL, False),
     (sellers.seller_contacts, sellers.SELLER_CONTACTS_SQL, False),
     (sellers.seller_identity, sellers.SELLER_IDENTITY_SQL, False),
