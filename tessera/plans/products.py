@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tessera.operators.changes import applied_rows, cdc_apply, cdc_diff, changes_only, scd1_state, scd2_versions
 from tessera.operators.history import change_counts, state_as_of
 from tessera.operators.windows import lag_lead, latest_per_key
-from tessera.session import new_run_path, output_path
+from tessera.session import new_run_path
 from tessera.sources.tables import read_table
 
 KEY = "product_id"
@@ -104,8 +104,8 @@ def product_scd6(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 6: versions carrying the current price and the previous version's price."""
     v = product_versions(spark, data_dir)
     current = v.where("is_current").select(KEY, F.col("price").alias("current_price"))
-    prev = lag_lead(v.withColumn("_vs", F.col("valid_from")), KEY, F.date_trunc("day", "valid_from"),
-                    ["valid_from"], "price", "previous_price", "_next_price")
+    prev = lag_lead(v, KEY, F.date_trunc("day", "valid_from"), ["valid_from"], "price", "previous_price",
+                    "_next_price")
     return (prev.join(current, KEY, "left")
             .select(KEY, "version", "product_name", "category", "price", "current_price", "previous_price",
                     "valid_from", "valid_to", "is_current"))
