@@ -67,17 +67,22 @@ def join_as_of(facts: DataFrame, versions: DataFrame, fact_key: str, dim_key: st
     """Left join each fact to the version valid at its time: ``valid_from <= ts < valid_to``.
 
     A NULL ``valid_to`` is open-ended; facts with no valid version (or a
-    NULL key) keep NULL version columns.  Versions are exploded to the day
-    buckets they overlap within the facts' time span and joined on (key,
-    bucket), so a frequently changing key only meets that day's versions.
+    NULL key) keep NULL version columns.  Each version is clipped to the time
+    span of its own key's facts and exploded to the ``bucket`` periods it
+    covers there, then joined on (key, bucket).  Versions of one key do not
+    overlap, so the exploded rows per key are about its fact span in buckets
+    plus its version count, and a frequently changing key only meets the
+    versions of each fact's own period.
     """
-    tmin = facts.agg(F.min(ts)).scalar()
-    tmax = facts.agg(F.max(ts)).scalar()
-    lo = F.greatest(F.col(valid_from), tmin)
-    hi = F.least(F.coalesce(F.col(valid_to), tmax), tmax)
-    v = (versions.where(lo <= hi)
+    span = (facts.where(F.col(fact_key).isNotNull()).groupBy(F.col(fact_key).alias("_sk"))
+            .agg(F.min(ts).alias("_tmin"), F.max(ts).alias("_tmax")))
+    v = versions.join(span, versions[dim_key] == span["_sk"])
+    lo = F.greatest(F.col(valid_from), F.col("_tmin"))
+    hi = F.least(F.coalesce(F.col(valid_to), F.col("_tmax")), F.col("_tmax"))
+    v = (v.where(lo <= hi)
          .withColumn("_bucket", F.explode(F.sequence(F.date_trunc(bucket, lo), F.date_trunc(bucket, hi),
-                                                     F.expr(f"INTERVAL 1 {bucket.upper()}")))))
+                                                     F.expr(f"INTERVAL 1 {bucket.upper()}"))))
+         .drop("_sk", "_tmin", "_tmax"))
     f = facts.withColumn("_bucket", F.date_trunc(bucket, F.col(ts)))
     cond = [f[fact_key] == v[dim_key], f["_bucket"] == v["_bucket"], f[ts] >= v[valid_from],
             v[valid_to].isNull() | (f[ts] < v[valid_to])]
