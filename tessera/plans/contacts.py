@@ -144,7 +144,9 @@ def contact_masked_emails(spark: SparkSession, data_dir: str, role: str = "PUBLI
     out = mask_emails(read_contacts(spark, data_dir), role)
     target = target or output_path(spark, "contacts_published", f"role={role}")
     out.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).select("contact_id", "email", "phone", "address", "gender")
+    published = spark.read.parquet(target).select("contact_id", "email", "phone", "address", "gender")
+    published.createOrReplaceTempView(f"contacts_{role.lower()}")
+    return published
 
 
 CONTACT_MASKED_EMAILS_SQL = """

@@ -166,3 +166,14 @@ def create_view(df: DataFrame, name: str) -> DataFrame:
     """A named view over a query; a view can expose a subset of rows and columns."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
+
+
+def read_jdbc_partitioned(spark: SparkSession, url: str, table: str, column: str, lower: int, upper: int,
+                          partitions: int, properties: dict | None = None) -> DataFrame:
+    """Parallel range scan of a database table: ``partitions`` queries striding ``column``.
+
+    ``lower`` and ``upper`` only set the stride; rows outside them are still
+    read (by the first and last partition), never filtered.
+    """
+    return spark.read.jdbc(url, table, column=column, lowerBound=lower, upperBound=upper,
+                           numPartitions=partitions, properties=properties or {})
