@@ -124,3 +124,21 @@ def value_shares(df: DataFrame, col: str, count_name: str = "count", pct_name: s
     total = counts.agg(F.sum(count_name)).scalar()
     pct = F.round(F.col(count_name).cast("decimal(20,0)") * 100 / total.cast("decimal(20,0)"), scale)
     return counts.withColumn(pct_name, pct.cast(f"decimal({3 + scale},{scale})"))
+
+
+def distribution_stats(df: DataFrame, group: Sequence[str], value: str,
+                       probs: dict[str, float] | None = None) -> DataFrame:
+    """Per group: n, mean, exact percentiles (linear interpolation) and mode (smallest on ties).
+
+    Percentiles come from ``exact_percentiles`` (no group held by one task);
+    mean and mode are hash aggregates with partial reduction.
+    """
+    probs = probs or {"median": 0.5, "p95": 0.95, "p99": 0.99}
+    g = list(group)
+    vals = df.where(F.col(value).isNotNull())
+    pct = exact_percentiles(vals, g, value, probs)
+    basic = (vals.groupBy(*g).agg(F.avg(value).alias("mean"), F.mode(value, True).alias("mode"))
+             .select(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(g)], "mean", "mode"))
+    cond = [F.col(c).eqNullSafe(F.col(f"_g{i}")) for i, c in enumerate(g)]
+    joined = pct.join(basic, cond) if g else pct.join(basic)
+    return joined.select(*g, "n", "mean", *probs.keys(), "mode")

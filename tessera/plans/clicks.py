@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tessera.functions.keys import stable_key
 from tessera.functions.numeric import ratio
 from tessera.functions.timeparse import parse_seconds
-from tessera.operators.aggregates import exact_percentiles
+from tessera.operators.aggregates import distribution_stats
 from tessera.operators.modelling import build_dim_date
 from tessera.operators.windows import lag_lead, latest_per_key
 from tessera.session import output_path, new_run_path, use_utc
@@ -411,10 +411,8 @@ def click_purchase_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame
     buys = (parsed_clicks(spark, data_dir)
             .where((F.col("action") == "purchase") & F.col("amount").isNotNull())
             .select("country", "amount"))
-    pct = exact_percentiles(buys, ["country"], "amount", {"median": 0.5, "p95": 0.95, "p99": 0.99})
-    basic = buys.groupBy("country").agg(F.avg("amount").alias("mean"), F.mode("amount", True).alias("mode"))
-    return (pct.join(basic, pct.country.eqNullSafe(basic.country))
-            .select(pct.country, "n", "mean", "median", "p95", "p99", F.col("mode").cast("int")))
+    stats = distribution_stats(buys, ["country"], "amount")
+    return stats.select("country", "n", "mean", "median", "p95", "p99", F.col("mode").cast("int"))
 
 
 CLICK_PURCHASE_AMOUNT_STATS_SQL = "WITH " + PARSED_CLICKS_CTE + """,
