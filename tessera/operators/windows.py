@@ -61,9 +61,12 @@ def lag_lead(df: DataFrame, key: str, bucket: Column, order: Sequence[str],
              .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(key, "_b"))))
     edge_struct = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_cols)],
                            F.col(value).alias("_v"))
-    edges = (b.groupBy(key, "_b")
+    # Bucket edges come from the windowed rows, which are already partitioned
+    # by (key, bucket): the aggregate needs no further shuffle.
+    edges = (inner.where((F.col("_rn") == 1) | (F.col("_rn") == F.col("_cnt")))
+             .groupBy(key, "_b")
              .agg(F.min(edge_struct).alias("_first"), F.max(edge_struct).alias("_last"),
-                  F.count(F.lit(1)).alias("_bc")))
+                  F.max("_cnt").alias("_bc")))
     ew = Window.partitionBy(key).orderBy("_b")
     links = (edges
              .withColumn("_pb_last", F.lag("_last").over(ew))
