@@ -10,21 +10,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def cents(c, precision: int = 18) -> Column:
-    """A double rounded half up to cents, as an exact decimal."""
-    return F.round(_col(c), 2).cast(f"decimal({precision},2)")
-
-
-def line_amount(qty, price) -> Column:
-    """``qty * price`` rounded half up to cents, as decimal(18,2)."""
-    return F.round(_col(qty) * _col(price), 2).cast("decimal(18,2)")
-
-
-def round_half_up(c, digits: int = 2) -> Column:
-    """Round half away from zero (Spark's ``round``); ties in the binary value may differ from Python."""
-    return F.round(_col(c), digits)
-
-
 def ratio(num, den) -> Column:
     """num / den as a double, NULL when den is 0 or NULL."""
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))

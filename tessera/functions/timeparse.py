@@ -52,8 +52,3 @@ def date_key(c) -> Column:
     """A date or timestamp as an int ``yyyyMMdd`` key."""
     c = _col(c)
     return (F.year(c) * 10000 + F.month(c) * 100 + F.dayofmonth(c)).cast("int")
-
-
-def unix_seconds_to_ts(c) -> Column:
-    """Unix seconds to a UTC timestamp."""
-    return F.timestamp_seconds(_col(c))

@@ -196,3 +196,25 @@ def test_text_and_udfs(spark):
     pd_out = udfs.pandas_on_spark(spark.createDataFrame([(1,), (2,)], "a long"), lambda p: p.assign(b=p.a * 2))
     assert sorted(r.b for r in pd_out.collect()) == [2, 4]
     assert isinstance(pd.__version__, str)
+
+
+def test_semi_structured_helpers(spark):
+    from tessera.functions import text
+    docs = spark.createDataFrame(
+        [(1, '{"name": "Ann", "scores": [3, 4], "tags": {"a": 1, "b": 2}}'), (2, '{"Name": "x"}'), (3, "not json"),
+         (4, None)], "id int, doc string")
+    got = docs.select("id", text.json_path("doc", "$.name").alias("j"),
+                      text.variant_path("doc", "$.scores[1]", "int").alias("s1"),
+                      text.variant_path("doc", "$.name", "string").alias("n")).orderBy("id").collect()
+    assert [(r.j, r.s1, r.n) for r in got] == [("Ann", 4, "Ann"), (None, None, None), (None, None, None),
+                                               (None, None, None)]
+    flat = text.variant_flatten(docs.where("id = 1"), "doc", "$.tags").select("key").collect()
+    assert sorted(r.key for r in flat) == ["a", "b"]
+    items = text.split_explode(spark.createDataFrame([("a|b||c",)], "s string"), "s", "|", with_position=True)
+    assert [(r.pos, r.item) for r in items.collect()] == [(0, "a"), (1, "b"), (2, ""), (3, "c")]
+    m = spark.createDataFrame([({"a": 1, "b": 2, "c": 3}, {"b": 20, "d": 4})], "base map<string,int>, ov map<string,int>")
+    merged = m.select(text.map_overlay("base", "ov", ["c"]).alias("m")).first().m
+    assert merged == {"a": 1, "b": 20, "d": 4}
+    words = spark.createDataFrame([("call 555-1234 or 555-9876",)], "t string")
+    assert words.select(text.all_matches("t", r"[0-9]{3}-[0-9]{4}")).first()[0] == ["555-1234", "555-9876"]
+    assert words.select(text.title_case(F.lit("hello wORLD"))).first()[0] == "Hello World"
