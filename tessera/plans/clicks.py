@@ -9,7 +9,9 @@ windows (``tessera.operators.windows``) so that user never lands in one task.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -128,26 +130,33 @@ def load_new_click_files(spark: SparkSession, data_dir: str, loaded: list[str] |
                          target: str | None = None) -> DataFrame:
     """Rows of landing files not loaded yet; they are appended to the raw table and the file log.
 
-    ``loaded`` names files already in the target; ``loaded_before`` also marks
-    every file name sorting before it as loaded.  With ``force`` all rows are
-    returned.  The file log is appended with the new names, so a second run
-    with the same input returns and appends nothing.
+    Files already loaded are those named in ``loaded``, those sorting before
+    ``loaded_before``, and those recorded in the target's own file log from
+    earlier runs.  With ``force`` all rows are returned.  The log is appended
+    with the new names, so a second run with the same input returns and
+    appends nothing.
     """
     raw = read_raw_clicks(spark, data_dir)
     target = target or new_run_path(spark, "raw_clicks")
     new = raw
     if not force:
-        cond = F.lit(False)
         if loaded_before is not None:
-            cond = cond | (F.col("source_file") < F.lit(loaded_before))
-        if loaded:
-            log = spark.createDataFrame([(f,) for f in loaded], "source_file string")
-            new = new.join(log, "source_file", "left_anti")
-        new = new.where(~cond)
-    new = new.select(*RAW_CLICK_SCHEMA.fieldNames())
-    new.write.mode("append").parquet(f"{target}/rows")
+            new = new.where(F.col("source_file") >= F.lit(loaded_before))
+        logs = [spark.createDataFrame([(f,) for f in loaded or []], "source_file string")]
+        try:
+            logs.append(spark.read.schema("source_file string").parquet(f"{target}/loaded_files"))
+        except AnalysisException:
+            pass
+        done = logs[0]
+        for extra in logs[1:]:
+            done = done.unionByName(extra)
+        new = new.join(done.distinct(), "source_file", "left_anti")
+    new = new.select(*RAW_CLICK_SCHEMA.fieldNames()).cache()
+    load_id = uuid.uuid4().hex
+    new.write.mode("append").parquet(f"{target}/rows/load_id={load_id}")
     new.select("source_file").distinct().write.mode("append").parquet(f"{target}/loaded_files")
-    return spark.read.schema(RAW_CLICK_SCHEMA).parquet(f"{target}/rows")
+    new.unpersist()
+    return spark.read.schema(RAW_CLICK_SCHEMA).parquet(f"{target}/rows/load_id={load_id}")
 
 
 def click_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -228,12 +228,15 @@ FROM t FULL OUTER JOIN s ON t.order_id = s.order_id
 
 
 def order_quality_gate(spark: SparkSession, data_dir: str, day: str = "2026-02-20",
-                       run_id: str | None = None, audit: str | None = None) -> DataFrame:
+                       run_id: str | None = None, audit: str | None = None,
+                       publish_to: str | None = None) -> DataFrame:
     """Checks on one day's order batch (by ingested_at) as audit rows; any failure blocks publishing.
 
     Checks: row-count change against the previous day (|x| <= 0.5), NULL
     amount share (<= 0.02), duplicate share (<= 0.02) and hours from the
-    batch's latest updated_at to the end of the day (<= 6).
+    batch's latest updated_at to the end of the day (<= 6).  The audit rows
+    are appended under a run id first; the batch is written to ``publish_to``
+    only when every check passed.
     """
     d = _dt.date.fromisoformat(day)
     rows = read_orders(spark, data_dir)
@@ -263,7 +266,11 @@ def order_quality_gate(spark: SparkSession, data_dir: str, day: str = "2026-02-2
     audit = audit or output_path(spark, "order_quality_audit")
     run_id = run_id or uuid.uuid4().hex
     result.withColumn("run_id", F.lit(run_id)).withColumn("day", F.lit(d)).write.mode("append").parquet(audit)
-    return spark.read.parquet(audit).where(F.col("run_id") == run_id).select("check", "value", "threshold", "passed")
+    recorded = spark.read.parquet(audit).where(F.col("run_id") == run_id).select("check", "value", "threshold",
+                                                                                  "passed")
+    if publish_to is not None and publish_allowed(recorded):
+        batch.write.mode("overwrite").parquet(publish_to)
+    return recorded
 
 
 def publish_allowed(gate: DataFrame) -> bool:

@@ -71,6 +71,11 @@ def test_load_new_files_once(spark, sf_dir, duck, tmp_path):
     files = [r[0] for r in got.select("source_file").distinct().collect()]
     again = clicks.load_new_click_files(spark, sf_dir, loaded=files, target=str(tmp_path / "raw2"))
     assert again.count() == 0
+    rerun = clicks.load_new_click_files(spark, sf_dir, target=target)
+    assert rerun.count() == 0
+    assert spark.read.parquet(f"{target}/rows").count() == got.count()
+    forced = clicks.load_new_click_files(spark, sf_dir, force=True, target=str(tmp_path / "raw3"))
+    assert forced.count() == spark.read.parquet(f"{sf_dir}/click_events.parquet").count()
 
 
 def test_approx_users_within_error(spark, sf_dir, duck):

@@ -200,6 +200,7 @@ def test_text_and_udfs(spark):
 
 def test_semi_structured_helpers(spark):
     from tessera.functions import text
+    # Made-up documents for the test, one deliberately not JSON.
     docs = spark.createDataFrame(
         [(1, '{"name": "Ann", "scores": [3, 4], "tags": {"a": 1, "b": 2}}'), (2, '{"Name": "x"}'), (3, "not json"),
          (4, None)], "id int, doc string")

@@ -37,3 +37,14 @@ def test_matches_sql(spark, sf_dir, duck, fn, sql):
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_odd_rows(spark, odd_dir, duck_odd, fn, sql):
     assert_same(fn(spark, odd_dir), duck_odd, sql)
+
+
+def test_quality_gate_blocks_publishing(spark, sf_dir, tmp_path):
+    import os
+    gate = orders.order_quality_gate(spark, sf_dir, publish_to=str(tmp_path / "published"))
+    passed = orders.publish_allowed(gate)
+    assert os.path.exists(tmp_path / "published") == passed
+    audit = str(tmp_path / "audit")
+    first = orders.order_quality_gate(spark, sf_dir, run_id="r1", audit=audit)
+    orders.order_quality_gate(spark, sf_dir, run_id="r2", audit=audit)
+    assert spark.read.parquet(audit).count() == 2 * first.count()

@@ -11,6 +11,7 @@ from tessera.sources import files, writers
 
 def test_csv_readers(spark, tmp_path):
     p = tmp_path / "users.csv"
+    # Made-up rows for the test, including a deliberately malformed id and an unclosed quote.
     p.write_text('id,name,note\n1,Ann,"a, quoted"\n2,Bob,plain\nthree,Cy,bad id\n4,"Dee,\n')
     raw = files.read_csv(spark, str(p))
     assert [f.dataType for f in raw.schema.fields] == [T.StringType()] * 3
