@@ -108,15 +108,17 @@ def join_hot_keys(fact: DataFrame, dim: DataFrame, key: str, hot: DataFrame, how
     """Send known hot keys through a broadcast join and the rest through a normal join.
 
     ``hot`` is a small frame of key values (for example the top keys of a
-    frequency check); the dimension rows of those keys are broadcast when
-    their estimated size is below the broadcast limit, otherwise they are
-    salted.  Both halves are unioned, so the result equals the plain join.
+    frequency check, whose limit bounds its size).  The key list and the
+    dimension rows of those keys are broadcast only when the optimizer's size
+    estimate is below the broadcast limit; otherwise the keys take a normal
+    join and the hot dimension rows are salted.  Both halves are unioned, so
+    the result equals the plain join.
     """
-    hot_keys = hot.select(key).distinct()
-    fact_hot = fact.join(F.broadcast(hot_keys), key, "left_semi")
-    fact_rest = fact.join(F.broadcast(hot_keys), key, "left_anti")
-    dim_hot = dim.join(F.broadcast(hot_keys), key, "left_semi")
-    dim_rest = dim.join(F.broadcast(hot_keys), key, "left_anti")
+    hot_keys = broadcast_if_small(hot.select(key).distinct())
+    fact_hot = fact.join(hot_keys, key, "left_semi")
+    fact_rest = fact.join(hot_keys, key, "left_anti")
+    dim_hot = dim.join(hot_keys, key, "left_semi")
+    dim_rest = dim.join(hot_keys, key, "left_anti")
     small = broadcast_if_small(dim_hot)
     hot_part = fact_hot.join(small, key, how) if small is not dim_hot else join_salted(fact_hot, dim_hot, key, how=how)
     return hot_part.unionByName(fact_rest.join(dim_rest, key, how))
@@ -136,6 +138,7 @@ def row_index(df: DataFrame, order: Sequence[Column], name: str = "row_index") -
     counts = s.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"), F.min("_loc").alias("_l0"))
     offs = counts.withColumn("_off", F.coalesce(F.sum("_c").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    # One row per partition: its size is bounded by the partition count.
     return (s.join(F.broadcast(offs), "_pid")
             .withColumn(name, F.col("_off") + F.col("_loc") - F.col("_l0"))
             .drop("_mid", "_pid", "_loc", "_c", "_l0", "_off"))
