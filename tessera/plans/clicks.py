@@ -22,7 +22,7 @@ from tessera.functions.timeparse import parse_seconds
 from tessera.operators.aggregates import distribution_stats
 from tessera.operators.modelling import build_dim_date
 from tessera.operators.windows import lag_lead, latest_per_key
-from tessera.session import output_path, new_run_path, use_utc
+from tessera.session import dataset_path, new_run_path, use_utc
 from tessera.sources.tables import table_path
 from tessera.sources.writers import write_clustered, write_compacted, write_partitioned
 
@@ -97,7 +97,7 @@ def curate_click_events(spark: SparkSession, data_dir: str, target: str | None =
     Only the ``dt`` partitions present in the input are replaced (dynamic
     overwrite), so a rerun leaves the data set unchanged instead of appending.
     """
-    target = target or output_path(spark, "curated_clicks")
+    target = target or dataset_path(spark, "curated_clicks", data_dir)
     write_partitioned(curate(read_raw_clicks(spark, data_dir)), target, ["dt"])
     return read_curated(spark, target)
 
@@ -112,7 +112,7 @@ def reprocess_click_days(spark: SparkSession, data_dir: str, start: str = "2026-
     """
     lo = _dt.date.fromisoformat(start) - _dt.timedelta(days=lookback_days)
     hi = _dt.date.fromisoformat(end)
-    target = target or output_path(spark, "curated_clicks")
+    target = target or dataset_path(spark, "curated_clicks", data_dir)
     rows = curate(read_raw_clicks(spark, data_dir)).where(F.col("dt").between(F.lit(lo), F.lit(hi)))
     write_partitioned(rows, target, ["dt"])
     present = {r[0] for r in rows.select("dt").distinct().collect()}
@@ -362,7 +362,7 @@ def click_flag_dimension(spark: SparkSession, data_dir: str, target: str | None
     rows = (parsed_clicks(spark, data_dir)
             .withColumn("is_paid", F.coalesce(F.col("amount") > 0, F.lit(False)))
             .withColumn("flag_key", stable_key("device", "country", "is_paid")))
-    target = target or output_path(spark, "click_flag_dimension")
+    target = target or dataset_path(spark, "click_flag_dimension", data_dir)
     (rows.select("flag_key", "device", "country", "is_paid").distinct()
      .write.mode("overwrite").parquet(target))
     return rows.select("event_id", "dt", "amount", "flag_key")

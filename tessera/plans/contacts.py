@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregates import value_shares
-from tessera.session import output_path
+from tessera.session import dataset_path
 from tessera.sources.tables import read_table
 
 # Role that sees e-mail addresses unmasked.
@@ -142,7 +142,7 @@ def contact_masked_emails(spark: SparkSession, data_dir: str, role: str = "PUBLI
                           target: str | None = None) -> DataFrame:
     """Contacts with e-mails masked for ``role``, published as that role's table."""
     out = mask_emails(read_contacts(spark, data_dir), role)
-    target = target or output_path(spark, "contacts_published", f"role={role}")
+    target = target or dataset_path(spark, "contacts_published", data_dir, f"role={role}")
     out.write.mode("overwrite").parquet(target)
     published = spark.read.parquet(target).select("contact_id", "email", "phone", "address", "gender")
     published.createOrReplaceTempView(f"contacts_{role.lower()}")

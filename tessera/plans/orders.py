@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.keys import row_hash
 from tessera.functions.timeparse import date_key
 from tessera.operators.windows import lag_lead, latest_per_key
-from tessera.session import new_run_path, output_path
+from tessera.session import dataset_path, new_run_path, output_path
 from tessera.sources.tables import read_table
 
 ORDER_COLUMNS = ["order_id", "item_id", "customer_id", "qty", "amount", "status", "updated_at",
@@ -123,7 +123,7 @@ def layered_orders(spark: SparkSession, data_dir: str, batch_id: str | None = No
     ``target`` and rebuilt whole, so a rerun gives the same tables.
     """
     batch_id = batch_id or "batch-0"
-    target = target or output_path(spark, "layered_orders")
+    target = target or dataset_path(spark, "layered_orders", data_dir)
     rows = read_orders(spark, data_dir)
     raw = rows.select(*ORDER_COLUMNS, F.lit(batch_id).alias("batch_id"),
                       row_hash(*ORDER_COLUMNS).alias("row_checksum"))
@@ -334,7 +334,7 @@ def order_daily_aggregates(spark: SparkSession, data_dir: str, target: str | Non
                     F.sum("paid_amount").cast("decimal(18,2)").alias("paid_amount"))
                .withColumn("grain", F.lit("month")))
     both = daily.unionByName(monthly).select("grain", "period_start", "paid_orders", "paid_amount")
-    target = target or output_path(spark, "order_paid_aggregates")
+    target = target or dataset_path(spark, "order_paid_aggregates", data_dir)
     (both.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("grain", "period_start").parquet(target))
     stored = spark.read.parquet(target)

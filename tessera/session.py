@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -76,6 +77,17 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base, "tables", *parts)
 
 
+def dataset_path(spark: SparkSession, name: str, data_dir: str, *parts: str) -> str:
+    """The default home of a data set a job maintains for the input folder ``data_dir``.
+
+    Reruns over the same input find the same folder (so partition
+    overwrites make them idempotent), while jobs over different inputs never
+    mix their partitions.
+    """
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    return output_path(spark, name, f"input={tag}", *parts)
+
+
 def new_run_path(spark: SparkSession, *parts: str) -> str:
     """A path no earlier run has used, for outputs that must never overwrite their input."""
     return output_path(spark, *parts, uuid.uuid4().hex)
