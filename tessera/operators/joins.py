@@ -131,6 +131,8 @@ def row_index(df: DataFrame, order: Sequence[Column], name: str = "row_index") -
     count of rows in earlier partitions (a table with one row per partition).
     """
     from pyspark.sql import Window
+    from tessera.session import shared_dir
+    shared_dir(df.sparkSession)
     nparts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     s = (df.repartitionByRange(nparts, *order).sortWithinPartitions(*order)
          .withColumn("_mid", F.monotonically_increasing_id())).checkpoint()
