@@ -21,7 +21,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", 4, app="tessera-tests")
+    s = build_session("local[4]", 4, app="tessera-tests",
+                      extra={"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="tessera-warehouse-")})
     s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-test-"))
     yield s
     s.stop()

@@ -84,3 +84,15 @@ def test_quality_helpers(spark):
     assert quality.orphan_check(df, parent, "k").count() == 3
     good, bad = quality.split_rejects(df, [("missing_x", F.col("x").isNull()), ("no_key", F.col("k").isNull())])
     assert good.count() == 2 and bad.count() == 3
+
+
+def test_tables_and_views(spark, tmp_path):
+    rows = spark.createDataFrame([(i, i % 3) for i in range(20)], "id long, k long")
+    bucketed = files.write_bucketed(rows, "tessera_test_bucketed", "k", 4, str(tmp_path / "bucketed"))
+    assert bucketed.count() == 20
+    made = files.create_table(spark, "tessera_test_table", rows.where("k = 1"), str(tmp_path / "tbl"))
+    assert made.count() == 7
+    external = files.create_table(spark, "tessera_test_external", location=str(tmp_path / "tbl"))
+    assert external.count() == 7
+    view = files.create_view(rows.where("k = 2").select("id"), "tessera_test_view")
+    assert view.columns == ["id"] and spark.sql("SELECT count(*) FROM tessera_test_view").first()[0] == 6
