@@ -49,3 +49,28 @@ def test_rate_stream(spark, tmp_path):
     out = stream_clicks.rate_projection(spark, str(tmp_path / "out"), str(tmp_path / "ck"), 10, 2)
     assert out.count() >= 20
     assert out.where(F.col("even") != (F.col("value") % 2 == 0)).count() == 0
+
+
+def test_layout_report_matches_brute_force(spark, tmp_path):
+    from tessera.plans.clicks import layout_report
+    rows = [(f"u{v:03d}",) for v in [1, 5, 9, 3, 4, 20, 25, 30, 7, 8, 26]]
+    # Four files with ranges [u001, u009], [u003, u004], [u020, u030], [u007, u026].
+    chunks = [rows[0:3], rows[3:5], rows[5:8], rows[8:11]]
+    for i, ch in enumerate(chunks):
+        spark.createDataFrame(ch, "user_id string").coalesce(1).write.mode("append").parquet(str(tmp_path / "l"))
+    df = spark.read.parquet(str(tmp_path / "l"))
+    got = {(r.min_value, r.max_value): (r.rows, r.overlapping_files) for r in layout_report(df, "user_id").collect()}
+    ranges = [(min(c)[0], max(c)[0]) for c in chunks]
+    for lo, hi in ranges:
+        brute = sum(1 for a, b in ranges if (a, b) != (lo, hi) and a <= hi and b >= lo)
+        assert got[(lo, hi)][1] == brute
+
+
+def test_compaction_file_counts(spark, tmp_path):
+    df = spark.range(3000).select((F.col("id") % 3).alias("p"), F.col("id"))
+    files = writers.write_compacted(df, str(tmp_path / "c"), "p", bytes_per_row=100.0, target_bytes=40_000)
+    assert files == 3 * 3
+    back = spark.read.parquet(str(tmp_path / "c"))
+    assert back.exceptAll(df.select("id", "p")).count() == 0 and back.count() == 3000
+    per_part = back.select("p", F.col("_metadata.file_path").alias("f")).distinct().groupBy("p").count().collect()
+    assert all(r["count"] <= 3 for r in per_part)
