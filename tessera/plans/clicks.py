@@ -91,14 +91,17 @@ def read_curated(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CURATED_SCHEMA).parquet(path).select(*CURATED_COLUMNS)
 
 
-def curate_click_events(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def curate_click_events(spark: SparkSession, data_dir: str, target: str | None = None,
+                        spread: bool = True) -> DataFrame:
     """Curate raw clicks into day-partitioned Parquet and return the written rows.
 
     Only the ``dt`` partitions present in the input are replaced (dynamic
     overwrite), so a rerun leaves the data set unchanged instead of appending.
+    ``spread=False`` skips the pre-write shuffle for landing files that arrive
+    in time order (see ``write_partitioned``).
     """
     target = target or dataset_path(spark, "curated_clicks", data_dir)
-    write_partitioned(curate(read_raw_clicks(spark, data_dir)), target, ["dt"])
+    write_partitioned(curate(read_raw_clicks(spark, data_dir)), target, ["dt"], spread=spread)
     return read_curated(spark, target)
 
 

@@ -23,19 +23,29 @@ def _num_tasks(spark: SparkSession, n: int | None) -> int:
 
 
 def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], num_tasks: int | None = None,
-                      mode: str = "overwrite", dynamic: bool = True, compression: str = "snappy") -> None:
+                      mode: str = "overwrite", dynamic: bool = True, compression: str = "snappy",
+                      spread: bool = True) -> None:
     """Write Parquet partitioned by ``cols``.
 
     With ``dynamic`` overwrite only the partitions present in ``df`` are
     replaced, so a rerun over the same input leaves the data set unchanged
-    and other partitions are kept.
+    and other partitions are kept.  With ``spread`` (the default) rows are
+    range-partitioned by (partition columns, row hash) first, which costs a
+    shuffle but gives files of about one shuffle partition and splits a hot
+    partition value over many tasks.  Without it each scan task sorts its own
+    rows by the partition columns and writes one file per value it holds: no
+    shuffle, suited to input that already arrives grouped by those columns
+    (compaction can merge the smaller files later).
     """
     spark = df.sparkSession
-    salt = F.pmod(row_salt(*df.columns), F.lit(1 << 20))
-    laid = (df.withColumn("_salt", salt)
-            .repartitionByRange(_num_tasks(spark, num_tasks), *cols, "_salt")
-            .sortWithinPartitions(*cols)
-            .drop("_salt"))
+    if spread:
+        salt = F.pmod(row_salt(*df.columns), F.lit(1 << 20))
+        laid = (df.withColumn("_salt", salt)
+                .repartitionByRange(_num_tasks(spark, num_tasks), *cols, "_salt")
+                .sortWithinPartitions(*cols)
+                .drop("_salt"))
+    else:
+        laid = df.sortWithinPartitions(*cols)
     (laid.write.mode(mode)
      .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
      .option("compression", compression)

@@ -44,6 +44,11 @@ def test_curate_rerun_is_stable(spark, sf_dir, duck, tmp_path):
     assert_same(again, duck, CURATED_SQL)
 
 
+def test_curate_without_shuffle_keeps_rows(spark, sf_dir, duck, tmp_path):
+    out = clicks.curate_click_events(spark, sf_dir, target=str(tmp_path / "c"), spread=False)
+    assert_same(out, duck, CURATED_SQL)
+
+
 def test_reprocess_replaces_only_range(spark, sf_dir, duck, tmp_path):
     target = str(tmp_path / "curated")
     clicks.curate_click_events(spark, sf_dir, target=target)
