@@ -96,3 +96,13 @@ def test_tables_and_views(spark, tmp_path):
     assert external.count() == 7
     view = files.create_view(rows.where("k = 2").select("id"), "tessera_test_view")
     assert view.columns == ["id"] and spark.sql("SELECT count(*) FROM tessera_test_view").first()[0] == 6
+
+
+def test_scan_files_by_pattern(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "films_2020.csv").write_text("id,title\n1,a\n2,b\n")
+    (tmp_path / "in" / "films_2021.csv").write_text("id,title\n3,c\n")
+    (tmp_path / "in" / "notes.csv").write_text("id,title\n9,z\n")
+    got = files.scan_files(spark, str(tmp_path / "in"), r"^films_\d{4}\.csv$", options={"header": "true"})
+    assert sorted((r.file_name, r.id) for r in got.collect()) == [
+        ("films_2020.csv", "1"), ("films_2020.csv", "2"), ("films_2021.csv", "3")]
