@@ -13,7 +13,7 @@ _LOCAL_BITS = 33
 
 
 def positions_in_group(df: DataFrame, group: Sequence[str], value: str,
-                       num_partitions: int | None = None) -> DataFrame:
+                       num_partitions: int | None = None, with_sum: bool = False) -> DataFrame:
     """Add ``_pos`` (0-based position by ascending ``value`` within ``group``) and ``_n`` (group size).
 
     Rows with a NULL ``value`` are dropped; NULL group keys form their own
@@ -22,7 +22,9 @@ def positions_in_group(df: DataFrame, group: Sequence[str], value: str,
     partition plus the counts of the group's rows in earlier partitions (a
     table with one row per (group, partition)).  The numbered rows are
     checkpointed so every later use sees the same numbering.  Rows with
-    equal values get distinct, consecutive positions.
+    equal values get distinct, consecutive positions.  With ``with_sum`` each
+    row also carries ``_sum``, the group's total of ``value``, taken from the
+    same per-partition table at no extra pass.
     """
     spark: SparkSession = df.sparkSession
     shared_dir(spark)
@@ -36,14 +38,17 @@ def positions_in_group(df: DataFrame, group: Sequence[str], value: str,
                 .withColumn("_loc", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
                 .drop("_mid")
                 .checkpoint())
-    counts = numbered.groupBy(*g, "_pid").agg(F.count(F.lit(1)).alias("_c"), F.min("_loc").alias("_l0"))
+    sums = [F.sum(F.col(value).cast("double")).alias("_s")] if with_sum else []
+    counts = numbered.groupBy(*g, "_pid").agg(F.count(F.lit(1)).alias("_c"), F.min("_loc").alias("_l0"), *sums)
     wg = Window.partitionBy(*g).orderBy("_pid")
     offsets = (counts
                .withColumn("_off", F.coalesce(F.sum("_c").over(wg.rowsBetween(Window.unboundedPreceding, -1)),
                                               F.lit(0)))
-               .withColumn("_n", F.sum("_c").over(Window.partitionBy(*g)))
-               .select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(g)],
-                       F.col("_pid").alias("_kp"), "_off", "_n", "_l0"))
+               .withColumn("_n", F.sum("_c").over(Window.partitionBy(*g))))
+    if with_sum:
+        offsets = offsets.withColumn("_sum", F.sum("_s").over(Window.partitionBy(*g)))
+    offsets = offsets.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(g)],
+                             F.col("_pid").alias("_kp"), "_off", "_n", "_l0", *(["_sum"] if with_sum else []))
     cond = [F.col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(g)] + [F.col("_pid") == F.col("_kp")]
     return (numbered.join(offsets, cond)
             .withColumn("_pos", F.col("_off") + F.col("_loc") - F.col("_l0"))
@@ -51,19 +56,21 @@ def positions_in_group(df: DataFrame, group: Sequence[str], value: str,
 
 
 def exact_percentiles(df: DataFrame, group: Sequence[str], value: str, probs: dict[str, float],
-                      num_partitions: int | None = None) -> DataFrame:
+                      num_partitions: int | None = None, with_mean: bool = False) -> DataFrame:
     """Exact percentiles per group with linear interpolation between closest ranks.
 
     The value at position ``p * (n - 1)`` of a group's ascending values,
     counting from 0, interpolated between its neighbours (pandas' default).
     Uses ``positions_in_group``, so no group is ever held by one task; only
     the rows at the needed positions reach the final aggregate.  Returns
-    ``group + [n] + probs``.
+    ``group + [n] + probs``, and ``mean`` after ``n`` with ``with_mean``.
     """
     g = list(group)
     ranked = positions_in_group(df.select(*g, F.col(value).cast("double").alias("_v")), g, "_v",
-                                num_partitions).withColumnRenamed("_pos", "_r")
+                                num_partitions, with_sum=with_mean).withColumnRenamed("_pos", "_r")
     aggs = [F.first("_n").alias("n")]
+    if with_mean:
+        aggs.append(F.first(F.col("_sum") / F.col("_n")).alias("mean"))
     needed = []
     for name, p in probs.items():
         pos = F.lit(p) * (F.col("_n") - 1)
@@ -78,7 +85,7 @@ def exact_percentiles(df: DataFrame, group: Sequence[str], value: str, probs: di
     picked = ranked.where(keep).groupBy(*g).agg(*aggs)
     outs = [(F.col(f"_lo_{n}") + (F.col(f"_hi_{n}") - F.col(f"_lo_{n}")) * F.col(f"_fr_{n}")).alias(n)
             for n in probs]
-    return picked.select(*g, F.col("n").cast("bigint").alias("n"), *outs)
+    return picked.select(*g, F.col("n").cast("bigint").alias("n"), *(["mean"] if with_mean else []), *outs)
 
 
 def rank_and_cume(df: DataFrame, group: Sequence[str], value: str, rank_name: str = "pct_rank",

@@ -161,14 +161,15 @@ FROM api_logs WHERE elapsed_time >= 0 GROUP BY 1, 2
 
 
 def api_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact count, mean, median, p95 and p99 of latency per app and event type."""
+    """Exact count, mean, median, p95 and p99 of latency per app and event type.
+
+    The mean comes from the same per-partition table as the positions, so the
+    logs are scanned and shuffled once.
+    """
     logs = read_logs(spark, data_dir).where(F.col("elapsed_time").isNotNull())
-    g = ["app_id", "event_type"]
-    pct = exact_percentiles(logs, g, "elapsed_time", {"median": 0.5, "p95": 0.95, "p99": 0.99})
-    mean = logs.groupBy(*g).agg(F.avg("elapsed_time").alias("mean")).select(
-        F.col("app_id").alias("_a"), F.col("event_type").alias("_e"), "mean")
-    j = pct.join(mean, pct.app_id.eqNullSafe(mean._a) & pct.event_type.eqNullSafe(mean._e))
-    return j.select("app_id", "event_type", "n", "mean", "median", "p95", "p99")
+    pct = exact_percentiles(logs, ["app_id", "event_type"], "elapsed_time",
+                            {"median": 0.5, "p95": 0.95, "p99": 0.99}, with_mean=True)
+    return pct.select("app_id", "event_type", "n", "mean", "median", "p95", "p99")
 
 
 API_LATENCY_PERCENTILES_SQL = """
