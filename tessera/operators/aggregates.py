@@ -137,15 +137,16 @@ def distribution_stats(df: DataFrame, group: Sequence[str], value: str,
                        probs: dict[str, float] | None = None) -> DataFrame:
     """Per group: n, mean, exact percentiles (linear interpolation) and mode (smallest on ties).
 
-    Percentiles come from ``exact_percentiles`` (no group held by one task);
-    mean and mode are hash aggregates with partial reduction.
+    Count, mean and percentiles come from one ``exact_percentiles`` pass (no
+    group held by one task); the mode is a hash aggregate with partial
+    reduction over (group, value) counts.
     """
     probs = probs or {"median": 0.5, "p95": 0.95, "p99": 0.99}
     g = list(group)
     vals = df.where(F.col(value).isNotNull())
-    pct = exact_percentiles(vals, g, value, probs)
-    basic = (vals.groupBy(*g).agg(F.avg(value).alias("mean"), F.mode(value, True).alias("mode"))
-             .select(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(g)], "mean", "mode"))
+    pct = exact_percentiles(vals, g, value, probs, with_mean=True)
+    modes = (vals.groupBy(*g).agg(F.mode(value, True).alias("mode"))
+             .select(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(g)], "mode"))
     cond = [F.col(c).eqNullSafe(F.col(f"_g{i}")) for i, c in enumerate(g)]
-    joined = pct.join(basic, cond) if g else pct.join(basic)
+    joined = pct.join(modes, cond) if g else pct.join(modes)
     return joined.select(*g, "n", "mean", *probs.keys(), "mode")
