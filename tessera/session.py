@@ -52,8 +52,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write their tables and streaming checkpoints below it, so that they
     survive the loss of an executor and cut long lineages.  When the setting
-    is missing (a local run or a test) a fresh folder is created and set as
-    the checkpoint directory.
+    is missing in a local run (or a test) a fresh folder is created and set as
+    the checkpoint directory; on a cluster a missing setting is an error.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -64,6 +64,9 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach; "
+                         "a machine-local folder would not survive the loss of an executor")
     local = tempfile.mkdtemp(prefix="tessera-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
