@@ -1,0 +1,34 @@
+"""Connected components of a large graph by alternating star contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tessera.llm.steps import write_step
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, root`` for every node of the undirected edges ``a, b``; the root is the component's smallest node.
+
+    Each round links the larger neighbours of every node, and then its
+    smaller ones, to the smallest of them.  Nodes with very many neighbours
+    are reduced with partial minima, and every round is written to the shared
+    folder.  Self links are ignored; nodes that have only those are left out.
+    """
+    links = write_step(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                       .distinct(), "links")
+    state = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        outer = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        lowest = outer.groupBy("a").agg(F.min("b").alias("low"))
+        inner = outer.join(lowest, "a")
+        links = write_step(inner.select("a", F.col("low").alias("b"))
+                           .unionByName(inner.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")))
+                           .distinct(), "links")
+        before, state = state, links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
+                links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
