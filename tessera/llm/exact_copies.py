@@ -27,12 +27,13 @@ def _mark_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number the runs of equal neighbouring texts; add the partition's first and last text as edge rows."""
     base = TaskContext.get().partitionId() << 40
     run, last_text, last_row = -1, None, None
+    names = ["doc_id", "text_sha256", "run", "first", "edge", "edge_text"]
 
     def edge(row: tuple, kind: int) -> pa.RecordBatch:
         doc, sha, text, number = row
         return pa.RecordBatch.from_arrays(
-            [doc, sha, pa.array([number], pa.int64()), pa.array([kind], pa.int32()), pa.array([text], pa.string())],
-            names=["doc_id", "text_sha256", "run", "edge", "edge_text"])
+            [doc, sha, pa.array([number], pa.int64()), pa.array([False]), pa.array([kind], pa.int32()),
+             pa.array([text], pa.string())], names=names)
 
     for batch in batches:
         n = batch.num_rows
@@ -52,8 +53,8 @@ def _mark_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_text = text[n - 1].as_py()
         last_row = (doc.slice(n - 1, 1), sha.slice(n - 1, 1), last_text, runs[-1])
         yield pa.RecordBatch.from_arrays(
-            [doc, sha, pa.array(runs, pa.int64()), pa.array([0] * n, pa.int32()), pa.nulls(n, pa.string())],
-            names=["doc_id", "text_sha256", "run", "edge", "edge_text"])
+            [doc, sha, pa.array(runs, pa.int64()), pa.array(new), pa.array([0] * n, pa.int32()), pa.nulls(n, pa.string())],
+            names=names)
     if last_row is not None:
         yield edge(last_row, LAST)
 
@@ -62,21 +63,22 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
     ``keep_id`` is the smallest identifier among the equal texts and ``kept``
-    marks its row.  A NULL text counts as empty.  Of rows that repeat both
-    identifier and text, each is returned and each is marked kept; a NULL
-    identifier sorts first and is never preferred to a present one.  An empty
-    table gives an empty result; other columns of ``docs`` are not read.
+    marks its row, one in each group even if rows repeat the identifier too.
+    A NULL text counts as empty; a NULL identifier is only kept where a group
+    has no other.  An empty table gives an empty result; other columns of
+    ``docs`` are not read.
     """
     # Splitters are short whatever the texts' length: a prefix, a hash and the identifier.
     rows = docs.select(F.col(id_col).alias("doc_id"),
                        F.regexp_replace(F.coalesce(text_col, F.lit("")), SPACE, " ").alias("norm"))
     rows = rows.select("doc_id", "norm", F.substring("norm", 1, 16).alias("head"), F.xxhash64("norm").alias("h"))
-    ordered = (rows.repartitionByRange(shuffle_partitions(docs), "head", "h", "doc_id")
-               .sortWithinPartitions("head", "h", "norm", "doc_id")
+    by_id = F.col("doc_id").asc_nulls_last()
+    ordered = (rows.repartitionByRange(shuffle_partitions(docs), "head", "h", by_id)
+               .sortWithinPartitions("head", "h", "norm", by_id)
                .select("doc_id", "norm", F.sha2(F.col("norm").cast("binary"), 256).alias("text_sha256")))
     id_type = docs.schema[id_col].dataType.simpleString()
     marked = write_step(ordered.mapInArrow(
-        _mark_runs, f"doc_id {id_type}, text_sha256 string, run bigint, edge int, edge_text string"), "copies")
+        _mark_runs, f"doc_id {id_type}, text_sha256 string, run bigint, first boolean, edge int, edge_text string"), "copies")
 
     runs = marked.where("edge = 0").groupBy("run").agg(F.min("doc_id").alias("keep_id"),
                                                        F.count(F.lit(1)).alias("group_size"))
@@ -84,11 +86,11 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             .select("run", F.coalesce("head_run", "run").alias("head_run"), "keep_id", "group_size"))
     groups = runs.groupBy("head_run").agg(F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
     members = (runs.select("run", "head_run").join(groups.where("group_size > 1"), "head_run")
-               .select("run", "keep_id", "group_size"))
+               .select("run", "head_run", "keep_id", "group_size"))
     keep = F.coalesce("keep_id", "doc_id")
     return (marked.where("edge = 0").join(members, "run", "left")
             .select("doc_id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-                    F.col("doc_id").eqNullSafe(keep).alias("kept"), "text_sha256"))
+                    (F.col("first") & (F.coalesce("head_run", "run") == F.col("run"))).alias("kept"), "text_sha256"))
 
 
 def _joined_runs(marked: DataFrame) -> DataFrame:

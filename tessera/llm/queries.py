@@ -3,14 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.llm.byte_pairs import decode_tokens, encode_texts
 from tessera.llm.exact_copies import exact_copies
 from tessera.llm.host_quality import host_quality
+from tessera.llm.language_id import predict_languages, train_language_model
+from tessera.llm.personal_data import personal_data
+from tessera.llm.repeated_passages import remove_repeated_passages
 from tessera.llm.similar_documents import similar_documents
 from tessera.llm.source_mix import mix_sources
 from tessera.sources.tables import read_table
 
 
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur more than once."""
+    cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), length=200)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["start"])
+    return cut.select("doc_id", (F.length("kept_bytes") + removed).alias("n_bytes"), removed.alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document enter a mix of 150% of the corpus, with sources weighted 3, 1, 2 in turn."""
     mixed = mix_sources(read_table(spark, data_dir, "documents"), weights=(3, 1, 2), share=1.5, most=2.0)
@@ -32,3 +45,28 @@ def host_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose texts are equal but for white space, and the one of each group that stays."""
     return exact_copies(read_table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in each document."""
+    found = personal_data(read_table(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", count("email"), count("ip"), count("card"), count("phone"),
+                        F.sha2(joined(F.filter("spans", lambda s: s["kind"] != "iban")), 256).alias("base_sha256"),
+                        joined("spans").alias("spans"), count("iban"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of each document; a fifth of the documents, drawn by identifier, is kept out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = train_language_model(docs.where(~held_out))
+    return predict_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's tokens and of the bytes they decode to."""
+    encoded = encode_texts(read_table(spark, data_dir, "documents"))
+    return decode_tokens(encoded).select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
+                                         F.sha2("text_bytes", 256).alias("decoded_sha256"))
