@@ -96,56 +96,68 @@ class RunLengthIndex:
     give all common prefixes while the text is streamed once.
     """
 
-    def __init__(self, text: np.ndarray) -> None:
+    def __init__(self, text: np.ndarray, least: int) -> None:
         self.size = len(text)
         order = self._suffix_order(text)
         before = np.where(order > 0, text[order - 1].astype(np.int16), -1)
         ends = np.flatnonzero(before[1:] != before[:-1])  # a run ends here, the next starts one further
         self.run_bytes = before[np.append(ends, len(order) - 1)]
         self.run_last, self.run_next = order[ends], order[ends + 1]
-        self.shared = self._common_prefix(text, self.run_last, self.run_next)
+        self.shared = self._common_prefix(text, self.run_last, self.run_next, least)
 
     @staticmethod
     def _suffix_order(text: np.ndarray) -> np.ndarray:
-        """Suffixes in sorted order, by prefix doubling from eight bytes on."""
+        """Suffixes in sorted order, by prefix doubling from eight bytes on; only those still tied are sorted again."""
         n = len(text)
         padded = np.zeros(n + 8, np.uint64)
         padded[:n] = text
         key = np.zeros(n, np.uint64)
         for i in range(8):
             key = (key << np.uint64(8)) | padded[i:n + i]
-        depth = 8
+        order = np.argsort(key)
+        rank = np.zeros(2 * n + 8, np.int64)  # 0 behind the end of the text
+        slots, tied, key, depth = np.arange(n), order, key[order], 8
         while True:
-            order = np.argsort(key)
-            ordered = key[order]
-            place = np.zeros(n, np.int64)
-            np.cumsum(ordered[1:] != ordered[:-1], out=place[1:])
-            if place[-1] == n - 1 or depth >= 2 * n:
+            new = np.append(True, key[1:] != key[:-1])
+            first = slots[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+            rank[tied] = first + 1
+            single = new & np.append(new[1:], True)
+            slots, tied = slots[~single], tied[~single]
+            if not len(slots):
                 return order
-            rank = np.empty(n, np.int64)
-            rank[order] = place
-            key = rank * (n + 1)
-            key[:n - depth] += rank[depth:] + 1
+            key = rank[tied] * (n + 1) + rank[np.minimum(tied + depth, n)]
+            again = np.argsort(key)
+            tied, key = tied[again], key[again]
+            order[slots] = tied
             depth *= 2
 
     @staticmethod
-    def _common_prefix(text: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Length of the common prefix of the suffixes at ``a`` and ``b``, by binary search over range hashes."""
+    def _common_prefix(text: np.ndarray, a: np.ndarray, b: np.ndarray, least: int) -> np.ndarray:
+        """Length of the common prefix of the suffixes at ``a`` and ``b``, by binary search over range hashes.
+
+        Prefixes shorter than ``least`` count as 0.
+        """
         hasher, n = RangeHasher(), len(text)
         hasher.load(text)
-        room = n - np.maximum(a, b)
-        known = np.zeros(len(a), np.int64)
+        out = np.zeros(len(a), np.int64)
+        long = np.flatnonzero(np.maximum(a, b) + least <= n)
+        long = long[text[a[long] + least - 1] == text[b[long] + least - 1]]
+        long = long[hasher.ranges(a[long], a[long] + least) == hasher.ranges(b[long], b[long] + least)]
+        a, b, known = a[long], b[long], np.full(len(long), least)
         step = 1 << max(int(n).bit_length() - 1, 0)
         while step:
-            longer = np.flatnonzero(known + step <= room)
-            x, y, k = a[longer] + known[longer], b[longer] + known[longer], step
-            same = hasher.ranges(x, x + k) == hasher.ranges(y, y + k)
-            known[longer[same]] += step
+            longer = np.flatnonzero(np.maximum(a, b) + known + step <= n)
+            x, y = a[longer] + known[longer], b[longer] + known[longer]
+            known[longer[hasher.ranges(x, x + step) == hasher.ranges(y, y + step)]] += step
             step >>= 1
-        return known
+        out[long] = known
+        return out
 
     def matching_statistics(self) -> np.ndarray:
-        """For each position the length of the longest string from there that also starts elsewhere in the text."""
+        """For each position the length of the longest string from there that also starts elsewhere in the text.
+
+        Lengths below ``least`` are not exact, but stay below it.
+        """
         best = np.zeros(self.size, np.int64)
         for sampled in (self.run_last, self.run_next):
             reach = np.zeros(self.size, np.int64)
@@ -161,7 +173,7 @@ def repeated_windows(fragments: list[bytes], copies: np.ndarray, length: int) ->
     """
     sizes = np.array([len(x) for x in fragments], np.int64)
     text = np.frombuffer(b"\xff".join(fragments) + b"\xff", np.uint8)  # no UTF-8 text holds this byte
-    matches = RunLengthIndex(text).matching_statistics()
+    matches = RunLengthIndex(text, length).matching_statistics()
     number = np.repeat(np.arange(len(sizes)), sizes + 1)
     offset = np.arange(len(text)) - np.repeat(np.cumsum(sizes + 1) - sizes - 1, sizes + 1)
     hit = np.flatnonzero((offset <= sizes[number] - length) & ((matches >= length) | (copies[number] > 1)))
@@ -279,12 +291,13 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, id_col: str = "
     empty; repeated rows count as copies of each other; an empty table gives
     an empty result.  Other columns of ``docs`` are not read.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
-                       F.xxhash64(F.col(id_col), F.col(text_col)).alias("row"))
-    texts = rows.select("row", "text")
+    row = F.xxhash64(F.col(id_col), F.col(text_col)).alias("row")
+    texts = docs.select(row, F.col(text_col).alias("text"))
     spans = (repeated_fragments(texts, length, block_bytes, hot_bytes)
              .groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    joined = rows.join(spans, "row", "left").select("doc_id", "text", "spans")
+    # The identifiers join the spans first, so that the texts are shuffled once for all of this.
+    named = docs.select(row, F.col(id_col).alias("doc_id")).distinct().join(spans, "row", "left")
+    kind = docs.schema[id_col].dataType.simpleString()
+    joined = texts.join(named, "row").select("doc_id", "text", "spans")
     return joined.mapInArrow(
         _cut, f"doc_id {kind}, kept_bytes binary, removed array<struct<start:bigint,end:bigint>>")
