@@ -26,7 +26,7 @@ from tessera.llm.steps import small_batches
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NONE = np.int64(1 << 60)
 # Parts kept encoded between texts, and bytes of text whose parts are looked up together.
-CACHED, AT_ONCE = 400_000, 1_000_000
+CACHED, AT_ONCE = 150_000, 500_000
 
 
 class Vocabulary:

@@ -30,7 +30,7 @@ from tessera.llm.text_hashes import RangeHasher, text_bytes
 
 ANCHOR = 32
 # Bytes of a text whose anchors are computed at a time.
-PIECE = 2_000_000
+PIECE = 1_000_000
 
 
 def window_anchors(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -280,7 +280,7 @@ def repeated_fragments(texts: DataFrame, length: int, block_bytes: int, hot_byte
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text",
-                             block_bytes: int = 1_000_000, hot_bytes: int = 8_000_000) -> DataFrame:
+                             block_bytes: int = 500_000, hot_bytes: int = 8_000_000) -> DataFrame:
     """One row per document: ``doc_id, kept_bytes, removed``.
 
     ``removed`` lists the maximal byte ranges (end exclusive) covered by
