@@ -39,12 +39,6 @@ def row_salt(*cols) -> Column:
     return F.xxhash64(*[_col(c) for c in cols])
 
 
-# Separator and NULL marker used by the row checksum.
-HASH_SEPARATOR = "||"
-HASH_NULL_MARKER = "<NULL>"
-
-
-def row_hash(*cols, sep: str = HASH_SEPARATOR, null_marker: str = HASH_NULL_MARKER) -> Column:
-    """SHA-256 of the delimited values, with a marker for NULL (change detection checksum)."""
-    vals = [F.coalesce(_col(c).cast("string"), F.lit(null_marker)) for c in cols]
-    return F.sha2(F.concat_ws(sep, *vals), 256)
+def row_hash(*cols) -> Column:
+    """SHA-256 over the digests of the values, for change detection; NULL has a mark that is no digest."""
+    return F.sha2(F.concat_ws(",", *[F.coalesce(F.sha2(_col(c).cast("string"), 256), F.lit("N")) for c in cols]), 256)

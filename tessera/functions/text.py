@@ -69,17 +69,29 @@ def json_path(c, path: str) -> Column:
     return F.get_json_object(_col(c), path)
 
 
+def strict_json(c) -> Column:
+    """The text as VARIANT if all of it is one JSON value, else NULL.
+
+    The parser ignores what follows the first value, so the text is parsed as
+    a member of an object and as the only element of an array.
+    """
+    held = F.try_parse_json(F.concat(F.lit('{"v":'), _col(c), F.lit("}")))
+    listed = F.try_parse_json(F.concat(F.lit("["), _col(c), F.lit("]")))
+    alone = F.try_variant_get(listed, "$[0]", "variant").isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(held, "$.v", "variant"))
+
+
 def variant_path(c, path: str, sql_type: str) -> Column:
     """Typed value at a path (``$.a.b[0]``) of JSON text parsed as VARIANT; a miss or bad cast is NULL.
 
     Keys are case-sensitive and array indexes 0-based.
     """
-    return F.try_variant_get(F.try_parse_json(_col(c)), path, sql_type)
+    return F.try_variant_get(strict_json(c), path, sql_type)
 
 
 def variant_flatten(df, c: str, path: str = "$"):
     """One row per object entry or array element under ``path`` (pos, key, value)."""
-    df = df.withColumn("_v", F.try_variant_get(F.try_parse_json(F.col(c)), path, "variant"))
+    df = df.withColumn("_v", F.try_variant_get(strict_json(c), path, "variant"))
     df.createOrReplaceTempView("_tessera_variant_src")
     return df.sparkSession.sql(
         "SELECT s.*, f.pos, f.key, f.value FROM _tessera_variant_src s, LATERAL variant_explode_outer(s._v) f"

@@ -8,9 +8,17 @@ error under ANSI mode), so the work stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
+def utc_midnight(day: str | _dt.date, after: int = 0) -> Column:
+    """Midnight UTC of ``day`` plus ``after`` days, whatever the time zone of the machine."""
+    day = _dt.date.fromisoformat(day) if isinstance(day, str) else day
+    return F.lit(f"{day + _dt.timedelta(days=after)}T00:00:00Z").cast("timestamp")
+
 # Layout of click and ledger times: yyyy-MM-dd HH:mm:ss, nothing else.
 SECONDS_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 SECONDS_FORMAT = "yyyy-MM-dd HH:mm:ss"

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.keys import row_salt
+
 from tessera.operators.joins import row_index
 
 
@@ -99,12 +101,13 @@ def join_self(df: DataFrame, key: str, parent: str, keep: Sequence[str]) -> Data
 def not_in(df: DataFrame, col: str, other: DataFrame, other_col: str) -> DataFrame:
     """SQL ``col NOT IN (SELECT other_col ...)``: no rows at all when the subquery yields a NULL.
 
-    Implemented as a null-aware anti join, which Spark plans as a broadcast
-    when the subquery side is small and as a shuffle otherwise.
+    A plain anti join, which shuffles where the subquery is large, and a
+    single row that says whether the subquery is empty or yields a NULL.
     """
-    df.createOrReplaceTempView("_tessera_outer")
-    other.select(F.col(other_col).alias("_v")).createOrReplaceTempView("_tessera_inner")
-    return df.sparkSession.sql(f"SELECT * FROM _tessera_outer WHERE `{col}` NOT IN (SELECT _v FROM _tessera_inner)")
+    values = other.select(F.col(other_col).alias("_v"))
+    seen = values.agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("_v").isNull()).alias("_nulls"))
+    return (df.join(values, df[col] == F.col("_v"), "left_anti").crossJoin(F.broadcast(seen))
+            .where((F.col("_n") == 0) | ((F.col("_nulls") == 0) & F.col(col).isNotNull())).drop("_n", "_nulls"))
 
 
 def above_group_average(df: DataFrame, col: str, group: Sequence[str] = ()) -> DataFrame:
@@ -164,5 +167,7 @@ def pick_within_budget(df: DataFrame, part: str, price: str, budget: float) -> D
     """Per group, the cheapest items whose running total stays within ``budget``."""
     from tessera.operators.windows import running_sum_bucketed
     bucket = F.floor(F.log2(F.greatest(F.col(price).cast("double"), F.lit(1e-9)) + 1) * 16)
-    with_total = running_sum_bucketed(df, part, bucket, price, price, "_running")
-    return with_total.where(F.col("_running") <= budget).drop("_running")
+    # Equal prices are added one by one, so some of them may still fit.
+    with_total = running_sum_bucketed(df.withColumn("_tie", row_salt(*df.columns)), part, bucket, price, price, "_running",
+                                      rows_order=[price, "_tie"])
+    return with_total.where(F.col("_running") <= budget).drop("_running", "_tie")

@@ -19,6 +19,11 @@ def _cols(cs) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
 
 
+def _null_safe(df: DataFrame, key: str, bucket: Column) -> DataFrame:
+    """``df`` with key and bucket as structs ``_k`` and ``_b``: a struct that holds NULL equals itself, so no row is lost."""
+    return df.withColumn("_k", F.struct(F.col(key))).withColumn("_b", F.struct(bucket.alias("b")))
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    columns: Sequence[str] | None = None, newest: bool = True) -> DataFrame:
     """One row per key: the row with the greatest (or, with ``newest=False``, least) ``order`` tuple.
@@ -52,30 +57,30 @@ def lag_lead(df: DataFrame, key: str, bucket: Column, order: Sequence[str],
     """
     order_cols = list(order)
     first_col = order_cols[0]
-    b = df.withColumn("_b", bucket)
-    w = Window.partitionBy(key, "_b").orderBy(*order_cols)
+    b = _null_safe(df, key, bucket)
+    w = Window.partitionBy("_k", "_b").orderBy(*order_cols)
     inner = (b.withColumn("_prev", F.lag(value).over(w))
              .withColumn("_prevo", F.lag(first_col).over(w))
              .withColumn("_next", F.lead(value).over(w))
              .withColumn("_rn", F.row_number().over(w))
-             .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(key, "_b"))))
+             .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy("_k", "_b"))))
     edge_struct = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_cols)],
                            F.col(value).alias("_v"))
     # Bucket edges come from the windowed rows, which are already partitioned
     # by (key, bucket): the aggregate needs no further shuffle.
     edges = (inner.where((F.col("_rn") == 1) | (F.col("_rn") == F.col("_cnt")))
-             .groupBy(key, "_b")
+             .groupBy("_k", "_b")
              .agg(F.min(edge_struct).alias("_first"), F.max(edge_struct).alias("_last"),
                   F.max("_cnt").alias("_bc")))
-    ew = Window.partitionBy(key).orderBy("_b")
+    ew = Window.partitionBy("_k").orderBy("_b")
     links = (edges
              .withColumn("_pb_last", F.lag("_last").over(ew))
              .withColumn("_nb_first", F.lead("_first").over(ew))
              .withColumn("_off", F.coalesce(F.sum("_bc").over(ew.rowsBetween(Window.unboundedPreceding, -1)),
                                             F.lit(0)))
-             .select(key, "_b", F.col("_pb_last._v").alias("_pb_v"), F.col("_pb_last._o0").alias("_pb_o"),
+             .select("_k", "_b", F.col("_pb_last._v").alias("_pb_v"), F.col("_pb_last._o0").alias("_pb_o"),
                      F.col("_nb_first._v").alias("_nb_v"), "_off"))
-    j = inner.join(links, on=[key, "_b"], how="inner")
+    j = inner.join(links, on=["_k", "_b"], how="inner")
     out = (j.withColumn(prev_name, F.when(F.col("_rn") == 1, F.col("_pb_v")).otherwise(F.col("_prev")))
            .withColumn(next_name, F.when(F.col("_rn") == F.col("_cnt"), F.col("_nb_v")).otherwise(F.col("_next"))))
     if prev_order_name:
@@ -83,7 +88,7 @@ def lag_lead(df: DataFrame, key: str, bucket: Column, order: Sequence[str],
                              F.when(F.col("_rn") == 1, F.col("_pb_o")).otherwise(F.col("_prevo")))
     if position_name:
         out = out.withColumn(position_name, (F.col("_off") + F.col("_rn")).cast("int"))
-    return out.drop("_b", "_prev", "_prevo", "_next", "_rn", "_cnt", "_pb_v", "_pb_o", "_nb_v", "_off")
+    return out.drop("_k", "_b", "_prev", "_prevo", "_next", "_rn", "_cnt", "_pb_v", "_pb_o", "_nb_v", "_off")
 
 
 def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int,
@@ -125,14 +130,14 @@ def row_number_bucketed(df: DataFrame, key: str, bucket: Column, order: Sequence
     position in its bucket plus the row counts of the key's earlier buckets
     (a small per-bucket table), so no task sorts a whole key.
     """
-    b = df.withColumn("_b", bucket)
-    inner = b.withColumn("_rn", F.row_number().over(Window.partitionBy(key, "_b").orderBy(*order)))
-    counts = b.groupBy(key, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    b = _null_safe(df, key, bucket)
+    inner = b.withColumn("_rn", F.row_number().over(Window.partitionBy("_k", "_b").orderBy(*order)))
+    counts = b.groupBy("_k", "_b").agg(F.count(F.lit(1)).alias("_c"))
     offs = counts.withColumn("_off", F.coalesce(F.sum("_c").over(
-        Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (inner.join(offs, [key, "_b"])
+        Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return (inner.join(offs, ["_k", "_b"])
             .withColumn(name, (F.col("_off") + F.col("_rn")).cast("int"))
-            .drop("_b", "_rn", "_c", "_off"))
+            .drop("_k", "_b", "_rn", "_c", "_off"))
 
 
 def prev_max_bucketed(df: DataFrame, key: str, bucket: Column, order: Sequence[str], value: str,
@@ -142,15 +147,15 @@ def prev_max_bucketed(df: DataFrame, key: str, bucket: Column, order: Sequence[s
     Computed as max(previous rows in the same bucket, all rows of the key's
     earlier buckets); ``bucket`` must be monotone in the order.
     """
-    b = df.withColumn("_b", bucket)
-    w = Window.partitionBy(key, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    b = _null_safe(df, key, bucket)
+    w = Window.partitionBy("_k", "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     inner = b.withColumn("_pm", F.max(value).over(w))
-    per = b.groupBy(key, "_b").agg(F.max(value).alias("_bm"))
+    per = b.groupBy("_k", "_b").agg(F.max(value).alias("_bm"))
     offs = per.withColumn("_prevb", F.max("_bm").over(
-        Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)))
-    return (inner.join(offs, [key, "_b"])
+        Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)))
+    return (inner.join(offs, ["_k", "_b"])
             .withColumn(name, F.greatest("_pm", "_prevb"))
-            .drop("_b", "_pm", "_bm", "_prevb"))
+            .drop("_k", "_b", "_pm", "_bm", "_prevb"))
 
 
 def running_sum_bucketed(df: DataFrame, key: str, bucket: Column, order_col: str, value: str,
@@ -162,15 +167,15 @@ def running_sum_bucketed(df: DataFrame, key: str, bucket: Column, order_col: str
     bucket) and adds the totals of the key's earlier buckets; ``bucket`` must
     be monotone in the order so tied rows share a bucket.
     """
-    b = df.withColumn("_b", bucket)
+    b = _null_safe(df, key, bucket)
     if rows_order:
-        w = Window.partitionBy(key, "_b").orderBy(*rows_order).rowsBetween(Window.unboundedPreceding, 0)
+        w = Window.partitionBy("_k", "_b").orderBy(*rows_order).rowsBetween(Window.unboundedPreceding, 0)
     else:
-        w = Window.partitionBy(key, "_b").orderBy(order_col).rangeBetween(Window.unboundedPreceding, 0)
+        w = Window.partitionBy("_k", "_b").orderBy(order_col).rangeBetween(Window.unboundedPreceding, 0)
     inner = b.withColumn("_rs", F.sum(value).over(w))
-    per = b.groupBy(key, "_b").agg(F.sum(value).alias("_bt"))
+    per = b.groupBy("_k", "_b").agg(F.sum(value).alias("_bt"))
     offs = per.withColumn("_before", F.sum("_bt").over(
-        Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)))
-    return (inner.join(offs, [key, "_b"])
+        Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)))
+    return (inner.join(offs, ["_k", "_b"])
             .withColumn(name, F.col("_rs") + F.coalesce(F.col("_before"), F.lit(0)))
-            .drop("_b", "_rs", "_bt", "_before"))
+            .drop("_k", "_b", "_rs", "_bt", "_before"))

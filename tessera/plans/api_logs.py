@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.timeparse import utc_midnight
 from tessera.operators.aggregates import exact_percentiles, range_bucket, rank_and_cume
 from tessera.operators.windows import interpolate_linear
 from tessera.session import output_path
@@ -251,10 +252,9 @@ def api_usage_vs_quota(spark: SparkSession, data_dir: str, as_of: str = "2026-02
                        quotas: list | None = None) -> DataFrame:
     """Month-to-date documents per app against its quota, flagged at 50, 90 and 100 percent."""
     d = _dt.date.fromisoformat(as_of)
-    start = _dt.datetime(d.year, d.month, 1)
-    end = _dt.datetime.combine(d + _dt.timedelta(days=1), _dt.time())
+    start, end = utc_midnight(d.replace(day=1)), utc_midnight(d, 1)
     quota = spark.createDataFrame(quotas or DEFAULT_QUOTAS, "app_id string, quota bigint")
-    logs = read_logs(spark, data_dir).where((F.col("logged_at") >= F.lit(start)) & (F.col("logged_at") < F.lit(end)))
+    logs = read_logs(spark, data_dir).where((F.col("logged_at") >= start) & (F.col("logged_at") < end))
     usage = logs.groupBy("app_id").agg(F.count(F.lit(1)).alias("usage"))
     pct = F.col("usage") * 100.0 / F.col("quota")
     level = (F.when(pct >= 100, "over").when(pct >= 90, "critical").when(pct >= 50, "warning").otherwise("ok"))

@@ -128,24 +128,22 @@ def reprocess_click_days(spark: SparkSession, data_dir: str, start: str = "2026-
     return read_curated(spark, target).where(F.col("dt").between(F.lit(lo), F.lit(hi)))
 
 
-def load_new_click_files(spark: SparkSession, data_dir: str, loaded: list[str] | None = None,
-                         loaded_before: str | None = "ingest/clicks/2026-02-15", force: bool = False,
-                         target: str | None = None) -> DataFrame:
+def load_new_click_files(spark: SparkSession, data_dir: str, loaded: list[str] | DataFrame | None = None,
+                         force: bool = False, target: str | None = None) -> DataFrame:
     """Rows of landing files not loaded yet; they are appended to the raw table and the file log.
 
-    Files already loaded are those named in ``loaded``, those sorting before
-    ``loaded_before``, and those recorded in the target's own file log from
-    earlier runs.  With ``force`` all rows are returned.  The log is appended
+    Files already loaded are those named in ``loaded`` (names, or a frame with
+    a column ``source_file``) and those recorded in the target's own file log
+    from earlier runs.  With ``force`` all rows are returned.  The log is appended
     with the new names, so a second run with the same input returns and
     appends nothing.
     """
     raw = read_raw_clicks(spark, data_dir)
-    target = target or new_run_path(spark, "raw_clicks")
+    target = target or dataset_path(spark, "raw_clicks", data_dir)
     new = raw
     if not force:
-        if loaded_before is not None:
-            new = new.where(F.col("source_file") >= F.lit(loaded_before))
-        logs = [spark.createDataFrame([(f,) for f in loaded or []], "source_file string")]
+        logs = [loaded.select("source_file") if isinstance(loaded, DataFrame)
+                else spark.createDataFrame([(f,) for f in loaded or []], "source_file string")]
         try:
             logs.append(spark.read.schema("source_file string").parquet(f"{target}/loaded_files"))
         except AnalysisException:

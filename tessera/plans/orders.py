@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.keys import row_hash
-from tessera.functions.timeparse import date_key
+from tessera.functions.timeparse import date_key, utc_midnight
 from tessera.operators.windows import lag_lead, latest_per_key
 from tessera.session import dataset_path, new_run_path, output_path
 from tessera.sources.tables import read_table
@@ -243,7 +243,7 @@ def order_quality_gate(spark: SparkSession, data_dir: str, day: str = "2026-02-2
     day_col = F.to_date("ingested_at")
     batch = rows.where(day_col == F.lit(d))
     prev = rows.where(day_col == F.lit(d - _dt.timedelta(days=1)))
-    end_of_day = F.lit(_dt.datetime.combine(d + _dt.timedelta(days=1), _dt.time())).cast("timestamp")
+    end_of_day = utc_midnight(d, 1)
     stats = (batch.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("amount").isNull()).alias("nulls"),
                        F.max("updated_at").alias("latest"))
              .join(batch.distinct().agg(F.count(F.lit(1)).alias("distinct_n")))
@@ -318,10 +318,10 @@ FROM order_updates GROUP BY 1
 def order_daily_aggregates(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stored daily and monthly paid-order counts and amounts.
 
-    A payment is an order's earliest PAID row.  Daily rows are written with
-    dynamic partition overwrite by (grain, period_start), so a refresh
-    replaces only the periods it recomputes; monthly rows are rolled up from
-    the daily rows, so they always equal their sums.
+    A payment is an order's earliest PAID row.  A refresh recomputes every
+    period and replaces the stored ones, so a period that a late correction
+    has emptied goes as well; monthly rows are rolled up from the daily rows,
+    so they always equal their sums.
     """
     paid = read_orders(spark, data_dir).where(F.col("status") == "PAID")
     payments = latest_per_key(paid, ["order_id"], ["updated_at", "ingested_at"], ["amount"], newest=False)
@@ -335,7 +335,7 @@ def order_daily_aggregates(spark: SparkSession, data_dir: str, target: str | Non
                .withColumn("grain", F.lit("month")))
     both = daily.unionByName(monthly).select("grain", "period_start", "paid_orders", "paid_amount")
     target = target or dataset_path(spark, "order_paid_aggregates", data_dir)
-    (both.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (both.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("grain", "period_start").parquet(target))
     stored = spark.read.parquet(target)
     return stored.select("grain", F.col("period_start").cast("date"), "paid_orders", "paid_amount")

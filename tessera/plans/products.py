@@ -9,11 +9,13 @@ row is stale.
 
 from __future__ import annotations
 
-import datetime as _dt
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.timeparse import utc_midnight
 from tessera.operators.changes import applied_rows, cdc_apply, cdc_diff, changes_only, scd1_state, scd2_versions
 from tessera.operators.history import change_counts, state_as_of
 from tessera.operators.windows import lag_lead, latest_per_key
@@ -87,12 +89,21 @@ def product_scd4(spark: SparkSession, data_dir: str, target: str | None = None)
     """Type 4: a current table overwritten in place plus a history table of every change.
 
     Returns the history rows; the current table (last history row per
-    product) is written beside the appended history.
+    product) is written beside the history.  Only changes that the history
+    does not hold yet are appended, so a rerun adds nothing.
     """
     changes = changes_only(product_applied_rows(spark, data_dir), KEY, "updated_at", TRACKED)
     history = changes.select(KEY, F.col("updated_at").alias("changed_at"),
                              F.when(F.col("is_first"), "insert").otherwise("update").alias("change"), *TRACKED)
     base = target or new_run_path(spark, "product_dim_scd4")
+    try:
+        known = spark.read.schema(history.schema).parquet(f"{base}/history").select(KEY, "changed_at")
+        # Written beside the history first, since a table cannot be appended to while it is read.
+        fresh = f"{base}/loads/{uuid.uuid4().hex}"
+        history.join(known, [KEY, "changed_at"], "left_anti").write.parquet(fresh)
+        history = spark.read.schema(history.schema).parquet(fresh)
+    except AnalysisException:  # the first load
+        pass
     history.write.mode("append").parquet(f"{base}/history")
     stored = spark.read.parquet(f"{base}/history")
     current = latest_per_key(stored, [KEY], ["changed_at"], TRACKED)
@@ -129,13 +140,9 @@ def product_restore_as_of(spark: SparkSession, data_dir: str, point: str = "2026
     return _write_new(spark, product_state(spark, data_dir, point, inclusive), "product_restore", target)
 
 
-def _end_of_day(d: str) -> _dt.datetime:
-    return _dt.datetime.combine(_dt.date.fromisoformat(d) + _dt.timedelta(days=1), _dt.time())
-
-
 def product_snapshot(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
     """Products at the end of UTC day ``day`` (changes before the next midnight)."""
-    return product_state(spark, data_dir, _end_of_day(day), False).select(KEY, *TRACKED)
+    return product_state(spark, data_dir, utc_midnight(day, 1), False).select(KEY, *TRACKED)
 
 
 def product_cdc_diff(spark: SparkSession, data_dir: str, d1: str = "2026-02-10", d2: str = "2026-02-20") -> DataFrame:

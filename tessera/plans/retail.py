@@ -6,6 +6,8 @@ summed exactly as decimal(18,2).  Invoice dates are ``d/M/yyyy H:mm`` text.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,10 +74,12 @@ def split_rejects(df: DataFrame, rules: list) -> DataFrame:
 
 
 def validate_invoice_lines(spark: SparkSession, data_dir: str, dry_run: bool = False,
-                           target: str | None = None) -> DataFrame:
+                           target: str | None = None, load_id: str | None = None) -> DataFrame:
     """Every line with its broken rules; valid lines go to the invoice table, the rest to quarantine.
 
     With ``dry_run`` nothing is written and the verdicts are only returned.
+    Each load has its own folder in both tables, named after ``load_id`` or
+    else the input folder, and a rerun replaces it.
     """
     checked = split_rejects(read_invoices(spark, data_dir), invoice_rules())
     out_cols = ["invoice_no", "stock_code", "quantity", "invoice_date", "unit_price", "customer_id", "valid",
@@ -85,8 +89,9 @@ def validate_invoice_lines(spark: SparkSession, data_dir: str, dry_run: bool = F
     base = target or new_run_path(spark, "invoice_load")
     checked.write.mode("overwrite").parquet(f"{base}/checked")
     stored = spark.read.parquet(f"{base}/checked")
-    stored.where("valid").drop("reasons", "valid").write.mode("append").parquet(f"{base}/invoices")
-    stored.where(~F.col("valid")).write.mode("append").parquet(f"{base}/quarantine")
+    load = load_id or hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    stored.where("valid").drop("reasons", "valid").write.mode("overwrite").parquet(f"{base}/invoices/load_id={load}")
+    stored.where(~F.col("valid")).write.mode("overwrite").parquet(f"{base}/quarantine/load_id={load}")
     return stored.select(*out_cols)
 
 

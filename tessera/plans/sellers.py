@@ -37,7 +37,7 @@ def read_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _whole_number(c):
     """``c`` as a bigint when it is a whole decimal number, else NULL."""
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"\A[0-9]+\z"), c.try_cast("bigint"))
 
 
 def _token(text: str, index: int):
@@ -47,7 +47,7 @@ def _token(text: str, index: int):
 def metrics(df: DataFrame) -> DataFrame:
     """Product count, rating percentage, rating count and positive ratings parsed from the page texts."""
     product_count = _whole_number(F.regexp_replace(_token("product_count_text", -2), ",", ""))
-    rating_pct = _whole_number(F.regexp_replace(_token("ratings_text", 1), "%", "")).cast("int")
+    rating_pct = _whole_number(F.regexp_replace(_token("ratings_text", 1), "%", "")).try_cast("int")
     count2 = _whole_number(F.regexp_replace(_token("ratings_text", -2), "[(,]", ""))
     count3 = _whole_number(F.regexp_replace(_token("ratings_text", -3), "[(,]", ""))
     rating_count = F.coalesce(count2, count3)
@@ -87,7 +87,7 @@ def identity(df: DataFrame, exclude: list[str]) -> DataFrame:
 
 def seller_identity(spark: SparkSession, data_dir: str, exclude: list[str] | None = None) -> DataFrame:
     """Country code and business name of every seller outside the excluded countries."""
-    return identity(read_sellers(spark, data_dir), exclude or DEFAULT_EXCLUDE).select("seller_id", "country",
+    return identity(read_sellers(spark, data_dir), DEFAULT_EXCLUDE if exclude is None else exclude).select("seller_id", "country",
                                                                                      "business_name")
 
 
@@ -104,7 +104,7 @@ def normalise(df: DataFrame, cols: list[str], names: dict) -> DataFrame:
 
 
 def normalised(spark: SparkSession, data_dir: str, exclude: list[str] | None = None) -> DataFrame:
-    kept = metrics(identity(read_sellers(spark, data_dir), exclude or DEFAULT_EXCLUDE))
+    kept = metrics(identity(read_sellers(spark, data_dir), DEFAULT_EXCLUDE if exclude is None else exclude))
     n = normalise(kept, NORMALISED, NORMALISED_NAMES)
     return n.withColumn("hero", (F.col("n_hero1") + F.col("n_hero2")) / 2)
 

@@ -17,6 +17,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import scaled_half_up
+from tessera.functions.text import strict_json
 from tessera.sources.tables import read_table
 from tessera.operators.hierarchy import hierarchy_depth
 
@@ -323,14 +324,14 @@ def events_props_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     Properties are parsed once into a VARIANT; ``k`` is kept only when it is
     a JSON integer that fits 64 bits (the variant stores it as an integer type).
     """
-    ev = read_table(spark, data_dir, "events").select("event_id", "event_type", "props")
-    k_type = F.expr("schema_of_variant(try_variant_get(try_parse_json(props), '$.k'))")
+    ev = (read_table(spark, data_dir, "events").select("event_id", "event_type", "props")
+          .withColumn("parsed", strict_json("props")))
+    k_type = F.schema_of_variant(F.try_variant_get("parsed", "$.k", "variant"))
     is_int = k_type.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
     return ev.select(
         "event_id", "event_type",
-        F.when(is_int, F.expr("try_variant_get(try_parse_json(props), '$.k', 'bigint')")).alias("k"),
-        F.coalesce(F.expr("schema_of_variant(try_parse_json(props))").startswith("OBJECT"),
-                   F.lit(False)).alias("props_valid"))
+        F.when(is_int, F.try_variant_get("parsed", "$.k", "bigint")).alias("k"),
+        F.coalesce(F.schema_of_variant("parsed").startswith("OBJECT"), F.lit(False)).alias("props_valid"))
 
 
 EVENTS_PROPS_EXTRACT_SQL = """

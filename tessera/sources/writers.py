@@ -63,9 +63,9 @@ def write_compacted(df: DataFrame, path: str, partition_col: str, bytes_per_row:
     """
     rows_per_file = max(1, int(target_bytes / max(bytes_per_row, 1e-9)))
     per_part = df.groupBy(partition_col).agg(F.count(F.lit(1)).alias("_rows"))
-    files = per_part.select(partition_col, F.ceil(F.col("_rows") / F.lit(rows_per_file)).alias("_files"))
+    files = per_part.select(F.col(partition_col).alias("_part"), F.ceil(F.col("_rows") / F.lit(rows_per_file)).alias("_files"))
     total = files.agg(F.sum("_files")).collect()[0][0] or 1
-    tagged = (df.join(files, partition_col)
+    tagged = (df.join(files, F.col(partition_col).eqNullSafe(F.col("_part"))).drop("_part")
               .withColumn("_file", F.pmod(row_salt(*df.columns), F.col("_files"))))
     out = tagged.repartition(int(total), partition_col, "_file").drop("_files", "_file")
     (out.write.mode("overwrite").option("compression", compression)

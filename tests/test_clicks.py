@@ -71,14 +71,19 @@ def test_compaction_and_clustering_keep_rows(spark, sf_dir, duck):
 
 def test_load_new_files_once(spark, sf_dir, duck, tmp_path):
     target = str(tmp_path / "raw")
-    got = clicks.load_new_click_files(spark, sf_dir, target=target)
+    everything = spark.read.parquet(f"{sf_dir}/click_events.parquet")
+    old = everything.where("source_file < 'ingest/clicks/2026-02-15'")
+    got = clicks.load_new_click_files(spark, sf_dir, loaded=old, target=target)
     assert_same(got, duck, "SELECT * FROM click_events WHERE source_file >= 'ingest/clicks/2026-02-15'")
     files = [r[0] for r in got.select("source_file").distinct().collect()]
     again = clicks.load_new_click_files(spark, sf_dir, loaded=files, target=str(tmp_path / "raw2"))
-    assert again.count() == 0
-    rerun = clicks.load_new_click_files(spark, sf_dir, target=target)
+    assert again.count() == everything.count() - got.count()
+    rerun = clicks.load_new_click_files(spark, sf_dir, loaded=old, target=target)
     assert rerun.count() == 0
     assert spark.read.parquet(f"{target}/rows").count() == got.count()
+    rest = clicks.load_new_click_files(spark, sf_dir, target=target)
+    assert rest.count() == old.count()
+    assert clicks.load_new_click_files(spark, sf_dir, target=target).count() == 0
     forced = clicks.load_new_click_files(spark, sf_dir, force=True, target=str(tmp_path / "raw3"))
     assert forced.count() == spark.read.parquet(f"{sf_dir}/click_events.parquet").count()
 
