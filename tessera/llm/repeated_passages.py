@@ -30,7 +30,7 @@ from tessera.llm.text_hashes import RangeHasher, text_bytes
 
 ANCHOR = 32
 # Bytes of a text whose anchors are computed at a time.
-PIECE = 1_000_000
+PIECE = 250_000
 
 
 def window_anchors(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -102,30 +102,34 @@ class RunLengthIndex:
         before = np.where(order > 0, text[order - 1].astype(np.int16), -1)
         ends = np.flatnonzero(before[1:] != before[:-1])  # a run ends here, the next starts one further
         self.run_bytes = before[np.append(ends, len(order) - 1)]
-        self.run_last, self.run_next = order[ends], order[ends + 1]
+        self.run_last, self.run_next = order[ends].astype(np.int64), order[ends + 1].astype(np.int64)
+        del order, before
         self.shared = self._common_prefix(text, self.run_last, self.run_next, least)
 
     @staticmethod
     def _suffix_order(text: np.ndarray) -> np.ndarray:
         """Suffixes in sorted order, by prefix doubling from eight bytes on; only those still tied are sorted again."""
         n = len(text)
-        padded = np.zeros(n + 8, np.uint64)
-        padded[:n] = text
+        padded = np.append(text, np.zeros(8, np.uint8))
         key = np.zeros(n, np.uint64)
         for i in range(8):
-            key = (key << np.uint64(8)) | padded[i:n + i]
-        order = np.argsort(key)
-        rank = np.zeros(2 * n + 8, np.int64)  # 0 behind the end of the text
-        slots, tied, key, depth = np.arange(n), order, key[order], 8
+            key <<= np.uint64(8)
+            key |= padded[i:n + i]
+        order = np.argsort(key).astype(np.int32)
+        key = key[order]
+        rank = np.zeros(n + 1, np.int32)  # 0 behind the end of the text
+        slots, tied, depth = np.arange(n, dtype=np.int32), order, 8
         while True:
             new = np.append(True, key[1:] != key[:-1])
-            first = slots[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
-            rank[tied] = first + 1
-            single = new & np.append(new[1:], True)
-            slots, tied = slots[~single], tied[~single]
+            # Equal suffixes get the slot of the first of them.
+            rank[tied] = slots[np.flatnonzero(new)][np.cumsum(new, dtype=np.int32) - 1] + 1
+            still = ~(new & np.append(new[1:], True))
+            slots, tied = slots[still], tied[still]
             if not len(slots):
                 return order
-            key = rank[tied] * (n + 1) + rank[np.minimum(tied + depth, n)]
+            key = rank[tied].astype(np.int64)
+            key *= n + 1
+            key += rank[np.minimum(tied.astype(np.int64) + depth, n)]
             again = np.argsort(key)
             tied, key = tied[again], key[again]
             order[slots] = tied
@@ -229,7 +233,7 @@ def _window_hashes(length: int):
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the spans of each text and remove them."""
-    for batch in batches:
+    for batch in small_batches(batches, "text", PIECE):
         kept, runs = [], []
         for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
             raw, merged = (text or "").encode(), []
@@ -280,7 +284,7 @@ def repeated_fragments(texts: DataFrame, length: int, block_bytes: int, hot_byte
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text",
-                             block_bytes: int = 500_000, hot_bytes: int = 8_000_000) -> DataFrame:
+                             block_bytes: int = 300_000, hot_bytes: int = 8_000_000) -> DataFrame:
     """One row per document: ``doc_id, kept_bytes, removed``.
 
     ``removed`` lists the maximal byte ranges (end exclusive) covered by
