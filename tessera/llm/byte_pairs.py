@@ -26,7 +26,7 @@ from tessera.llm.steps import small_batches
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NONE = np.int64(1 << 60)
 # Parts kept encoded between texts, and bytes of text whose parts are looked up together.
-CACHED, AT_ONCE = 150_000, 500_000
+CACHED, AT_ONCE = 400_000, 500_000
 
 
 class Vocabulary:
@@ -194,7 +194,7 @@ def decode_tokens(encoded: DataFrame, rank_file: str | None = None) -> DataFrame
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = tokens.value
-        for batch in batches:
+        for batch in small_batches(batches, "token_ids"):
             texts = [b"".join(map(known.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
                      for ids in batch.column("token_ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
