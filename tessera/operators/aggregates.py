@@ -145,7 +145,9 @@ def distribution_stats(df: DataFrame, group: Sequence[str], value: str,
     g = list(group)
     vals = df.where(F.col(value).isNotNull())
     pct = exact_percentiles(vals, g, value, probs, with_mean=True)
-    modes = (vals.groupBy(*g).agg(F.mode(value, True).alias("mode"))
+    # Counted per value first, so no task holds all values of a group.
+    counts = vals.groupBy(*g, value).agg(F.count(F.lit(1)).alias("_count"))
+    modes = (counts.groupBy(*g).agg(F.min(F.struct(-F.col("_count"), F.col(value).alias("v")))["v"].alias("mode"))
              .select(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(g)], "mode"))
     cond = [F.col(c).eqNullSafe(F.col(f"_g{i}")) for i, c in enumerate(g)]
     joined = pct.join(modes, cond) if g else pct.join(modes)
