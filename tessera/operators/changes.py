@@ -22,6 +22,13 @@ def _differs(a_prefix: str, b_prefix: str, cols: Sequence[str]) -> Column:
     return cond
 
 
+def update_where(df: DataFrame, predicate: Column, assignments: dict[str, Column]) -> DataFrame:
+    """Set ``assignments`` (column -> expression) on rows where ``predicate`` is true, in one select."""
+    hit = F.coalesce(predicate, F.lit(False))
+    return df.select(*[(F.when(hit, assignments[c]).otherwise(F.col(c)).alias(c) if c in assignments else F.col(c))
+                       for c in df.columns])
+
+
 def cdc_diff(old: DataFrame, new: DataFrame, key: str, compare: Sequence[str]) -> DataFrame:
     """Tag changed keys I (new only), D (old only) or U (both, values differ); unchanged keys are omitted.
 

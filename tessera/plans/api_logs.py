@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.timeparse import utc_midnight
 from tessera.operators.aggregates import exact_percentiles, range_bucket, rank_and_cume
-from tessera.operators.windows import interpolate_linear
+from tessera.operators.joins import join_time_range
+from tessera.operators.windows import interpolate_linear, latest_per_key
+from tessera.plans.clicks import PARSED_CLICKS_CTE, read_raw_clicks, with_event_time
 from tessera.session import output_path
 from tessera.sources.tables import read_table
 
@@ -123,15 +125,18 @@ hist AS (SELECT s.app_id, s.hour_start, COUNT(l.log_id)::BIGINT AS docs, avg(l.e
 API_LATENCY_HISTOGRAM_SQL = "WITH " + HOUR_SPINE_CTE + "SELECT * FROM hist"
 
 
-def api_silence_alerts(spark: SparkSession, data_dir: str, apps: list[str] | None = None) -> DataFrame:
-    """Hours in which a watched app logged nothing, with the length of the silent run and a severity."""
-    apps = apps or WATCHED_APPS
+def silent_hours(spark: SparkSession, data_dir: str, apps: list[str]) -> DataFrame:
+    """Hours in which a watched app logged nothing; ``run`` is equal for consecutive ones."""
     hist = api_latency_histogram(spark, data_dir, apps)
     silent = hist.where(F.col("docs") == 0).select("app_id", "hour_start")
     idx = F.unix_seconds("hour_start") / 3600 - F.row_number().over(Window.partitionBy("app_id").orderBy("hour_start"))
-    runs = silent.withColumn("_island", idx)
-    run_len = F.count(F.lit(1)).over(Window.partitionBy("app_id", "_island"))
-    return (runs.withColumn("run_hours", run_len.cast("int"))
+    return silent.withColumn("run", idx)
+
+
+def api_silence_alerts(spark: SparkSession, data_dir: str, apps: list[str] | None = None) -> DataFrame:
+    """Hours in which a watched app logged nothing, with the length of the silent run and a severity."""
+    run_len = F.count(F.lit(1)).over(Window.partitionBy("app_id", "run"))
+    return (silent_hours(spark, data_dir, apps or WATCHED_APPS).withColumn("run_hours", run_len.cast("int"))
             .select("app_id", "hour_start", "run_hours",
                     F.when(F.col("run_hours") >= CRITICAL_SILENT_HOURS, "critical").otherwise("warning")
                     .alias("severity")))
@@ -292,3 +297,39 @@ SELECT log_id, app_id, event_type, elapsed_time,
        cume_dist() OVER (PARTITION BY app_id, event_type ORDER BY elapsed_time) AS cume
 FROM api_logs WHERE elapsed_time IS NOT NULL
 """
+
+
+def outage_click_impact(spark: SparkSession, data_dir: str, apps: list[str] | None = None) -> DataFrame:
+    """Clicks, users and purchase amount that fell into each outage (a run of silent hours of one app).
+
+    Of replayed clicks the first delivery counts.  Clicks meet outages by the
+    hour, so the join is an equality on hours and never pairs all clicks with
+    all outages.
+    """
+    outages = (silent_hours(spark, data_dir, apps or WATCHED_APPS).groupBy("app_id", "run")
+               .agg(F.min("hour_start").alias("outage_start"),
+                    (F.max("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("outage_end")).drop("run"))
+    first = latest_per_key(read_raw_clicks(spark, data_dir), ["event_id"], ["received_at"],
+                           ["event_time", "user_id", "action", "amount"], newest=False)
+    hit = join_time_range(with_event_time(first), outages, "event_ts", "outage_start", "outage_end", bucket="hour")
+    impact = hit.groupBy("app_id", "outage_start").agg(
+        F.count(F.lit(1)).alias("clicks"), F.count_distinct("user_id").alias("users"),
+        F.sum(F.when(F.col("action") == "purchase", F.col("amount"))).alias("purchase_amount"))
+    return (outages.join(impact, ["app_id", "outage_start"], "left")
+            .select("app_id", "outage_start", "outage_end",
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ["clicks", "users", "purchase_amount"]]))
+
+
+OUTAGE_CLICK_IMPACT_SQL = "WITH " + HOUR_SPINE_CTE + "," + PARSED_CLICKS_CTE + """,
+s AS (SELECT app_id, hour_start, epoch(hour_start) / 3600 - row_number() OVER (PARTITION BY app_id ORDER BY hour_start)
+             AS isl FROM hist WHERE docs = 0),
+o AS (SELECT app_id, min(hour_start) AS outage_start, max(hour_start) + INTERVAL 1 HOUR AS outage_end
+      FROM s GROUP BY app_id, isl),
+d AS (SELECT event_id, min(received_at) AS received_at FROM click_events GROUP BY 1),
+c AS (SELECT DISTINCT p.event_id, timezone('UTC', p.ts) AS at, p.user_id, p.action, p.amount
+      FROM parsed p JOIN d ON p.event_id = d.event_id AND p.received_at = d.received_at)
+SELECT app_id, outage_start, outage_end, COUNT(c.event_id)::BIGINT AS clicks, COUNT(DISTINCT c.user_id)::BIGINT AS users,
+       COALESCE(SUM(c.amount) FILTER (WHERE c.action = 'purchase'), 0)::BIGINT AS purchase_amount
+FROM o LEFT JOIN c ON c.at >= o.outage_start AND c.at < o.outage_end
+GROUP BY 1, 2, 3
+"""

@@ -12,7 +12,7 @@ import datetime as _dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,7 @@ from tessera.functions.keys import stable_key
 from tessera.functions.numeric import ratio
 from tessera.functions.timeparse import parse_seconds
 from tessera.operators.aggregates import distribution_stats
+from tessera.operators.changes import update_where
 from tessera.operators.modelling import build_dim_date
 from tessera.operators.windows import lag_lead, latest_per_key
 from tessera.session import dataset_path, new_run_path, use_utc
@@ -530,3 +531,36 @@ FROM c FULL OUTER JOIN o ON c.dt = o.dt
 
 
 CLICKS_VS_ORDERS_BY_DAY_SQL = _clicks_vs_orders_sql()
+
+
+def standardise_click_codes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Stored clicks with one spelling of action, country and campaign, written as a new table version.
+
+    White space around a code is removed; actions and campaigns become lower
+    case and countries upper case.  ``changed`` marks the corrected rows.
+    """
+    def code(c: str) -> Column:
+        return F.btrim(F.col(c), F.lit(" \t\r\n"))
+
+    raw = read_raw_clicks(spark, data_dir)
+    fixed = {"action": F.lower(code("action")), "country": F.upper(code("country")),
+             "metadata.campaign": F.lower(code("metadata.campaign"))}
+    changed = F.lit(False)
+    for c, value in fixed.items():
+        changed = changed | ~value.eqNullSafe(F.col(c))
+    rows = update_where(raw.withColumn("changed", changed), F.col("changed"), {
+        "action": fixed["action"], "country": fixed["country"],
+        "metadata": F.col("metadata").withField("campaign", fixed["metadata.campaign"])})
+    target = target or new_run_path(spark, "standardised_clicks")
+    rows.write.mode("overwrite").parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)
+
+
+STANDARDISE_CLICK_CODES_SQL = r"""
+WITH c AS (SELECT *, lower(trim(action, E' \t\r\n')) AS a, upper(trim(country, E' \t\r\n')) AS co,
+                  lower(trim(metadata.campaign, E' \t\r\n')) AS ca FROM click_events)
+SELECT event_id, event_time, user_id, a AS action, amount, co AS country, device,
+       CASE WHEN metadata IS NOT NULL THEN {'ip': metadata.ip, 'campaign': ca} END AS metadata, received_at, source_file,
+       a IS DISTINCT FROM action OR co IS DISTINCT FROM country OR ca IS DISTINCT FROM metadata.campaign AS changed
+FROM c
+"""

@@ -272,3 +272,22 @@ SELECT r.user_id, r.movie_id, r.rating, to_timestamp(r.rated_ts) AS rated_at, a.
        a.activity_days
 FROM movie_ratings r JOIN a ON a.user_id = r.user_id
 """
+
+
+def movie_activity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything users did with films in one table: ratings and tags, each distinct entry once."""
+    ratings = read_table(spark, data_dir, "movie_ratings").select(
+        "user_id", "movie_id", F.lit("rating").alias("kind"), F.timestamp_seconds("rated_ts").alias("happened_at"),
+        "rating")
+    tags = read_table(spark, data_dir, "movie_tags").select(
+        "user_id", "movie_id", F.lit("tag").alias("kind"), F.timestamp_seconds("tagged_ts").alias("happened_at"),
+        "tag")
+    return ratings.unionByName(tags, allowMissingColumns=True).distinct()
+
+
+MOVIE_ACTIVITY_TIMELINE_SQL = """
+SELECT user_id, movie_id, 'rating' AS kind, to_timestamp(rated_ts) AS happened_at, rating, NULL::VARCHAR AS tag
+FROM movie_ratings
+UNION
+SELECT user_id, movie_id, 'tag', to_timestamp(tagged_ts), NULL, tag FROM movie_tags
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.keys import row_hash
@@ -30,10 +30,18 @@ def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's request: its CREATED row with the earliest ingested_at."""
+    """Each order's request: its CREATED row with the earliest ingested_at.
+
+    Rows tied there are told apart by the earliest updated_at, then the
+    smallest item_id, qty and amount, with NULL after every value.
+    """
     created = read_orders(spark, data_dir).where(F.col("status") == "CREATED")
-    return latest_per_key(created, ["order_id"], ["ingested_at"],
-                          ["updated_at", "item_id", "customer_id", "qty", "amount"], newest=False)
+    ranked = ["ingested_at", "updated_at"]
+    for c in ["item_id", "qty", "amount"]:
+        created = created.withColumn(f"_no_{c}", F.col(c).isNull())
+        ranked += [f"_no_{c}", c]
+    first = latest_per_key(created, ["order_id"], ranked, ["customer_id"], newest=False)
+    return first.drop("_no_item_id", "_no_qty", "_no_amount")
 
 
 def order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +60,8 @@ def order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ORDER_REQUESTS_CTE = """
 req AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at,
-          updated_at, item_id NULLS FIRST, customer_id NULLS FIRST, qty NULLS FIRST, amount NULLS FIRST) AS rn FROM order_updates WHERE status = 'CREATED')
+          updated_at, item_id NULLS LAST, qty NULLS LAST, amount NULLS LAST, customer_id NULLS FIRST) AS rn
+        FROM order_updates WHERE status = 'CREATED')
         WHERE rn = 1)
 """
 
@@ -73,13 +82,6 @@ def delete_where(df: DataFrame, predicate) -> DataFrame:
     return df.where(~F.coalesce(predicate, F.lit(False)))
 
 
-def update_where(df: DataFrame, predicate, assignments: dict) -> DataFrame:
-    """Set ``assignments`` (column -> expression) on rows where ``predicate`` is true, in one select."""
-    hit = F.coalesce(predicate, F.lit(False))
-    return df.select(*[(F.when(hit, assignments[c]).otherwise(F.col(c)).alias(c) if c in assignments else F.col(c))
-                       for c in df.columns])
-
-
 def purge_invalid_order_rows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Delete rows with qty <= 0 or amount <= 0 (three-valued) and write the rest as a new table version."""
     rows = delete_where(read_orders(spark, data_dir), (F.col("qty") <= 0) | (F.col("amount") <= 0))
@@ -404,3 +406,54 @@ FROM req r LEFT JOIN v ON v.product_id = r.item_id AND v.valid_from <= r.updated
 
 
 ORDER_PRICE_AS_OF_SQL = _order_price_as_of_sql()
+
+
+def daily_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order day, revenue as reported at the day's close beside the revenue known now.
+
+    An order belongs to the UTC day of its earliest update.  Its state is its
+    latest row (by updated_at, ingested_at, status, amount) among those
+    ingested before the closing midnight, or among all rows; it counts unless
+    cancelled or without a positive amount.  Rows are first reduced to one per
+    order and ingestion day, so the window per order holds days and not rows.
+    """
+    per_day = (read_orders(spark, data_dir)
+               .groupBy("order_id", F.to_date("ingested_at").alias("loaded_on"))
+               .agg(F.max(F.struct("updated_at", "ingested_at", "status", "amount")).alias("state"),
+                    F.min("updated_at").alias("first_update")))
+    days = per_day.withColumn("dt", F.to_date(F.min("first_update").over(Window.partitionBy("order_id"))))
+    states = days.groupBy("order_id", "dt").agg(
+        F.max(F.when(F.col("loaded_on") <= F.col("dt"), F.col("state"))).alias("reported"),
+        F.max("state").alias("final"))
+
+    def counted(state: str) -> Column:
+        return F.coalesce((F.col(f"{state}.status") != "CANCELLED") & (F.col(f"{state}.amount") > 0), F.lit(False))
+
+    def revenue(state: str) -> Column:
+        return F.sum(F.when(counted(state), F.col(f"{state}.amount")).otherwise(0)).cast("decimal(18,2)")
+
+    return (states.groupBy("dt")
+            .agg(F.count_if(counted("reported")).alias("reported_orders"),
+                 revenue("reported").alias("reported_revenue"),
+                 F.count_if(counted("final")).alias("final_orders"), revenue("final").alias("final_revenue"))
+            .withColumn("restated", (F.col("final_revenue") - F.col("reported_revenue")).cast("decimal(18,2)")))
+
+
+DAILY_REVENUE_RESTATEMENT_SQL = """
+WITH o AS (SELECT *, CAST(min(updated_at) OVER (PARTITION BY order_id) AT TIME ZONE 'UTC' AS DATE) AS dt
+           FROM order_updates),
+r AS (SELECT *, row_number() OVER (PARTITION BY order_id, late ORDER BY updated_at DESC, ingested_at DESC, status DESC,
+               amount DESC NULLS LAST) AS rn_reported,
+             row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC, ingested_at DESC, status DESC,
+               amount DESC NULLS LAST) AS rn_final
+      FROM (SELECT *, CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) > dt AS late FROM o)),
+c AS (SELECT dt, amount, status <> 'CANCELLED' AND COALESCE(amount > 0, false) AS counts,
+             NOT late AND rn_reported = 1 AS reported, rn_final = 1 AS final FROM r)
+SELECT dt, COUNT(*) FILTER (WHERE counts AND reported)::BIGINT AS reported_orders,
+       COALESCE(SUM(amount) FILTER (WHERE counts AND reported), 0)::DECIMAL(18,2) AS reported_revenue,
+       COUNT(*) FILTER (WHERE counts AND final)::BIGINT AS final_orders,
+       COALESCE(SUM(amount) FILTER (WHERE counts AND final), 0)::DECIMAL(18,2) AS final_revenue,
+       (COALESCE(SUM(amount) FILTER (WHERE counts AND final), 0)
+        - COALESCE(SUM(amount) FILTER (WHERE counts AND reported), 0))::DECIMAL(18,2) AS restated
+FROM c GROUP BY dt
+"""

@@ -125,7 +125,7 @@ def product_scd6(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_state(spark: SparkSession, data_dir: str, point, inclusive: bool) -> DataFrame:
     feed = read_feed(spark, data_dir)
     st = state_as_of(feed, KEY, "updated_at", point, inclusive, ["updated_at", "batch_date"], TRACKED)
-    return st.select(KEY, *TRACKED, "updated_at")
+    return st.where(F.col("op").isin("I", "U")).select(KEY, *TRACKED, "updated_at")
 
 
 def product_state_as_of(spark: SparkSession, data_dir: str, point: str = "2026-02-15T00:00:00",
