@@ -4,9 +4,11 @@ Every source gets a target number of words; each of its documents should
 appear ``target / source size`` times on average.  The whole part of that
 number is taken as it is.  The fractions are rounded in pairs: two documents
 exchange expected words until one of them is settled at zero or one extra
-copy, which leaves the source's expected total unchanged.  Buckets of
-documents are rounded side by side and hand one open document each to the
-next level, a reduction tree that ends with one open document per source.
+copy, which leaves the source's expected total unchanged.  A document much
+longer than all that follow exchanges words with all of them at once, so that
+no long document stays open to the end.  Buckets of documents are rounded side
+by side and hand one open document each to the next level, a reduction tree
+that ends with one open document per source.
 """
 
 from __future__ import annotations
@@ -63,38 +65,59 @@ def settle_pair(size_a: int, part_a: float, size_b: int, part_b: float, draw: fl
     return snap(a), snap(b)
 
 
+def settle_with_rest(size: int, part: float, rest: int, low: float, high: float, draw: float) -> tuple[float, float] | None:
+    """Settle a document at 0 or 1 against ``rest`` words of others: its new part, and the change of all of theirs.
+
+    Their parts lie between ``low`` and ``high``.  None if the words do not fit
+    there, since a part must stay between 0 and 1 whatever is drawn.
+    """
+    up, down = -size * (1 - part) / rest, size * part / rest
+    if low + up <= 1e-9 or high + down >= 1 - 1e-9:
+        return None
+    return (1.0, up) if draw < part else (0.0, down)
+
+
 def _round_buckets(last_level: bool):
-    """A pass over rows sorted by (bucket, source) that leaves at most one open row of each."""
+    """A pass over rows sorted by (bucket, source) and falling size that leaves at most one open row of each group."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["doc_id", "source", "size", "part", "bucket", "draw"]
+        columns = ["doc_id", "source", "size", "part", "bucket"]
         group = held = None
-
-        def leave(row: list) -> list:
-            """The open row of a finished group: for the next level, or drawn if there is none."""
-            if last_level:
-                row[3] = float(row[5] < row[3])
-            return row
+        held_draw = rest = shift = 0
 
         for frame in frames:
             done = []
-            for row in zip(*(frame[c].tolist() for c in columns)):
+            extra = zip(*(frame[c].tolist() for c in ["draw", "last_draw", "words", "low", "high"]))
+            for row, (draw, last_draw, words, low, high) in zip(zip(*(frame[c].tolist() for c in columns)), extra):
                 row = list(row)
                 if (row[4], row[1]) != group:
                     if held:
-                        done.append(leave(held))
-                    group, held = (row[4], row[1]), row
-                    continue
+                        done.append(leave(held, held_draw))
+                    group, held, rest, shift = (row[4], row[1]), None, words, 0.0
+                if held and held[2] > 2 * row[2]:
+                    settled = settle_with_rest(held[2], held[3], rest, low + shift, high + shift, held_draw)
+                    if settled:
+                        held[3], shift = settled[0], shift + settled[1]
+                        done.append(held)
+                        held = None
+                rest -= row[2]
+                row[3] += shift
                 if held is None:
-                    held = row
+                    held, held_draw = row, last_draw
                     continue
-                held[3], row[3] = settle_pair(held[2], held[3], row[2], row[3], row[5])
-                still = [x for x in (held, row) if 0 < x[3] < 1]
+                held[3], row[3] = settle_pair(held[2], held[3], row[2], row[3], draw)
                 done += [x for x in (held, row) if not 0 < x[3] < 1]
-                held = still[0] if still else None
+                if not 0 < held[3] < 1:
+                    held, held_draw = (row, last_draw) if 0 < row[3] < 1 else (None, 0)
             yield pd.DataFrame(done, columns=columns)
         if held:
-            yield pd.DataFrame([leave(held)], columns=columns)
+            yield pd.DataFrame([leave(held, held_draw)], columns=columns)
+
+    def leave(row: list, draw: float) -> list:
+        """The open row of a finished group: for the next level, or drawn if there is none."""
+        if last_level:
+            row[3] = float(draw < row[3])
+        return row
 
     return run
 
@@ -103,7 +126,7 @@ def round_parts(parts: DataFrame) -> DataFrame:
     """Settle every fraction ``part`` of ``doc_id, source, size, part`` at 0 or 1, keeping each source's total.
 
     Each source's total of ``size * part`` changes by less than the size of
-    one document, the last open one; large documents are paired first, so
+    one document, the last open one; large documents are settled first, so
     that this is a small one.  The draws come from hashes of the rows, so a
     rerun gives the same result however the rows are partitioned.
     """
@@ -113,17 +136,22 @@ def round_parts(parts: DataFrame) -> DataFrame:
     level, settled = 0, []
     open_rows = parts.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "source", "size"), F.lit(max(buckets, 1))))
     while True:
-        draw = F.pmod(F.xxhash64("doc_id", "source", "size", F.lit(level)), F.lit(1 << 30)) / float(1 << 30)
-        ordered = (open_rows.withColumn("draw", draw).repartition(shuffle_partitions(parts), "bucket")
+        draw = lambda use: F.pmod(F.xxhash64("doc_id", "source", "size", F.lit(level), F.lit(use)), F.lit(1 << 30)) / float(1 << 30)
+        # A bucket's rows are few, so one task can sum them up.
+        group = Window.partitionBy("bucket", "source")
+        ordered = (open_rows.withColumn("draw", draw("pair")).withColumn("last_draw", draw("last"))
+                   .repartition(shuffle_partitions(parts), "bucket")
+                   .withColumn("words", F.sum("size").over(group))
+                   .withColumn("low", F.min("part").over(group)).withColumn("high", F.max("part").over(group))
                    .sortWithinPartitions("bucket", "source", F.desc("size"), "draw", "doc_id"))
         step = write_step(ordered.mapInPandas(
-            _round_buckets(buckets <= 1), f"doc_id {kind}, source string, size bigint, part double, bucket bigint, draw double"),
+            _round_buckets(buckets <= 1), f"doc_id {kind}, source string, size bigint, part double, bucket bigint"),
             "mix")
         is_open = (F.col("part") > 0) & (F.col("part") < 1)
         settled.append(step.where(~is_open).select("doc_id", "source", "size", "part"))
         if buckets <= 1:
             return reduce(DataFrame.unionByName, settled)
-        open_rows = step.where(is_open).withColumn("bucket", F.floor(F.col("bucket") / FAN_IN)).drop("draw")
+        open_rows = step.where(is_open).withColumn("bucket", F.floor(F.col("bucket") / FAN_IN))
         buckets, level = -(-buckets // FAN_IN), level + 1
 
 

@@ -15,7 +15,7 @@ from tessera.llm.exact_copies import exact_copies
 from tessera.llm.host_quality import host_quality
 from tessera.llm.repeated_passages import remove_repeated_passages
 from tessera.llm.similar_documents import similar_documents
-from tessera.llm.source_mix import mix_sources
+from tessera.llm.source_mix import mix_sources, settle_with_rest
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Extra columns whose names the operators use themselves.
@@ -154,6 +154,23 @@ def test_source_mix_over_a_tree_of_buckets(spark, monkeypatch):
         assert abs(r.taken - r.target) <= 40
 
 
+def test_one_long_document_does_not_spoil_the_mix(spark):
+    sizes = {"a": [3000] + [100] * 90, "b": [50] * 300}
+    docs = spark.createDataFrame([(i, "w " * n, source) for source, all_sizes in sizes.items() for i, n in enumerate(all_sizes)],
+                                 "doc_id int, text string, source string")
+    for r in mix_sources(docs).groupBy("source").agg(F.first("target").alias("target"), F.sum("taken").alias("taken")).collect():
+        assert abs(r.taken - r.target) <= 100
+
+
+def test_settling_against_the_rest_keeps_expected_words():
+    size, part, rest = 300, 0.3, 1000
+    outcomes = [(p, settle_with_rest(size, part, rest, 0.3, 0.3, draw)) for p, draw in ((part, 0.1), (1 - part, 0.9))]
+    for _, (new, change) in outcomes:
+        assert new in (0.0, 1.0) and abs(size * (new - part) + rest * change) < 1e-9
+    assert abs(sum(p * change for p, (_, change) in outcomes)) < 1e-12
+    assert settle_with_rest(5000, part, rest, 0.3, 0.3, 0.5) is None
+
+
 def test_host_quality(docs, rows, empty):
     got = {(r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed) for r in host_quality(docs).collect()}
     expected = set()
