@@ -9,50 +9,37 @@ from pyspark.sql import functions as F
 
 from tessera.session import shared_dir
 
-_LOCAL_BITS = 33
 
-
-def positions_in_group(df: DataFrame, group: Sequence[str], value: str,
-                       num_partitions: int | None = None, with_sum: bool = False) -> DataFrame:
-    """Add ``_pos`` (0-based position by ascending ``value`` within ``group``) and ``_n`` (group size).
+def value_positions(df: DataFrame, group: Sequence[str], value: str, num_partitions: int | None = None) -> DataFrame:
+    """One row per group and distinct value: ``_first`` (0-based position of its first row by ascending value),
+    ``_count`` (its rows), ``_n`` and ``_sum`` (rows and total of the group).
 
     Rows with a NULL ``value`` are dropped; NULL group keys form their own
-    group.  Rows are range-partitioned by (group, value) and sorted, so a hot
-    group spreads over many tasks; a row's position is its index inside its
-    partition plus the counts of the group's rows in earlier partitions (a
-    table with one row per (group, partition)).  The numbered rows are
-    checkpointed so every later use sees the same numbering.  Rows with
-    equal values get distinct, consecutive positions.  With ``with_sum`` each
-    row also carries ``_sum``, the group's total of ``value``, taken from the
-    same per-partition table at no extra pass.
+    group.  Equal values are counted first, with partial aggregation, so a value
+    that most rows share is one row afterwards.  The counts are
+    range-partitioned by (group, value), which spreads a large group over many
+    tasks, and summed up within each partition; a table with one row per
+    (group, partition) gives the counts of earlier partitions.
     """
     spark: SparkSession = df.sparkSession
     shared_dir(spark)
     nparts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     g = list(group)
-    vals = df.where(F.col(value).isNotNull())
-    order = [F.col(c).asc_nulls_first() for c in g] + [F.col(value).asc()]
-    numbered = (vals.repartitionByRange(nparts, *order).sortWithinPartitions(*order)
-                .withColumn("_mid", F.monotonically_increasing_id())
-                .withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
-                .withColumn("_loc", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
-                .drop("_mid")
-                .checkpoint())
-    sums = [F.sum(F.col(value).cast("double")).alias("_s")] if with_sum else []
-    counts = numbered.groupBy(*g, "_pid").agg(F.count(F.lit(1)).alias("_c"), F.min("_loc").alias("_l0"), *sums)
-    wg = Window.partitionBy(*g).orderBy("_pid")
-    offsets = (counts
-               .withColumn("_off", F.coalesce(F.sum("_c").over(wg.rowsBetween(Window.unboundedPreceding, -1)),
-                                              F.lit(0)))
-               .withColumn("_n", F.sum("_c").over(Window.partitionBy(*g))))
-    if with_sum:
-        offsets = offsets.withColumn("_sum", F.sum("_s").over(Window.partitionBy(*g)))
-    offsets = offsets.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(g)],
-                             F.col("_pid").alias("_kp"), "_off", "_n", "_l0", *(["_sum"] if with_sum else []))
-    cond = [F.col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(g)] + [F.col("_pid") == F.col("_kp")]
-    return (numbered.join(offsets, cond)
-            .withColumn("_pos", F.col("_off") + F.col("_loc") - F.col("_l0"))
-            .drop("_pid", "_loc", "_kp", "_off", "_l0", *[f"_k{i}" for i in range(len(g))]))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*g, value).agg(F.count(F.lit(1)).alias("_count"))
+    # Written once, so that every later use sees the same partition numbers.
+    placed = (counts.repartitionByRange(nparts, *[F.col(c).asc_nulls_first() for c in g], F.col(value).asc())
+              .withColumn("_part", F.spark_partition_id()).checkpoint())
+    parts = placed.groupBy(*g, "_part").agg(F.sum("_count").alias("_rows"),
+                                            F.sum(F.col(value).cast("double") * F.col("_count")).alias("_total"))
+    whole = Window.partitionBy(*g)
+    earlier = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(g)], F.col("_part").alias("_kp"),
+                           F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
+                           F.sum("_rows").over(whole).alias("_n"), F.sum("_total").over(whole).alias("_sum"))
+    within = Window.partitionBy(*g, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    same = [F.col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(g)] + [F.col("_part") == F.col("_kp")]
+    return (placed.withColumn("_before", F.coalesce(F.sum("_count").over(within), F.lit(0))).join(offsets, same)
+            .select(*g, value, (F.col("_offset") + F.col("_before")).alias("_first"), "_count", "_n", "_sum"))
 
 
 def exact_percentiles(df: DataFrame, group: Sequence[str], value: str, probs: dict[str, float],
@@ -61,28 +48,26 @@ def exact_percentiles(df: DataFrame, group: Sequence[str], value: str, probs: di
 
     The value at position ``p * (n - 1)`` of a group's ascending values,
     counting from 0, interpolated between its neighbours (pandas' default).
-    Uses ``positions_in_group``, so no group is ever held by one task; only
-    the rows at the needed positions reach the final aggregate.  Returns
-    ``group + [n] + probs``, and ``mean`` after ``n`` with ``with_mean``.
+    Uses ``value_positions``, so no group and no frequent value is ever held by
+    one task; only the values at the needed positions reach the final
+    aggregate.  Returns ``group + [n] + probs``, and ``mean`` after ``n`` with
+    ``with_mean``.
     """
     g = list(group)
-    ranked = positions_in_group(df.select(*g, F.col(value).cast("double").alias("_v")), g, "_v",
-                                num_partitions, with_sum=with_mean).withColumnRenamed("_pos", "_r")
+    placed = value_positions(df.select(*g, F.col(value).cast("double").alias("_v")), g, "_v", num_partitions)
     aggs = [F.first("_n").alias("n")]
     if with_mean:
         aggs.append(F.first(F.col("_sum") / F.col("_n")).alias("mean"))
-    needed = []
+    holds = lambda at: (F.col("_first") <= at) & (at < F.col("_first") + F.col("_count"))
+    keep = F.lit(False)
     for name, p in probs.items():
         pos = F.lit(p) * (F.col("_n") - 1)
         lo, hi = F.floor(pos), F.ceil(pos)
-        needed += [F.col("_r") == lo, F.col("_r") == hi]
-        aggs += [F.max(F.when(F.col("_r") == lo, F.col("_v"))).alias(f"_lo_{name}"),
-                 F.max(F.when(F.col("_r") == hi, F.col("_v"))).alias(f"_hi_{name}"),
+        keep = keep | holds(lo) | holds(hi)
+        aggs += [F.max(F.when(holds(lo), F.col("_v"))).alias(f"_lo_{name}"),
+                 F.max(F.when(holds(hi), F.col("_v"))).alias(f"_hi_{name}"),
                  F.first(pos - lo).alias(f"_fr_{name}")]
-    keep = needed[0]
-    for c in needed[1:]:
-        keep = keep | c
-    picked = ranked.where(keep).groupBy(*g).agg(*aggs)
+    picked = placed.where(keep).groupBy(*g).agg(*aggs)
     outs = [(F.col(f"_lo_{n}") + (F.col(f"_hi_{n}") - F.col(f"_lo_{n}")) * F.col(f"_fr_{n}")).alias(n)
             for n in probs]
     return picked.select(*g, F.col("n").cast("bigint").alias("n"), *(["mean"] if with_mean else []), *outs)
@@ -93,21 +78,18 @@ def rank_and_cume(df: DataFrame, group: Sequence[str], value: str, rank_name: st
     """``percent_rank`` and ``cume_dist`` of every row by ascending ``value`` within ``group``.
 
     pct_rank = (r - 1) / (n - 1) with r the lowest shared rank (0 when
-    n = 1); cume = rows with value <= this one / n.  Positions come from
-    ``positions_in_group`` and ties are resolved by a (group, value)
-    aggregate, so no per-group window holds a hot group.
+    n = 1); cume = rows with value <= this one / n.  Both follow from the
+    value's position, so rows are only joined with ``value_positions``, and
+    adaptive execution splits that join where a value is frequent.
     """
     g = list(group)
-    ranked = positions_in_group(df, g, value)
-    ties = (ranked.groupBy(*g, value).agg(F.min("_pos").alias("_first"), F.max("_pos").alias("_last"))
-            .select(*[F.col(c).alias(f"_t{i}") for i, c in enumerate(g)], F.col(value).alias("_tv"),
-                    "_first", "_last"))
+    places = value_positions(df, g, value)
+    places = places.select(*[F.col(c).alias(f"_t{i}") for i, c in enumerate(g)], F.col(value).alias("_tv"),
+                           "_first", "_count", "_n")
     cond = [F.col(c).eqNullSafe(F.col(f"_t{i}")) for i, c in enumerate(g)] + [F.col(value) == F.col("_tv")]
-    j = ranked.join(ties, cond)
     pct = F.when(F.col("_n") == 1, F.lit(0.0)).otherwise(F.col("_first") / (F.col("_n") - 1))
-    cume = (F.col("_last") + 1) / F.col("_n")
-    return (j.withColumn(rank_name, pct.cast("double")).withColumn(cume_name, cume.cast("double"))
-            .drop("_pos", "_n", "_first", "_last", "_tv", *[f"_t{i}" for i in range(len(g))]))
+    cume = (F.col("_first") + F.col("_count")) / F.col("_n")
+    return df.join(places, cond).select(*df.columns, pct.cast("double").alias(rank_name), cume.cast("double").alias(cume_name))
 
 
 def range_bucket(c: Column, edges: Sequence[float], labels: Sequence[str]) -> Column:

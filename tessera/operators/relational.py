@@ -2,7 +2,7 @@
 
 Plain selections, renames, unions and single joins are written directly with
 the DataFrame API in the jobs; the helpers here pin down NULL handling,
-half-open ranges, SQL-compatible NOT IN, row alignment and similar details.
+SQL-compatible NOT IN, row alignment and similar details.
 """
 
 from __future__ import annotations
@@ -13,27 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.keys import row_salt
-
 from tessera.operators.joins import row_index
 
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def filter_in_range(df: DataFrame, col: str, lo=None, hi=None, values: Sequence | None = None,
-                    half_open: bool = False) -> DataFrame:
-    """Rows with ``col`` in ``values`` and/or within [lo, hi] (or [lo, hi) for timestamps)."""
-    cond = F.lit(True)
-    if values is not None:
-        cond = cond & F.col(col).isin(*values)
-    if lo is not None:
-        cond = cond & (F.col(col) >= F.lit(lo))
-    if hi is not None:
-        cond = cond & ((F.col(col) < F.lit(hi)) if half_open else (F.col(col) <= F.lit(hi)))
-    return df.where(cond)
-
-
 def filter_pattern(df: DataFrame, col: str, pattern: str, ignore_case: bool = False) -> DataFrame:
     """SQL LIKE match (``%`` and ``_`` wildcards), optionally case-insensitive."""
     c = F.col(col)
@@ -48,35 +30,11 @@ def filter_missing(df: DataFrame, cols: Sequence[str], missing: bool = True) ->
     return df.where(any_missing if missing else ~any_missing)
 
 
-def case_when(rules: Sequence[tuple[Column, object]], default=None) -> Column:
-    """First matching rule wins; ``default`` (NULL when omitted) otherwise."""
-    expr = None
-    for cond, value in rules:
-        v = value if isinstance(value, Column) else F.lit(value)
-        expr = F.when(cond, v) if expr is None else expr.when(cond, v)
-    return expr.otherwise(default if isinstance(default, Column) else F.lit(default))
-
-
 def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Cast columns with ``try_cast``: text that does not convert becomes NULL instead of failing."""
     return df.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
 
 
-def fill_nulls(df: DataFrame, values) -> DataFrame:
-    """Replace NULLs with one constant or with a per-column mapping."""
-    return df.fillna(values)
-
-
-def safe_divide(a, b) -> Column:
-    """a / b with NULL for a zero or NULL divisor."""
-    return F.try_divide(_col(a), _col(b))
-
-
-def distinct_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Remove exact duplicates (or duplicates on ``subset``, keeping an arbitrary representative)."""
-    return df.dropDuplicates(list(subset)) if subset else df.distinct()
-
-
 def sql_pipeline(spark: SparkSession, text: str, args: dict | None = None) -> DataFrame:
     """Run parameterised SQL (named ``:markers``; table names through ``IDENTIFIER(:t)``)."""
     return spark.sql(text, args=args or {})
@@ -151,18 +109,6 @@ def top_k_frequent(df: DataFrame, col: str, k: int) -> DataFrame:
             .orderBy(F.desc("count"), F.asc_nulls_first(col)).limit(k))
 
 
-def token_counts(df: DataFrame, col: str, sep: str = " ") -> DataFrame:
-    """Frequency of each token after splitting ``col`` at ``sep`` (a literal separator)."""
-    import re
-    return (df.select(F.explode(F.split(F.col(col), re.escape(sep), -1)).alias("token"))
-            .where(F.col("token") != "").groupBy("token").agg(F.count(F.lit(1)).alias("count")))
-
-
-def group_by_period(df: DataFrame, ts: str, unit: str, keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
-    """Aggregates per truncated period (``day``, ``week``, ``month``, ...) and keys."""
-    return df.groupBy(F.date_trunc(unit, ts).alias("period_start"), *keys).agg(*aggs)
-
-
 def pick_within_budget(df: DataFrame, part: str, price: str, budget: float) -> DataFrame:
     """Per group, the cheapest items whose running total stays within ``budget``."""
     from tessera.operators.windows import running_sum_bucketed

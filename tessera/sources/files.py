@@ -21,11 +21,6 @@ def read_csv(spark: SparkSession, path: str, header: bool = True, infer: bool =
     return spark.read.option("header", header).option("inferSchema", infer).csv(path)
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str, header: bool = True) -> DataFrame:
-    """CSV scan with a declared schema, with or without a header line."""
-    return spark.read.schema(schema).option("header", header).csv(path)
-
-
 def read_csv_dialect(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",",
                      quote: str = '"', escape: str = "\\", header: bool = True) -> DataFrame:
     """CSV with a custom dialect; malformed rows are kept with their raw text in ``_corrupt_record``."""

@@ -120,7 +120,3 @@ def write_clustered(df: DataFrame, path: str, cols: Sequence[str], num_files: in
         order = [F.col(c).asc_nulls_first() for c in cols]
         laid = df.repartitionByRange(_num_tasks(spark, num_files), *order).sortWithinPartitions(*order)
     laid.write.mode("overwrite").option("compression", compression).parquet(path)
-
-
-def files_needed(total_bytes: float, target_bytes: int) -> int:
-    return max(1, math.ceil(total_bytes / target_bytes))

@@ -122,6 +122,35 @@ def test_exact_percentiles_and_ranks(spark):
     same(ranks.select(*want.columns), want)
 
 
+def test_percentiles_and_ranks_with_a_frequent_value(spark):
+    """Nine rows in ten share one value; equal values are one row before they are put in order."""
+    df = spark.range(5000).select("id", (F.col("id") % 2).alias("k"), F.when(F.col("id") % 10 > 0, 7.0).otherwise(F.col("id") / 3).alias("y"))
+    w = Window.partitionBy("k").orderBy("y")
+    want = df.select("id", "k", "y", F.percent_rank().over(w).alias("pct_rank"), F.cume_dist().over(w).alias("cume"))
+    same(aggregates.rank_and_cume(df, ["k"], "y"), want)
+    got = aggregates.exact_percentiles(df, ["k"], "y", {"low": 0.05, "med": 0.5, "top": 0.999}, with_mean=True)
+    exact = df.groupBy("k").agg(*[F.percentile("y", F.lit(p)).alias(n) for n, p in (("low", 0.05), ("med", 0.5), ("top", 0.999))],
+                                F.avg("y").alias("mean"), F.count("y").alias("n"))
+    for r in got.join(exact.toDF("k", "a", "b", "c", "d", "e"), "k").collect():
+        assert (r["low"], r["med"], r["top"], r["mean"], r["n"]) == pytest.approx((r["a"], r["b"], r["c"], r["d"], r["e"]))
+    placed = aggregates.value_positions(df, ["k"], "y")
+    assert placed.count() == df.select("k", "y").distinct().count()
+
+
+def test_self_position_and_pattern_joins(spark):
+    staff = spark.createDataFrame([(1, None, "Ann"), (2, 1, "bob"), (3, 9, "Cy_")], "id int, boss int, name string")
+    got = relational.join_self(staff, "id", "boss", ["name"]).select("id", "parent_name").collect()
+    assert {tuple(r) for r in got} == {(1, None), (2, "Ann"), (3, None)}
+    letters = spark.createDataFrame([("x",), ("z",), ("y",)], "letter string")
+    lined = relational.join_by_position(staff.select("id"), letters, [F.desc("id")], [F.col("letter")])
+    assert {tuple(r) for r in lined.collect()} == {(3, "x"), (2, "y"), (1, "z")}
+    assert relational.filter_pattern(staff, "name", "B%", ignore_case=True).select("id").collect() == [(2,)]
+    assert relational.filter_pattern(staff, "name", "B%").count() == 0
+    staff.createOrReplaceTempView("staff_of_test")
+    query = "SELECT name FROM IDENTIFIER(:t) WHERE id = :id"
+    assert relational.sql_pipeline(spark, query, {"t": "staff_of_test", "id": 2}).first()[0] == "bob"
+
+
 def test_row_index_and_positions(spark):
     df = _random_rows(spark, n=500)
     idx = joins.row_index(df, [F.col("ts"), F.col("id")], "i")

@@ -106,3 +106,9 @@ def test_scan_files_by_pattern(spark, tmp_path):
     got = files.scan_files(spark, str(tmp_path / "in"), r"^films_\d{4}\.csv$", options={"header": "true"})
     assert sorted((r.file_name, r.id) for r in got.collect()) == [
         ("films_2020.csv", "1"), ("films_2020.csv", "2"), ("films_2021.csv", "3")]
+
+
+def test_load_transformed_projects_while_loading(spark):
+    rows = spark.createDataFrame([("7", "a", 1)], "id string, name string, unused int")
+    got = files.load_transformed(rows, ["upper(name) AS name", F.col("id").cast("long").alias("id")])
+    assert got.dtypes == [("name", "string"), ("id", "bigint")] and got.first() == ("A", 7)
