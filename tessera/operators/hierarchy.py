@@ -3,8 +3,9 @@
 Pointer jumping: every node keeps (ancestor, distance) and each round replaces
 its ancestor by the ancestor's ancestor, doubling the distance covered.  A
 chain of depth d finishes in about log2(d) rounds of one shuffle join each,
-with no limit on depth and no single task holding a whole chain.  Each round
-is checkpointed to the shared folder so the lineage stays short.
+with no limit on depth and no single task holding a whole chain.  Nodes that
+have reached their root leave the join, so they do not pile up on the root's
+key.  Each round is checkpointed to the shared folder so the lineage stays short.
 """
 
 from __future__ import annotations
@@ -25,21 +26,20 @@ def hierarchy_depth(spark: SparkSession, edges: DataFrame, node: str, parent: st
     """
     shared_dir(spark)
     state = edges.select(F.col(node).alias("n"), F.col(parent).alias("anc"),
-                         F.when(F.col(parent).isNotNull(), 1).otherwise(0).cast("bigint").alias("dist"))
+                         F.when(F.col(parent).isNotNull(), 1).otherwise(0).cast("bigint").alias("dist"),
+                         F.col(parent).isNotNull().alias("moved"))
     state = state.checkpoint()
     for _ in range(max_rounds):
         up = state.select(F.col("n").alias("a_n"), F.col("anc").alias("a_anc"), F.col("dist").alias("a_dist"))
-        nxt = (state.join(up, state.anc == up.a_n, "left")
+        nxt = (state.where("moved").join(up, F.col("anc") == F.col("a_n"), "left")
                .select("n",
                        F.when(F.col("a_anc").isNotNull(), F.col("a_anc")).otherwise(F.col("anc")).alias("anc"),
                        (F.col("dist") + F.coalesce(F.when(F.col("a_anc").isNotNull(), F.col("a_dist")),
                                                    F.lit(0))).alias("dist"),
                        F.col("a_anc").isNotNull().alias("moved")))
-        nxt = nxt.checkpoint()
-        if nxt.where("moved").limit(1).count() == 0:
-            state = nxt.drop("moved")
+        state = nxt.unionByName(state.where(~F.col("moved"))).checkpoint()
+        if state.where("moved").isEmpty():
             break
-        state = nxt.drop("moved")
     else:
         raise ValueError("parent links contain a cycle or exceed the round limit")
     result = state.select(F.col("n").alias(node), F.col("dist").alias("depth"),

@@ -23,6 +23,9 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Names the folder of published tables.
+OUTPUT_SETTING = "spark.tessera.output.dir"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tessera",
                   extra: dict | None = None) -> SparkSession:
@@ -73,11 +76,16 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared folder, e.g. ``output_path(spark, "curated", "clicks")``."""
-    base = shared_dir(spark)
+    """A path for a published table, e.g. ``output_path(spark, "curated", "clicks")``.
+
+    Published tables live in the folder that the setting ``OUTPUT_SETTING``
+    names, where a later session finds them again.  Without it they share the
+    life of this application's checkpoint folder.
+    """
+    base = spark.conf.get(OUTPUT_SETTING, None) or f"{shared_dir(spark)}/tables"
     if base.startswith("file:"):
         base = base[len("file:"):]
-    return os.path.join(base, "tables", *parts)
+    return os.path.join(base, *parts)
 
 
 def dataset_path(spark: SparkSession, name: str, data_dir: str, *parts: str) -> str:

@@ -13,7 +13,8 @@ from tessera.functions.keys import row_hash
 from tessera.functions.text import strict_json
 from tessera.operators.relational import not_in, pick_within_budget
 from tessera.operators.windows import lag_lead, prev_max_bucketed, row_number_bucketed, running_sum_bucketed
-from tessera.plans import orders, products, retail, sellers
+from tessera.plans import clicks, orders, products, retail, sellers
+from tessera.session import OUTPUT_SETTING
 from tessera.sources.writers import write_compacted
 
 
@@ -107,3 +108,12 @@ def test_days_are_utc_on_every_machine(small_dir, tmp_path):
         run = subprocess.run([sys.executable, "-c", ZONED, small_dir], env=env, cwd=tmp_path, capture_output=True, text=True, timeout=120)
         seen.add(next((x for x in run.stdout.splitlines() if x.startswith("RESULT")), run.stderr[-1500:]))
     assert len(seen) == 1 and next(iter(seen)).startswith("RESULT")
+
+
+def test_published_tables_outlive_checkpoints(spark, small_dir, tmp_path):
+    spark.conf.set(OUTPUT_SETTING, str(tmp_path))
+    try:
+        rows = clicks.curate_click_events(spark, small_dir).count()
+    finally:
+        spark.conf.unset(OUTPUT_SETTING)
+    assert spark.read.parquet(str(tmp_path / "curated_clicks")).count() == rows
