@@ -16,19 +16,40 @@ from pyspark.sql import functions as F
 from tessera.llm.steps import SPACE, write_step
 
 SYMBOLS = "#*$%&|<>"
-MEASURES = ["n_words", "word_chars", "n_symbols", "n_marks", "n_dup_lines", "n_repeat_words"]
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_marks", "n_dup_lines", "n_repeat_words", "n_excess_repeats"]
+# Short phrases count as repetition only within so many words, as any long text uses some of them again.
+NEAR = 1000
+# Passages of twice this many windows count wherever they are repeated; chance hardly makes ones that long.
+LONG = 10
+# One line of up to so many words may stand in a text twice.
+LINE_WORDS = 12
 
 
 def _removed(text: Column, characters: str) -> Column:
     return (F.length(text) - F.length(F.translate(text, characters, ""))).cast("long")
 
 
+def _covered(starts: str) -> Column:
+    """How many words lie in the three-word windows that begin at the sorted places ``starts``."""
+    return F.aggregate(F.transform(starts, lambda s, j: F.least(
+        F.coalesce(F.get(starts, j + 1) - s, F.lit(3)), F.lit(3))), F.lit(0), lambda total, n: total + n)
+
+
+def _longest_passage(starts: str) -> Column:
+    """Words of the longest unbroken run of windows, 0 without any."""
+    first = F.filter(starts, lambda s, j: F.coalesce(F.get(starts, j - 1) < s - 1, F.lit(True)))
+    last = F.filter(starts, lambda s, j: F.coalesce(F.get(starts, j + 1) > s + 1, F.lit(True)))
+    return F.coalesce(F.array_max(F.zip_with(first, last, lambda a, b: b - a + 3)), F.lit(0))
+
+
 def measure_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
     """``doc_id, host`` and the counts in ``MEASURES``, all computed by built-in functions.
 
     ``n_repeat_words`` counts words inside three-word windows that occur at
     least twice in the text.  The windows of a text are sorted by hash, so
     equal ones stand side by side and long texts take n log n steps.
+    ``n_excess_repeats`` leaves out what clean texts repeat as well: phrases
+    that return only far away, and one line that stands there twice.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     words = docs.select(F.col(id_col).alias("doc_id"), F.col(host_col).alias("host"), text.alias("text")).withColumn(
@@ -38,17 +59,22 @@ def measure_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     count = F.size("words")
     words = words.withColumn("windows", F.sort_array(F.slice(windows, 1, F.greatest(count - 2, F.lit(0)))))
     same = lambda j, w: F.coalesce(F.get("windows", j)["h"] == w["h"], F.lit(False))
-    repeated = F.filter("windows", lambda w, j: same(j - 1, w) | same(j + 1, w))
-    words = words.withColumn("starts", F.sort_array(F.transform(repeated, lambda w: w["i"])))
-    covered = F.aggregate(F.transform("starts", lambda s, j: F.least(
-        F.coalesce(F.get("starts", j + 1) - s, F.lit(3)), F.lit(3))), F.lit(0), lambda total, n: total + n)
+    near = lambda j, w: same(j, w) & (F.abs(F.get("windows", j)["i"] - w["i"]) < NEAR)
+    places = lambda test: F.sort_array(F.transform(
+        F.filter("windows", lambda w, j: test(j - 1, w) | test(j + 1, w)), lambda w: w["i"]))
+    words = words.withColumn("starts", places(same)).withColumn("near", places(near))
+    passages = F.filter("starts", lambda s, j: F.coalesce(F.get("starts", j + LONG) == s + LONG, F.lit(False))
+                        | F.coalesce(F.get("starts", j - LONG) == s - LONG, F.lit(False)))
+    words = words.withColumn("excess", F.sort_array(F.array_union("near", passages)))
+    one_line = 2 * F.least(_longest_passage("excess"), F.lit(LINE_WORDS))
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     return words.select(
         "doc_id", "host", count.cast("long").alias("n_words"),
         F.length(F.regexp_replace("text", SPACE, "")).cast("long").alias("word_chars"),
         _removed(F.col("text"), SYMBOLS).alias("n_symbols"), _removed(F.col("text"), "!").alias("n_marks"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-        covered.cast("long").alias("n_repeat_words"))
+        _covered("starts").cast("long").alias("n_repeat_words"),
+        F.greatest(_covered("excess") - one_line, F.lit(0)).cast("long").alias("n_excess_repeats"))
 
 
 def broken_rules(max_symbols: float = 0.1, max_marks: float = 0.3, max_repeated: float = 0.2,
@@ -56,7 +82,7 @@ def broken_rules(max_symbols: float = 0.1, max_marks: float = 0.3, max_repeated:
     """How many of the rules a measured document breaks; the limits are shares of its number of words."""
     breaks = lambda column, limit: (F.col(column) > F.col("n_words") * limit).cast("int")
     return (breaks("n_symbols", max_symbols) + breaks("n_marks", max_marks)
-            + breaks("n_repeat_words", max_repeated) + breaks("n_dup_lines", max_dup_lines))
+            + breaks("n_excess_repeats", max_repeated) + breaks("n_dup_lines", max_dup_lines))
 
 
 def host_failure_rates(judged: DataFrame) -> DataFrame:

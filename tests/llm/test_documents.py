@@ -195,3 +195,20 @@ def test_host_quality_is_stricter_on_bad_hosts(spark):
     got = host_quality(docs).collect()
     assert {(r.host, r.broken, r.kept) for r in got} == {("good", 0, True), ("good", 1, True), ("bad", 0, True), ("bad", 1, False)}
     assert not any(c in " ".join(host_quality(docs)._jdf.queryExecution().executedPlan().toString().split()) for c in ("Python", "Arrow"))
+
+
+def test_clean_texts_are_not_rejected_for_a_framing_line_or_their_length(spark):
+    """Made-up texts: a line at top and end, long prose that uses its phrases again, and texts that do repeat themselves."""
+    draw = random.Random(11)
+    plain = lambda n, start=0: " ".join(f"w{start + i}" for i in range(n))
+    phrases = [plain(3, 10 * i) for i in range(10_000)]
+    prose = " ".join(" ".join((phrase, plain(1, 200_000 + i))) for i, phrase in enumerate(phrases + phrases[:4000]))
+    line, chapter = "one short line of eight words stands here", plain(3000, 500_000)
+    slogan = " ".join(f"buy it now {plain(5, 5 * i)}" for i in range(40))
+    texts = {"framed": (f"{line}\n{plain(55)}\n{line}", 0), "long": (prose, 0), "slogan": (slogan, 1),
+             "chapter twice": (f"{chapter} {plain(12_000)} {chapter}", 1),
+             "phrases": (" ".join(draw.sample([plain(3, 10 * i) for i in range(6)] * 2 + [plain(1, 900 + i) for i in range(60)], 72)), 1)}
+    docs = spark.createDataFrame([(name, text, "host") for name, (text, _) in texts.items()], "doc_id string, text string, source string")
+    got = {r.doc_id: r for r in host_quality(docs).collect()}
+    assert {name: r.broken for name, r in got.items()} == {name: broken for name, (_, broken) in texts.items()}
+    assert all(0.2 * r.n_words < r.n_repeat_words <= 0.5 * r.n_words for r in got.values())
