@@ -3,8 +3,9 @@
 Each document is measured and held against a few rules.  The share of a
 host's documents that break a rule is shrunk towards the corpus-wide share
 with a beta prior fitted to all hosts, so that a host with few documents is
-not judged by chance.  On hosts whose shrunken share is high, one broken rule
-is enough to reject a document; elsewhere it takes two.  Documents that break
+not judged by chance.  On hosts whose shrunken share is clearly above the
+corpus-wide one, one broken rule is enough to reject a document; elsewhere it
+takes two.  Documents that break
 no rule stay, whatever their host.
 """
 
@@ -86,30 +87,35 @@ def broken_rules(max_symbols: float = 0.1, max_marks: float = 0.3, max_repeated:
 
 
 def host_failure_rates(judged: DataFrame) -> DataFrame:
-    """``host, n_docs, n_failed, failure_rate`` for rows of ``host, failed``; the rate is the beta posterior's mean.
+    """``host, n_docs, n_failed, failure_rate, corpus_rate`` for rows of ``host, failed``.
 
-    The prior's mean and weight come from the hosts' own rates by the method
-    of moments (its weight stays between 1 and 1,000 documents).
+    ``failure_rate`` is the mean of the host's beta posterior.  The prior's
+    mean and weight come from all hosts by the method of moments (its weight
+    stays between 1 and 1,000 documents).  What hosts differ by chance, small
+    ones most, does not count as a difference between them.
     """
     hosts = judged.groupBy("host").agg(F.count(F.lit(1)).alias("n_docs"), F.sum(F.col("failed").cast("long")).alias("n_failed"))
-    rate = F.col("n_failed") / F.col("n_docs")
+    failed, docs = F.col("n_failed").cast("double"), F.col("n_docs").cast("double")
     # A single row of moments over all hosts.
-    prior = hosts.agg((F.sum("n_failed") / F.sum("n_docs")).alias("mean"), F.var_pop(rate).alias("spread"))
-    weight = F.least(F.greatest(F.col("mean") * (1 - F.col("mean")) / F.greatest("spread", F.lit(1e-9)) - 1, F.lit(1.0)),
-                     F.lit(1000.0))
+    prior = hosts.agg((F.sum(failed) / F.sum(docs)).alias("mean"), F.sum(docs).alias("docs"), F.count(F.lit(1)).alias("hosts"),
+                      F.sum(failed * failed / docs).alias("squares"))
+    one = F.greatest(F.col("mean") * (1 - F.col("mean")), F.lit(1e-9))
+    spread = (F.col("squares") - F.col("docs") * F.col("mean") * F.col("mean")) / one - (F.col("hosts") - 1)
+    weight = 1 / F.least(F.greatest(spread / F.greatest(F.col("docs") - F.col("hosts"), F.lit(1.0)), F.lit(1 / 1001)), F.lit(0.5)) - 1
     return hosts.crossJoin(F.broadcast(prior)).select(
         "host", "n_docs", "n_failed",
-        ((F.col("n_failed") + F.col("mean") * weight) / (F.col("n_docs") + weight)).alias("failure_rate"))
+        ((F.col("n_failed") + F.col("mean") * weight) / (F.col("n_docs") + weight)).alias("failure_rate"),
+        F.col("mean").alias("corpus_rate"))
 
 
 def host_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-                 min_words: int = 50, max_repeat_percent: int = 50, strict_rate: float = 0.05) -> DataFrame:
+                 min_words: int = 50, max_repeat_percent: int = 50, strict_odds: float = 1.5) -> DataFrame:
     """One row per document with its measures, ``base_failed``, ``broken``, ``failure_rate`` and ``kept``.
 
     ``base_failed`` marks texts with fewer than ``min_words`` words or more
     than ``max_repeat_percent`` of them in repeated three-word windows; those
-    are never kept.  Hosts with a failure rate of ``strict_rate`` or more are
-    held strictly.  A NULL text has no words and fails; NULL is a host of its
+    are never kept.  Hosts whose odds of failure are more than ``strict_odds``
+    times those of the whole corpus are held strictly.  A NULL text has no words and fails; NULL is a host of its
     own; repeated rows are judged each for itself; an empty table gives an
     empty result.  Other columns of ``docs`` are not read.
     """
@@ -117,8 +123,9 @@ def host_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     judged = write_step(measure_texts(docs, id_col, text_col, host_col)
                         .withColumn("base_failed", base).withColumn("broken", broken_rules())
                         .withColumn("failed", F.col("base_failed") | (F.col("broken") > 0)), "quality")
-    rates = host_failure_rates(judged).select(F.col("host").alias("of"), "failure_rate")
-    allowed = F.when(F.col("failure_rate") >= strict_rate, 0).otherwise(1)
+    rates = host_failure_rates(judged).select(F.col("host").alias("of"), "failure_rate", "corpus_rate")
+    own, whole = F.col("failure_rate"), F.col("corpus_rate")
+    allowed = F.when(own * (1 - whole) > strict_odds * whole * (1 - own), 0).otherwise(1)
     return (judged.join(rates, F.col("host").eqNullSafe(F.col("of")))
             .select("doc_id", "host", *MEASURES, "base_failed", "broken", "failure_rate",
                     (~F.col("base_failed") & (F.col("broken") <= allowed)).alias("kept")))

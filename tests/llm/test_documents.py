@@ -212,3 +212,13 @@ def test_clean_texts_are_not_rejected_for_a_framing_line_or_their_length(spark):
     got = {r.doc_id: r for r in host_quality(docs).collect()}
     assert {name: r.broken for name, r in got.items()} == {name: broken for name, (_, broken) in texts.items()}
     assert all(0.2 * r.n_words < r.n_repeat_words <= 0.5 * r.n_words for r in got.values())
+
+
+def test_hosts_are_compared_with_the_whole_corpus(spark):
+    """Made-up hosts: ten with 15% broken texts, one with 40%, and one with a single text, which is broken."""
+    clean = " ".join(f"word{i}" for i in range(80))
+    broken = {f"usual{i}": (15, 100) for i in range(10)} | {"bad": (40, 100), "tiny": (1, 1)}
+    docs = spark.createDataFrame([(clean.replace("word1", "#word1") if i < k else clean, host) for host, (k, n) in broken.items()
+                                  for i in range(n)], "text string, source string").withColumn("doc_id", F.monotonically_increasing_id())
+    got = {(r.host, r.broken, r.kept) for r in host_quality(docs).collect()}
+    assert got == {(host, b, not b or host != "bad") for host in broken for b in (0, 1)} - {("tiny", 0, True)}
