@@ -62,9 +62,9 @@ def _sketch(words: int, percent: int):
                 keys.append(sample.view(np.int64))
                 wide.append(None if enough else mix(shingles).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(size, pa.int64()), pa.array(digest, pa.binary()),
+                [batch.column("doc_id"), batch.column("row"), pa.array(size, pa.int64()), pa.array(digest, pa.binary()),
                  pa.array(keys, pa.list_(pa.int64())), pa.array(wide, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "digest", "keys", "wide"])
+                names=["doc_id", "row", "n_shingles", "digest", "keys", "wide"])
 
     return run
 
@@ -131,12 +131,12 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> list[int]:
 
 def _search_group(words: int, percent: int):
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("doc_id").sort_values("doc_id")
+        group = group.drop_duplicates("row").sort_values("row")
         hasher = RangeHasher()
         batch = pa.RecordBatch.from_pandas(group[["text"]], preserve_index=False)
         sets = [s for part in small_batches([batch], "text") for s in shingle_sets(part.column(0), words, hasher)]
         ids = group["doc_id"].tolist()
-        links = [(ids[i], ids[r]) for i, r in enumerate(linked_sets(sets, percent)) if i != r]
+        links = [(ids[i], ids[r]) for i, r in enumerate(linked_sets(sets, percent)) if ids[i] != ids[r]]
         return pd.DataFrame(links, columns=["a", "b"])
 
     return run
@@ -174,27 +174,30 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     without identifier is linked with nothing.  An empty table gives an empty
     result; other columns of ``docs`` are not read.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    # Texts are searched by a hash of identifier and text, as an identifier may have several; links name identifiers.
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("row"))
     kind = texts.schema["doc_id"].dataType.simpleString()
     sketches = write_step(texts.mapInArrow(
         _sketch(words, percent),
-        f"doc_id {kind}, n_shingles bigint, digest binary, keys array<bigint>, wide array<bigint>"), "sketches")
+        f"doc_id {kind}, row bigint, n_shingles bigint, digest binary, keys array<bigint>, wide array<bigint>"), "sketches")
     known = sketches.where("digest is not null and doc_id is not null")
-    equal = known.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    copies = write_step(known.select("doc_id", "digest").join(equal, "digest").where("doc_id <> node")
-                        .select("doc_id", "node").distinct(), "equal-sets")
-    single = known.join(broadcast_if_small(copies), "doc_id", "left_anti")
+    equal = known.groupBy("digest").agg(F.min("doc_id").alias("node"), F.min("row").alias("searched"),
+                                        F.count(F.lit(1)).alias("n")).where("n > 1")
+    copies = write_step(known.select("doc_id", "row", "digest").join(equal, "digest").where("doc_id <> node or row <> searched")
+                        .select("doc_id", "node", "row", "searched").distinct(), "equal-sets")
+    single = (known.join(broadcast_if_small(copies.where("row <> searched").select("row")), "row", "left_anti")
+              .select(F.col("row").alias("doc_id"), "n_shingles", "keys", "wide"))
 
     groups = write_step(candidate_groups(single, percent), "candidates")
     sizes = groups.join(single.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
     blocks = (sizes.groupBy("root").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("long").alias("blocks")))
     placed = write_step(groups.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))), "blocks")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    parts = (texts.join(broadcast_if_small(placed), F.col("doc_id") == F.col("node")).withColumn("other", other)
-             .select("root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "doc_id", "text"))
+    parts = (texts.join(broadcast_if_small(placed), F.col("row") == F.col("node")).withColumn("other", other)
+             .select("root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "doc_id", "row", "text"))
     links = parts.groupBy("root", "i", "j").applyInPandas(_search_group(words, percent), f"a {kind}, b {kind}")
-    # Documents with equal sets are linked with the one that stood for them.
+    # Documents with equal sets are linked with the first of them.
     members = write_step(connected_components(
-        links.unionByName(copies.select(F.col("doc_id").alias("a"), F.col("node").alias("b")))), "components")
+        links.unionByName(copies.where("doc_id <> node").select(F.col("doc_id").alias("a"), F.col("node").alias("b")))), "components")
     return (sketches.select("doc_id", "n_shingles").join(members, F.col("doc_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")))

@@ -102,6 +102,17 @@ def test_similar_documents(docs, rows, empty, words, percent, block):
     assert similar_documents(empty, words, percent).collect() == []
 
 
+def test_similar_documents_search_every_text_of_an_identifier(spark):
+    """Made-up texts: identifier 5 has two of them, near 1 and 9, and identifier 7 shares one with 3 and has one near 8."""
+    draw = random.Random(9)
+    a, b, c, d = (" ".join(f"w{draw.randrange(10**6)}" for _ in range(100)) for _ in range(4))
+    rows = [(1, a), (5, a + " end"), (5, b), (9, b + " end"), (3, c), (7, c), (7, d), (8, d + " end"), (2, "alone"), (5, None)]
+    for order in (rows, rows[::-1]):
+        got = similar_documents(spark.createDataFrame(order, "doc_id int, text string").coalesce(1)).collect()
+        assert Counter((r.doc_id, r.component_id) for r in got) == Counter(
+            {(1, 1): 1, (5, 1): 3, (9, 1): 1, (3, 3): 1, (7, 3): 2, (8, 3): 1, (2, 2): 1})
+
+
 @pytest.mark.parametrize(("length", "hot"), [(200, 8_000_000), (200, 1000), (64, 8_000_000)])
 def test_repeated_passages(docs, rows, empty, length, hot):
     count = Counter(raw[i:i + length] for _, text, _ in rows for raw in [(text or "").encode()] for i in range(len(raw) - length + 1))
