@@ -107,14 +107,16 @@ def train_language_model(labelled: DataFrame, per_language: int = 1000, text_col
     """Fit the network to about ``per_language`` texts of each language, 1,024 characters of each; None without any.
 
     The sample is drawn by a hash of the text, so it is the same on every run.
+    Equal texts of a language count once, so copies do not crowd out others.
     """
     known = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "text is not null and lang is not null and text <> ''")
-    share = known.groupBy("lang").agg((F.lit(float(per_language)) / F.count(F.lit(1))).alias("share"))
     h = F.xxhash64("text")
+    share = known.select("lang", h.alias("h")).distinct().groupBy("lang").agg((F.lit(float(per_language)) / F.count(F.lit(1))).alias("share"))
     start = F.pmod(F.shiftright(h, 20), F.greatest(F.length("text") - 1024, F.lit(1))) + 1
     sample = (known.join(share, "lang").where(F.pmod(h, F.lit(1_000_000)) < F.col("share") * 1_000_000)
               .select("lang", F.substring("text", start.cast("int"), F.lit(1024)).alias("part"), h.alias("h"))
+              .groupBy("lang", "h").agg(F.min("part").alias("part"))
               .toArrow().sort_by([("h", "ascending"), ("lang", "ascending")]))
     if not sample.num_rows:
         return None
