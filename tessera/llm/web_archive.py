@@ -33,24 +33,30 @@ FIELDS = [("source_id", pa.string()), ("warc_type", pa.string()), ("record_id",
           ("text", pa.string()), ("record", pa.binary()), ("problem", pa.string())]
 
 
-def split_headers(block: bytes) -> tuple[str, dict[str, str], bytes]:
+def split_headers(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     """First line, headers and what follows the blank line; continued header lines are joined."""
     head, gap, body = block.partition(b"\r\n\r\n")
     if not gap:
         head, _, body = block.partition(b"\n\n")
     first, *lines = head.decode("utf-8", "replace").splitlines() or [""]
-    headers: dict[str, str] = {}
-    name = ""
+    headers: list[tuple[str, str]] = []
     for line in lines:
-        if line[:1] in " \t" and name:
-            headers[name] += " " + line.strip()
+        if line[:1] in " \t" and headers:
+            headers[-1] = (headers[-1][0], f"{headers[-1][1]} {line.strip()}")
         else:
             name, _, value = line.partition(":")
-            name = name.strip()
-            headers[name] = value.strip()
+            headers.append((name.strip(), value.strip()))
     return first.strip(), headers, body
 
 
+def by_name(headers: list[tuple[str, str]]) -> dict[str, str | list[str]]:
+    """The value of each header, or the list of its values if the name is repeated."""
+    values: dict[str, list[str]] = {}
+    for name, value in headers:
+        values.setdefault(name, []).append(value)
+    return {name: found if len(found) > 1 else found[0] for name, found in values.items()}
+
+
 def decode_page(body: bytes, content_type: str) -> str:
     """The page as text, by the charset its headers or its first kilobyte name, else as UTF-8."""
     named = CHARSET.search(content_type.encode()) or CHARSET.search(body[:1024])
@@ -73,7 +79,7 @@ def sha1_digest(block: bytes) -> str:
 def derive(raw: bytes) -> list[dict]:
     """The derived records of one archive record: two for a response, none for other types, one with a problem if broken."""
     version, source, block = split_headers(raw)
-    names = {k.lower(): v for k, v in source.items()}
+    names = {k.lower(): v for k, v in source}
     if not version.startswith("WARC/"):
         return [{"problem": "not an archive record"}]
     source_id = names.get("warc-record-id")
@@ -84,11 +90,11 @@ def derive(raw: bytes) -> list[dict]:
         return [{"source_id": source_id, "problem": "no identifier" if not source_id else "cut off or without a length"}]
     block = block[:int(length)]
     status, http, body = split_headers(block)
-    page = decode_page(body, next((v for k, v in http.items() if k.lower() == "content-type"), ""))
+    page = decode_page(body, next((v for k, v in http if k.lower() == "content-type"), ""))
     payload_digest = names.get("warc-payload-digest") or sha1_digest(body)
     title = TITLE.search(page)
     links = [html.unescape(next(g for g in m.groups() if g is not None)) for m in LINK.finditer(HIDDEN.sub(" ", page))]
-    about = {"source_headers": source, "http_status": status, "http_headers": http,
+    about = {"source_headers": by_name(source), "http_status": status, "http_headers": by_name(http),
              "title": html.unescape(title[1]).strip() if title else None, "links": links}
     out = []
     for kind, content_type, made in (("metadata", "application/json", json.dumps(about, ensure_ascii=False, sort_keys=True)),
