@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.byte_pairs import encode_texts
+from tessera.llm.byte_pairs import decode_tokens, encode_texts
 from tessera.llm.exact_copies import exact_copies
 from tessera.llm.host_quality import host_quality
 from tessera.llm.similar_documents import similar_documents
@@ -67,8 +67,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The tokens of every document of the mix."""
-    return encode_texts(docs)
+    """The tokens of every document of the mix, and the digest of the text that they decode to."""
+    return decode_tokens(encode_texts(docs)).withColumn("text_sha256", F.sha2("text_bytes", 256)).drop("text_bytes")
 
 
 STAGES = [
