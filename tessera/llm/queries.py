@@ -9,10 +9,13 @@ from tessera.llm.byte_pairs import decode_tokens, encode_texts
 from tessera.llm.exact_copies import exact_copies
 from tessera.llm.host_quality import host_quality
 from tessera.llm.language_id import predict_languages, train_language_model
+from tessera.llm.lexical_search import search_documents
 from tessera.llm.personal_data import personal_data
 from tessera.llm.repeated_passages import remove_repeated_passages
 from tessera.llm.similar_documents import similar_documents
 from tessera.llm.source_mix import mix_sources
+from tessera.llm.toxicity import score_toxicity, train_toxicity
+from tessera.operators.joins import broadcast_if_small
 from tessera.sources.tables import read_table
 
 
@@ -70,3 +73,18 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = encode_texts(read_table(spark, data_dir, "documents"))
     return decode_tokens(encoded).select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                                          F.sha2("text_bytes", 256).alias("decoded_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity score of each document; a fifth of the documents, drawn by identifier, is kept out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    labels = read_table(spark, data_dir, "labels").where("toxic is not null").select("doc_id", "toxic").distinct()
+    model = train_toxicity(docs.where(~held_out).select("doc_id", "text").join(broadcast_if_small(labels), "doc_id"))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score",
+                                              (F.col("score") >= 0.5).cast("int").alias("predicted"), "n_matches")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that best match each benchmark item, to find where a benchmark has leaked into the corpus."""
+    return search_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=20)
