@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,15 +80,15 @@ def settle_with_rest(size: int, part: float, rest: int, low: float, high: float,
 def _round_buckets(last_level: bool):
     """A pass over rows sorted by (bucket, source) and falling size that leaves at most one open row of each group."""
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = ["doc_id", "source", "size", "part", "bucket"]
-        group = held = None
+        group = held = schema = None
         held_draw = rest = shift = 0
 
-        for frame in frames:
-            done = []
-            extra = zip(*(frame[c].tolist() for c in ["draw", "last_draw", "words", "low", "high"]))
-            for row, (draw, last_draw, words, low, high) in zip(zip(*(frame[c].tolist() for c in columns)), extra):
+        for batch in batches:
+            done, schema = [], pa.schema([batch.schema.field(c) for c in columns])
+            extra = zip(*(batch.column(c).to_pylist() for c in ["draw", "last_draw", "words", "low", "high"]))
+            for row, (draw, last_draw, words, low, high) in zip(zip(*(batch.column(c).to_pylist() for c in columns)), extra):
                 row = list(row)
                 if (row[4], row[1]) != group:
                     if held:
@@ -109,9 +109,12 @@ def _round_buckets(last_level: bool):
                 done += [x for x in (held, row) if not 0 < x[3] < 1]
                 if not 0 < held[3] < 1:
                     held, held_draw = (row, last_draw) if 0 < row[3] < 1 else (None, 0)
-            yield pd.DataFrame(done, columns=columns)
+            yield table(done, schema)
         if held:
-            yield pd.DataFrame([leave(held, held_draw)], columns=columns)
+            yield table([leave(held, held_draw)], schema)
+
+    def table(rows: list[list], schema: pa.Schema) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], field.type) for i, field in enumerate(schema)], schema=schema)
 
     def leave(row: list, draw: float) -> list:
         """The open row of a finished group: for the next level, or drawn if there is none."""
@@ -144,7 +147,7 @@ def round_parts(parts: DataFrame) -> DataFrame:
                    .withColumn("words", F.sum("size").over(group))
                    .withColumn("low", F.min("part").over(group)).withColumn("high", F.max("part").over(group))
                    .sortWithinPartitions("bucket", "source", F.desc("size"), "draw", "doc_id"))
-        step = write_step(ordered.mapInPandas(
+        step = write_step(ordered.mapInArrow(
             _round_buckets(buckets <= 1), f"doc_id {kind}, source string, size bigint, part double, bucket bigint"),
             "mix")
         is_open = (F.col("part") > 0) & (F.col("part") < 1)

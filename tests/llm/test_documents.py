@@ -233,3 +233,10 @@ def test_hosts_are_compared_with_the_whole_corpus(spark):
                                   for i in range(n)], "text string, source string").withColumn("doc_id", F.monotonically_increasing_id())
     got = {(r.host, r.broken, r.kept) for r in host_quality(docs).collect()}
     assert got == {(host, b, not b or host != "bad") for host in broken for b in (0, 1)} - {("tiny", 0, True)}
+
+
+def test_source_mix_returns_large_identifiers_beside_a_missing_one(spark):
+    ids = [None, *(2**53 + i for i in range(1, 40, 2))]
+    docs = spark.createDataFrame([(i, "one two three", "s") for i in ids], "doc_id bigint, text string, source string")
+    runs = [sorted(mix_sources(docs.repartition(n)).collect(), key=str) for n in (1, 4)]
+    assert runs[0] == runs[1] and {r.doc_id for r in runs[0]} == set(ids)
