@@ -25,6 +25,8 @@ NAMES = {"system": "system|instruction|instructions|context", "user": "user|huma
 NAME = "|".join(NAMES.values())
 MARKER = re.compile(rf"\s*(?:\[({NAME})\]:?|\(({NAME})\):?|#+\s*({NAME})\s*:?\s*$|\*\*({NAME}):?\*\*:?|({NAME})\s*[:>])\s*", re.I)
 ROLE_OF = {name: role for role, names in NAMES.items() for name in names.split("|")}
+# A start or end mark of a rendered turn, also one that was escaped before.
+MARK = re.compile(r"<(\\*\|im_(?:start|end)\|>)")
 STATES = 2 * len(ROLES)  # 2 * role for the first line of a turn, one more for the others
 OBSERVED = 4 * 2 * 2 * 2
 
@@ -112,21 +114,32 @@ def fit_role_model(labelled: DataFrame, text_col: str = "transcript", turns_col:
 
 
 def parse_transcript(model: RoleModel, transcript: str) -> tuple[list[str], list[dict]]:
-    """The role of each line with text, and the turns as ``role`` and ``text``."""
-    lines, symbols, starts = observe(transcript)
-    states, turns = model.roles(symbols), []
-    for line, start, state in zip(lines, starts, states):
+    """The role of each line with text, and the turns as ``role`` and ``text``.
+
+    Lines keep their indentation, and blank lines inside a turn stay.
+    """
+    _, symbols, starts = observe(transcript)
+    states, turns, at, blank = model.roles(symbols), [], 0, 0
+    for line in transcript.split("\n"):
+        if not line.strip():
+            blank += 1
+            continue
         # Only a turn's first line loses its marker; later ones may look like one by chance.
-        if state % 2 == 0:
-            turns.append({"role": ROLES[state // 2], "text": line[start:].strip()})
+        if states[at] % 2 == 0:
+            turns.append({"role": ROLES[states[at] // 2], "text": line[starts[at]:]})
         else:
-            turns[-1]["text"] += ("\n" if turns[-1]["text"] else "") + line.strip()
+            turns[-1]["text"] += "\n" * (blank + 1) * bool(turns[-1]["text"]) + line
+        at, blank = at + 1, 0
     return [ROLES[s // 2] for s in states], turns
 
 
 def render_turns(turns: Sequence[dict]) -> str:
-    """Turns between start and end marks, each with its role in the first line."""
-    return "".join(f"<|im_start|>{t['role']}\n{t['text']}<|im_end|>\n" for t in turns)
+    """Turns between start and end marks, each with its role in the first line.
+
+    A mark inside a text gets a backslash before its first bar, and one more
+    if it has some already, so a text can neither end its turn nor start one.
+    """
+    return "".join(f"<|im_start|>{t['role']}\n{MARK.sub(r'<\\\g<1>', t['text'])}<|im_end|>\n" for t in turns)
 
 
 def format_transcripts(transcripts: DataFrame, model: RoleModel, id_col: str = "conv_id", text_col: str = "transcript") -> DataFrame:
@@ -134,7 +147,8 @@ def format_transcripts(transcripts: DataFrame, model: RoleModel, id_col: str = "
 
     A NULL or blank transcript has no lines, no turns and an empty rendering.
     Repeated rows are parsed each for itself; an empty table gives an empty
-    result; other columns are not read.
+    result; other columns are not read.  A very long transcript is parsed
+    whole; of equally likely roles the first in ``ROLES`` is taken.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
