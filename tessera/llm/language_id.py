@@ -8,7 +8,6 @@ keeps each filter's largest response in the window and ends in a softmax.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.steps import small_batches
+from tessera.llm.steps import small_batches, write_step
 from tessera.llm.text_hashes import LOWER, text_bytes
+from tessera.operators.joins import broadcast_if_small
 
 WINDOW = 128
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def cut_windows(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,8 +113,9 @@ def train_language_model(labelled: DataFrame, per_language: int = 1000, text_col
     h = F.xxhash64("text")
     share = known.select("lang", h.alias("h")).distinct().groupBy("lang").agg((F.lit(float(per_language)) / F.count(F.lit(1))).alias("share"))
     start = F.pmod(F.shiftright(h, 20), F.greatest(F.length("text") - 1024, F.lit(1))) + 1
-    sample = (known.join(share, "lang").where(F.pmod(h, F.lit(1_000_000)) < F.col("share") * 1_000_000)
-              .select("lang", F.substring("text", start.cast("int"), F.lit(1024)).alias("part"), h.alias("h"))
+    # Texts are cut before the join, and there are few languages, so no whole text is shuffled.
+    sample = (known.select("lang", F.substring("text", start.cast("int"), F.lit(1024)).alias("part"), h.alias("h"))
+              .join(broadcast_if_small(write_step(share, "shares")), "lang").where(F.pmod("h", F.lit(1_000_000)) < F.col("share") * 1_000_000)
               .groupBy("lang", "h").agg(F.min("part").alias("part"))
               .toArrow().sort_by([("h", "ascending"), ("lang", "ascending")]))
     if not sample.num_rows:
@@ -138,7 +138,7 @@ def predict_languages(docs: DataFrame, model: ByteConvNet | None, id_col: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             texts = batch.column("text")
-            lettered = np.array([bool(model) and bool(t) and LETTER.search(t) is not None for t in texts.to_pylist()])
+            lettered = np.array([bool(model) and bool(t) and any(map(str.isalpha, t)) for t in texts.to_pylist()])
             label, score = np.full(len(texts), "und", object), np.zeros(len(texts))
             if lettered.any():
                 raw, starts = text_bytes(texts)
