@@ -21,6 +21,7 @@ from tessera.sources.tables import read_table
 
 # Identifies a row by all its values, since identifiers may repeat; equal rows share it.
 KEY = "row_key_of_stage"
+COPIES = "row_copies_of_stage"
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -61,9 +62,9 @@ def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     """Documents as often as the mix of sources takes them: none, one or several rows each."""
     keyed = _keyed(docs)
     taken = write_step(mix_sources(keyed, id_col=KEY).where("copies > 0")
-                       .groupBy(F.col("doc_id").alias(KEY)).agg(F.max("copies").cast("int").alias("copies")), "taken")
+                       .groupBy(F.col("doc_id").alias(KEY)).agg(F.max("copies").cast("int").alias(COPIES)), "taken")
     return (keyed.join(broadcast_if_small(taken), KEY)
-            .withColumn("copies_taken", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns))
+            .withColumn(COPIES, F.explode(F.sequence(F.lit(1), F.col(COPIES)))).select(*docs.columns))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
