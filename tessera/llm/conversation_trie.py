@@ -1,10 +1,13 @@
 """The prefix trie of conversations: which beginnings they share, and what training on each beginning once would save.
 
-Every distinct sequence of first turns is a node.  The trie is built from its
-deepest level upwards by truncation peeling: at each depth the nodes that
-survive from below, cut by their last turn, meet the conversations that end
-there, and are grouped into the nodes of this depth.  Everything about a
-subtree is summed up in the same grouping that discovers its top.
+Every distinct sequence of first turns is a node, and every node belongs to
+the longest conversation that starts with it.  So a conversation has a run of
+nodes of its own at its end, below the point where a longer one goes on.  The
+trie is summed up by truncation peeling: conversations are cut back from their
+ends to the point where they meet a longer one, hand over what was summed up
+so far, and the merged ones are cut back in turn until only the root is left.
+A whole run is cut at a time, so the longest conversation does not decide the
+number of passes.
 
 A turn is known by a 120-bit digest of its place, role and text, and a
 beginning by the exclusive or of its turns' digests, so texts are read once.
@@ -22,8 +25,8 @@ from pyspark.sql import functions as F
 
 from tessera.llm.steps import shuffle_partitions, write_step
 
-# A node with more than this share of all nodes as children is joined by broadcast; there are at most 1,000 of them.
-HOT_PARENT = 0.001
+# A node where more than this share of all runs meet is joined by broadcast; there are at most 1,000 of them.
+HOT_POINT = 0.001
 
 
 def conversation_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
@@ -112,42 +115,65 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
     text; NULL roles and texts are empty; repeated rows are turns of their own.
     Rows without ``conv_id`` belong to no conversation and are left out.  Very
     long texts are only digested.  Empty tables give an empty result; other
-    columns are not read.  There is one pass for each turn of the longest
-    conversation.
+    columns are not read.
     """
     turns = turns.select("conv_id", "turn", "role", "text")
-    prefixes = write_step(conversation_prefixes(turns, conversations or turns).sortWithinPartitions("depth"), "prefixes")
-    deepest = prefixes.agg(F.max("depth")).first()[0]
-    sums = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
-    levels: list[DataFrame] = []
-    for depth in range(-1 if deepest is None else deepest, -1, -1):
-        here = prefixes.where(F.col("depth") == depth).drop("depth")
-        met = here.where(F.col("n_turns") == depth).select(
-            "*", F.lit(1).cast("long").alias("n_convs"), *[F.lit(0).cast("long").alias(c) for c in sums[1:]])
-        if levels:
-            survivors = levels[-1].select("conv_id", "n_convs", F.lit(1).cast("long").alias("n_children"), "n_leaves", "saved_tokens")
-            met = met.unionByName(here.join(survivors, "conv_id"))
-        nodes = met.groupBy("a", "b").agg(F.min("conv_id").alias("conv_id"), *[F.min(c).alias(c) for c in ("up_a", "up_b", "chars")],
-                                          *[F.sum(c).alias(c) for c in sums])
-        levels.append(write_step(
-            nodes.withColumn("n_leaves", F.greatest("n_leaves", F.lit(1)))
-            .withColumn("saved_tokens", F.col("saved_tokens") + (F.col("n_convs") - 1) * F.col("chars"))
-            .withColumn("depth", F.lit(depth).cast("long")).drop("chars"), f"depth-{depth}"))
-    columns = ["conv_id", "depth", "parent_conv_id", *sums, "ends_sha256"]
-    if not levels:
-        return prefixes.select("conv_id", "depth", F.col("n_turns").alias("parent_conv_id"),
-                               *[F.col("n_turns").alias(c) for c in sums], F.lit("").alias("ends_sha256"))
-    return _with_parents(reduce(DataFrame.unionByName, levels)).join(ending_digests(prefixes), ["a", "b"], "left").withColumn(
-        "ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(b""), 256))).select(*columns)
-
-
-def _with_parents(nodes: DataFrame) -> DataFrame:
-    """Add ``parent_conv_id``; the few parents with very many children do not gather them in one task."""
-    parent = nodes.select(F.col("a").alias("up_a"), F.col("b").alias("up_b"), (F.col("depth") + 1).alias("depth"),
-                          F.col("conv_id").alias("parent_conv_id"), "n_children").where("n_children > 0")
-    on, limit = ["up_a", "up_b", "depth"], HOT_PARENT * nodes.count()
-    hot = parent.where(F.col("n_children") > limit).drop("n_children").withColumn("is_hot", F.lit(True))
-    marked = nodes.join(F.broadcast(hot), on, "left")
-    rest = marked.where("is_hot is null").drop("parent_conv_id").join(
-        parent.where(F.col("n_children") <= limit).drop("n_children"), on, "left")
-    return marked.where("is_hot").unionByName(rest)
+    prefixes = write_step(conversation_prefixes(turns, conversations or turns), "prefixes")
+    longest = F.max(F.struct("n_turns", (-F.col("conv_id")).alias("id")))
+    nodes = write_step(
+        prefixes.groupBy("a", "b").agg(F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n_convs"), longest.alias("longest"),
+                                       *[F.min(c).alias(c) for c in ("depth", "up_a", "up_b", "chars")])
+        .select("a", "b", "up_a", "up_b", "conv_id", "depth", "n_convs", (-F.col("longest.id")).alias("owner"),
+                ((F.col("n_convs") - 1) * F.col("chars")).alias("saved"), (F.col("depth") < F.col("longest.n_turns")).cast("long").alias("goes_on")),
+        "nodes")
+    runs = write_step(_meeting_points(nodes), "runs")
+    received = write_step(_peel(runs), "received")
+    upwards = Window.partitionBy("owner").orderBy(F.desc("depth"))
+    got = lambda name: F.coalesce(name, F.lit(0))
+    return (nodes.join(received, ["owner", "depth"], "left")
+            .join(runs.select("owner", F.col("top_depth").alias("depth"), "parent_conv_id"), ["owner", "depth"], "left")
+            .withColumn("above", F.lead("conv_id").over(upwards))
+            .withColumn("n_leaves", 1 + F.sum(got("leaves")).over(upwards))
+            .withColumn("saved_tokens", F.sum(F.col("saved") + got("saved_below")).over(upwards))
+            .join(ending_digests(prefixes), ["a", "b"], "left")
+            .select("conv_id", "depth", F.coalesce("above", "parent_conv_id").alias("parent_conv_id"), "n_convs",
+                    (F.col("goes_on") + got("runs")).alias("n_children"), "n_leaves", "saved_tokens",
+                    F.coalesce("ends_sha256", F.sha2(F.lit(b""), 256)).alias("ends_sha256")))
+
+
+def _meeting_points(nodes: DataFrame) -> DataFrame:
+    """``owner, top_depth, saved, to_owner, to_depth, parent_conv_id``: each run of nodes and where it meets a longer conversation.
+
+    A node where very many runs meet does not gather them in one task.
+    """
+    top = F.min(F.struct("depth", "up_a", "up_b"))
+    runs = (nodes.groupBy("owner").agg(top.alias("top"), F.sum("saved").alias("saved"))
+            .select("owner", F.col("top.depth").alias("top_depth"), "saved", "top.up_a", "top.up_b").where("top_depth > 0"))
+    runs = write_step(runs, "run-tops")
+    meeting = runs.groupBy(F.col("up_a").alias("a"), F.col("up_b").alias("b")).agg(F.count(F.lit(1)).alias("n"))
+    points = write_step(nodes.join(meeting, ["a", "b"]).select(
+        F.col("a").alias("up_a"), F.col("b").alias("up_b"), F.col("owner").alias("to_owner"), F.col("depth").alias("to_depth"),
+        F.col("conv_id").alias("parent_conv_id"), "n"), "meeting-points")
+    limit, on = HOT_POINT * runs.count(), ["up_a", "up_b"]
+    marked = runs.join(F.broadcast(points.where(F.col("n") > limit)), on, "left")
+    rest = runs.join(F.broadcast(points.where(F.col("n") > limit).select(*on)), on, "left_anti").join(points.where(F.col("n") <= limit), on)
+    return marked.where("n is not null").unionByName(rest).drop("n", *on)
+
+
+def _peel(runs: DataFrame) -> DataFrame:
+    """``owner, depth, runs, leaves, saved_below``: what each node receives from the runs that meet there and all below them."""
+    # A run has one leaf, its end.
+    sent = runs.select("owner", F.lit(1).cast("long").alias("leaves"), "saved")
+    received = runs.groupBy(F.col("to_owner").alias("owner"), F.col("to_depth").alias("depth")).agg(
+        F.count(F.lit(1)).alias("runs"), F.lit(0).cast("long").alias("leaves"), F.lit(0).cast("long").alias("saved_below"))
+    parts = [received]
+    while not sent.isEmpty():
+        met = write_step(sent.join(runs.select("owner", "to_owner", "to_depth"), "owner")
+                         .groupBy(F.col("to_owner").alias("owner"), F.col("to_depth").alias("depth"))
+                         .agg(F.lit(0).cast("long").alias("runs"), F.sum("leaves").alias("leaves"), F.sum("saved").alias("saved_below")), "met")
+        parts.append(met)
+        # The longer conversation hands on what it received, except the one that owns the root.
+        sent = met.join(runs.select("owner"), "owner", "left_semi").groupBy("owner").agg(
+            F.sum("leaves").alias("leaves"), F.sum("saved_below").alias("saved"))
+    return reduce(DataFrame.unionByName, parts).groupBy("owner", "depth").agg(
+        *[F.sum(c).alias(c) for c in ("runs", "leaves", "saved_below")])

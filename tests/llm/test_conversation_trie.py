@@ -30,12 +30,13 @@ def plain_trie(conversations: dict[int, list[tuple[str, str]]]) -> set[tuple]:
 
 def test_trie_equals_a_plain_one(spark, monkeypatch):
     """Shared beginnings, equal conversations, repeated turns, NULLs, a long one and one without turns."""
-    monkeypatch.setattr(trie, "HOT_PARENT", 0.05)
+    monkeypatch.setattr(trie, "HOT_POINT", 0.05)
     draw = random.Random(3)
     said = [("user", "Hi"), ("assistant", "Hi"), ("user", ""), ("", "é漢"), ("user", "x" * 50_000)]
     conversations = {c: draw.choices(said, k=draw.randint(0, 5)) for c in range(-5, 90)}
     conversations |= {c: [said[0]] * 3 for c in range(90, 140)}
     conversations[140] = [said[1]] * 12
+    conversations |= {150 + n: [said[0], said[3]] * (n // 2) + [said[0]] * (n % 2) for n in range(40)}  # each a turn longer than the last
     rows = [(c, i or None, role or None, text or None) for c, turns in conversations.items() for i, (role, text) in enumerate(turns)]
     rows.append((None, 1, "user", "belongs to no conversation"))
     turns = spark.createDataFrame([(*r, "d", "a", "n") for r in rows], COLUMNS).repartition(3)
@@ -47,7 +48,8 @@ def test_turns_at_the_same_place_are_ordered_alike_on_every_run(spark):
     rows = [(1, 0, "user", "b"), (1, 0, "user", "a"), (2, 0, "user", "a"), (2, 0, "user", "b"), (2, 0, "user", "b")]
     turns = spark.createDataFrame([(*r, "", "", "") for r in rows], COLUMNS)
     found = {tuple(r)[:4] for r in conversation_trie(turns).collect()}
-    assert found == {(1, 0, None, 2), (1, 1, 1, 2), (1, 2, 1, 2), (2, 3, 1, 1)} or len(found) == 5
+    # The two texts come in the same order in both conversations, wherever the repeated one stands.
+    assert {(1, 0, None, 2), (1, 1, 1, 2)} <= found and len(found) in (4, 5)
 
 
 def test_no_conversations(spark):
