@@ -135,7 +135,9 @@ def layered_orders(spark: SparkSession, data_dir: str, batch_id: str | None = No
     current.write.mode("overwrite").parquet(f"{target}/current")
     current = spark.read.parquet(f"{target}/current")
     checks = quality_checks(current, "order_id", ["order_id", "status"]).withColumn("batch_id", F.lit(batch_id))
-    checks.write.mode("append").parquet(f"{target}/audit")
+    # A rerun of a batch replaces its audit rows.
+    (checks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+     .parquet(f"{target}/audit"))
     if checks.where(~F.col("passed")).limit(1).count() > 0:
         raise RuntimeError("quality checks failed; the order mart was not published")
     fact = current.select("order_id", "item_id", "customer_id", "qty", "amount", "status",
@@ -317,30 +319,38 @@ FROM order_updates GROUP BY 1
 """
 
 
-def order_daily_aggregates(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def order_daily_aggregates(spark: SparkSession, data_dir: str, target: str | None = None,
+                           months: tuple[str, str] | None = None) -> DataFrame:
     """Stored daily and monthly paid-order counts and amounts.
 
-    A payment is an order's earliest PAID row.  A refresh recomputes every
-    period and replaces the stored ones, so a period that a late correction
-    has emptied goes as well; monthly rows are rolled up from the daily rows,
-    so they always equal their sums.
+    A payment is an order's earliest PAID row.  A refresh recomputes the days
+    of the ``months`` from the first to the last one given (``yyyy-MM-01``), or
+    of all months, and replaces only those.  Monthly rows are rolled up from
+    the daily rows, so they always equal their sums.
     """
     paid = read_orders(spark, data_dir).where(F.col("status") == "PAID")
     payments = latest_per_key(paid, ["order_id"], ["updated_at", "ingested_at"], ["amount"], newest=False)
     daily = (payments.groupBy(F.to_date("updated_at").alias("period_start"))
              .agg(F.count(F.lit(1)).alias("paid_orders"),
                   F.sum(F.coalesce("amount", F.lit(0).cast("decimal(12,2)"))).cast("decimal(18,2)").alias("paid_amount"))
-             .withColumn("grain", F.lit("day")))
-    monthly = (daily.groupBy(F.trunc("period_start", "month").alias("period_start"))
-               .agg(F.sum("paid_orders").cast("bigint").alias("paid_orders"),
-                    F.sum("paid_amount").cast("decimal(18,2)").alias("paid_amount"))
-               .withColumn("grain", F.lit("month")))
-    both = daily.unionByName(monthly).select("grain", "period_start", "paid_orders", "paid_amount")
+             .withColumn("month", F.trunc("period_start", "month")))
+    by_month = daily.select("month", "paid_orders", "paid_amount")
+    if months:
+        first, last = (F.lit(m).cast("date") for m in months)
+        daily = daily.where(F.col("month").between(first, last))
+        # Every month of the range is written, so that one whose payments were all corrected away is emptied.
+        every = spark.range(1).select(F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+        by_month = by_month.where(F.col("month").between(first, last)).unionByName(
+            every.select("month", F.lit(0).cast("bigint").alias("paid_orders"), F.lit(0).cast("decimal(18,2)").alias("paid_amount")))
+    monthly = by_month.groupBy("month").agg(F.sum("paid_orders").alias("paid_orders"),
+                                            F.sum("paid_amount").cast("decimal(18,2)").alias("paid_amount"))
+    both = daily.withColumn("grain", F.lit("day")).unionByName(
+        monthly.withColumn("period_start", F.col("month")).withColumn("grain", F.lit("month")))
     target = target or dataset_path(spark, "order_paid_aggregates", data_dir)
-    (both.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("grain", "period_start").parquet(target))
-    stored = spark.read.parquet(target)
-    return stored.select("grain", F.col("period_start").cast("date"), "paid_orders", "paid_amount")
+    (both.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if months else "static")
+     .partitionBy("month").parquet(target))
+    stored = spark.read.schema("grain string, period_start date, paid_orders bigint, paid_amount decimal(18,2), month date").parquet(target)
+    return stored.where("paid_orders > 0").drop("month")
 
 
 ORDER_DAILY_AGGREGATES_SQL = """

@@ -53,7 +53,8 @@ def metrics(df: DataFrame) -> DataFrame:
     rating_count = F.coalesce(count2, count3)
     return df.select("*", product_count.alias("product_count"), rating_pct.alias("rating_pct"),
                      rating_count.alias("rating_count")).withColumn(
-        "positive_ratings", F.floor(F.col("rating_count") * F.col("rating_pct") / 100).cast("bigint"))
+        # The product of two large counts fits a decimal, but perhaps not the result's type.
+        "positive_ratings", F.floor(F.col("rating_count").cast("decimal(20,0)") * F.col("rating_pct") / 100).try_cast("bigint"))
 
 
 def seller_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

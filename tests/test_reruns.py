@@ -50,19 +50,50 @@ def test_reruns_change_nothing(spark, small_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "invoices/invoices")).count() == valid
 
 
+def write_orders(spark, folder, rows):
+    """Made-up order rows of ``(order, status, time)``."""
+    data = spark.createDataFrame(rows, "order_id string, status string, at string")
+    data.select("order_id", F.lit(1).cast("long").alias("item_id"), F.lit("c").alias("customer_id"), F.lit(1).alias("qty"),
+                F.lit(5).cast("decimal(12,2)").alias("amount"), "status", F.col("at").cast("timestamp").alias("updated_at"),
+                F.col("at").cast("timestamp").alias("ingested_at"), F.lit("f").alias("source_file")
+                ).write.mode("overwrite").parquet(str(folder / "order_updates.parquet"))
+
+
+def periods(df):
+    return {(r.grain, str(r.period_start), r.paid_orders) for r in df.collect()}
+
+
 def test_aggregates_follow_a_late_correction(spark, tmp_path):
-    """Made-up orders: a late row moves the only payment of 10 February to the 8th."""
-    row = lambda day: ("o1", 1, "c", 1, "PAID", f"2026-02-{day} 10:00:00")
-    for rows in ([row("10")], [row("10"), row("08")]):
-        data = spark.createDataFrame(rows, "order_id string, item_id bigint, customer_id string, qty int, status string, at string")
-        data.select("order_id", "item_id", "customer_id", "qty", F.lit(5).cast("decimal(12,2)").alias("amount"), "status",
-                    F.col("at").cast("timestamp").alias("updated_at"), F.col("at").cast("timestamp").alias("ingested_at"),
-                    F.lit("f").alias("source_file")).write.mode("overwrite").parquet(str(tmp_path / "order_updates.parquet"))
+    """A late row moves the only payment of 10 February to the 8th."""
+    for days in (["10"], ["10", "08"]):
+        write_orders(spark, tmp_path, [("o1", "PAID", f"2026-02-{day} 10:00:00") for day in days])
         got = orders.order_daily_aggregates(spark, str(tmp_path), target=str(tmp_path / "out"))
-        got = {(r.grain, str(r.period_start), r.paid_orders) for r in got.collect()}
+        got = periods(got)
     assert got == {("day", "2026-02-08", 1), ("month", "2026-02-01", 1)}
 
 
+def test_a_refresh_replaces_only_its_months(spark, tmp_path):
+    """The payment of February moves to January, but only February and March are refreshed."""
+    refresh = lambda **months: periods(orders.order_daily_aggregates(spark, str(tmp_path), target=str(tmp_path / "out"), **months))
+    write_orders(spark, tmp_path, [("o1", "PAID", "2026-02-03 10:00:00"), ("o2", "PAID", "2026-04-05 10:00:00")])
+    april = {("day", "2026-04-05", 1), ("month", "2026-04-01", 1)}
+    assert refresh() == april | {("day", "2026-02-03", 1), ("month", "2026-02-01", 1)}
+    write_orders(spark, tmp_path, [("o1", "PAID", "2026-01-03 10:00:00"), ("o3", "PAID", "2026-03-01 10:00:00")])
+    assert refresh(months=("2026-02-01", "2026-03-01")) == april | {("day", "2026-03-01", 1), ("month", "2026-03-01", 1)}
+
+
+def test_aggregates_without_payments(spark, tmp_path):
+    write_orders(spark, tmp_path, [("o1", "CREATED", "2026-02-03 10:00:00")])
+    assert periods(orders.order_daily_aggregates(spark, str(tmp_path), target=str(tmp_path / "out"))) == set()
+
+
+def test_a_rerun_keeps_the_audit_table(spark, small_dir, tmp_path):
+    audit = lambda: spark.read.parquet(str(tmp_path / "layers/audit")).groupBy("batch_id").count().collect()
+    for batch in ("monday", "monday", "tuesday"):
+        orders.layered_orders(spark, small_dir, batch_id=batch, target=str(tmp_path / "layers"))
+    assert {(r.batch_id, r["count"]) for r in audit()} == {("monday", 4), ("tuesday", 4)}
+
+
 def test_row_hash_tells_values_apart(spark):
     rows = spark.createDataFrame([(None, "x"), ("N", "x"), ("<NULL>", "x"), ("a||b", "c"), ("a", "b||c"), ("", "x")], "a string, b string")
     assert rows.select(row_hash("a", "b")).distinct().count() == 6
@@ -85,6 +116,13 @@ def test_seller_texts(spark):
     assert got[1].product_count is None and got[1].rating_pct is None and got[2].product_count == 2000
 
 
+def test_a_seller_count_beyond_all_bounds(spark):
+    """A made-up page whose rating count is the largest whole number."""
+    pages = spark.createDataFrame([("1-2 of 3 results", f"{pct}% positive ({2**63 - 1} ratings)") for pct in (50, 101)],
+                                  "product_count_text string, ratings_text string")
+    assert {r.positive_ratings for r in sellers.metrics(pages).collect()} == {(2**63 - 1) * 50 // 100, None}
+
+
 def test_no_excluded_country(spark, small_dir):
     assert sellers.seller_identity(spark, small_dir, exclude=[]).count() == sellers.read_sellers(spark, small_dir).count()
 
