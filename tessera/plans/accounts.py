@@ -6,7 +6,7 @@ Records sharing a txn_id are versions of one transaction; only the latest
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.timeparse import parse_seconds
@@ -25,7 +25,7 @@ def kept_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     packed = F.struct(F.col("event_ts"), (-F.col("arrival_seq")).alias("neg_seq"), "account_id", "amount")
     return (t.groupBy("txn_id").agg(F.max(packed).alias("w"))
             .select("txn_id", "w.account_id", F.coalesce("w.amount", F.lit(0)).alias("amount"),
-                    F.to_date("w.event_ts").alias("dt")))
+                    F.to_date("w.event_ts").alias("dt"), "w.event_ts", (-F.col("w.neg_seq")).alias("arrival_seq")))
 
 
 def daily_net_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +65,45 @@ SELECT s.account_id, s.dt, COALESCE(d.net, 0)::BIGINT AS net_amount,
        SUM(COALESCE(d.net, 0)) OVER (PARTITION BY s.account_id ORDER BY s.dt)::BIGINT AS balance
 FROM s LEFT JOIN d ON s.account_id = d.account_id AND s.dt = d.dt
 """
+
+
+def drawdowns(movements: DataFrame, key: str, bucket: Column, order: list[str], amount: str) -> DataFrame:
+    """Per ``key`` the records, last and lowest balance, and the largest fall from a balance to a later one.
+
+    Balances start at 0.  Each (key, bucket) is summed up on its own: its
+    total, its highest and lowest balance and its largest fall, all counted
+    from its start.  A small window over the buckets merges them, so no task
+    walks through all movements of a busy key.  ``bucket`` must be monotone in
+    the order.
+    """
+    so_far = Window.partitionBy(key, "bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    walked = (movements.withColumn("bucket", bucket).withColumn("balance", F.sum(amount).over(so_far)))
+    walked = walked.withColumn("high", F.greatest(F.max("balance").over(so_far), F.lit(0)))
+    parts = walked.groupBy(key, "bucket").agg(
+        F.count(F.lit(1)).alias("records"), F.sum(amount).alias("total"), F.max("high").alias("high"), F.min("balance").alias("low"),
+        F.max(F.col("high") - F.col("balance")).alias("fall"))
+    earlier = Window.partitionBy(key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    merged = parts.withColumn("start", F.coalesce(F.sum("total").over(earlier), F.lit(0)))
+    merged = merged.withColumn("peak", F.coalesce(F.max(F.col("start") + F.col("high")).over(earlier), F.lit(0)))
+    return merged.groupBy(key).agg(
+        F.sum("records").alias("records"), F.sum("total").alias("closing_balance"),
+        F.least(F.min(F.col("start") + F.col("low")), F.lit(0)).alias("lowest_balance"),
+        F.max(F.greatest("fall", F.col("peak") - F.col("start") - F.col("low"))).alias("max_drawdown"))
+
+
+def account_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest fall of each account's balance from a high to a later low, record by record."""
+    found = drawdowns(kept_transactions(spark, data_dir), "account_id", F.date_trunc("hour", "event_ts"),
+                      ["event_ts", "arrival_seq"], "amount")
+    return found.select("account_id", *[F.col(c).cast("bigint") for c in found.columns[1:]])
+
+
+ACCOUNT_DRAWDOWN_SQL = "WITH " + KEPT_TXNS_CTE + """,
+b AS (SELECT *, SUM(COALESCE(amount, 0)) OVER w AS balance FROM k
+      WINDOW w AS (PARTITION BY account_id ORDER BY ts, arrival_seq ROWS UNBOUNDED PRECEDING)),
+h AS (SELECT *, greatest(0, max(balance) OVER (PARTITION BY account_id ORDER BY ts, arrival_seq ROWS UNBOUNDED PRECEDING)) AS high
+      FROM b)
+SELECT account_id, COUNT(*) AS records, SUM(COALESCE(amount, 0))::BIGINT AS closing_balance,
+       least(0, min(balance))::BIGINT AS lowest_balance, max(high - balance)::BIGINT AS max_drawdown
+FROM h GROUP BY 1
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tessera.functions.timeparse import utc_midnight
 from tessera.operators.aggregates import exact_percentiles, range_bucket, rank_and_cume
 from tessera.operators.joins import join_time_range
+from tessera.operators.vectors import distance_to_centroid
 from tessera.operators.windows import interpolate_linear, latest_per_key
 from tessera.plans.clicks import PARSED_CLICKS_CTE, read_raw_clicks, with_event_time
 from tessera.session import output_path
@@ -333,3 +334,34 @@ SELECT app_id, outage_start, outage_end, COUNT(c.event_id)::BIGINT AS clicks, CO
 FROM o LEFT JOIN c ON c.at >= o.outage_start AND c.at < o.outage_end
 GROUP BY 1, 2, 3
 """
+
+
+def api_unusual_days(spark: SparkSession, data_dir: str, apps: list[str] | None = None) -> DataFrame:
+    """How far each day's requests per hour depart from the application's usual day, for every app and day.
+
+    Documents that were shipped twice count once.
+    """
+    logs = read_logs(spark, data_dir)
+    app = F.explode(F.array(*[F.lit(a) for a in apps or WATCHED_APPS]))
+    days = logs.agg(F.to_date(F.min("logged_at")).alias("first"), F.to_date(F.max("logged_at")).alias("last")).where("first is not null")
+    every = days.select(F.explode(F.sequence("first", "last")).alias("dt")).select(app.alias("app_id"), "dt")
+    hourly = (logs.where(F.col("app_id").isin(*apps or WATCHED_APPS)).select("log_id", "app_id", "logged_at").dropDuplicates(["log_id"])
+              .groupBy("app_id", F.to_date("logged_at").alias("dt"), F.hour("logged_at").alias("hour")).agg(F.count(F.lit(1)).alias("n")))
+    # A day has at most 24 hours with requests.
+    counted = hourly.groupBy("app_id", "dt").agg(F.map_from_entries(F.collect_list(F.struct("hour", "n"))).alias("hours"))
+    profile = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: F.coalesce(F.try_element_at("hours", h), F.lit(0)).cast("double"))
+    profiles = every.join(counted, ["app_id", "dt"], "left").withColumn("profile", profile)
+    return (distance_to_centroid(profiles, "app_id", "profile", 24)
+            .select("app_id", "dt", F.aggregate("profile", F.lit(0.0), lambda total, n: total + n).cast("bigint").alias("requests"), "distance"))
+
+
+API_UNUSUAL_DAYS_SQL = f"""
+WITH l AS (SELECT DISTINCT log_id, app_id, timezone('UTC', logged_at) AS t FROM api_logs),
+s AS (SELECT app_id, CAST(d AS DATE) AS dt, h FROM (SELECT unnest({WATCHED_APPS}) AS app_id),
+      (SELECT unnest(generate_series(date_trunc('day', min(t)), date_trunc('day', max(t)), INTERVAL 1 DAY)) AS d FROM l),
+      (SELECT unnest(range(24)) AS h)),
+n AS (SELECT app_id, CAST(t AS DATE) AS dt, hour(t) AS h, COUNT(*) AS n FROM l GROUP BY ALL),
+p AS (SELECT s.*, COALESCE(n, 0) AS n, AVG(COALESCE(n, 0)) OVER (PARTITION BY s.app_id, s.h) AS usual
+      FROM s LEFT JOIN n USING (app_id, dt, h))
+SELECT app_id, dt, SUM(n)::BIGINT AS requests, sqrt(SUM((n - usual) * (n - usual))) AS distance FROM p GROUP BY 1, 2
+"""

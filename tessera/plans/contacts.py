@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.text import strip_all
 from tessera.operators.aggregates import value_shares
+from tessera.operators.graphs import connected_components
 from tessera.session import dataset_path
 from tessera.sources.tables import read_table
 
@@ -169,3 +171,31 @@ def contact_gender_group_size(spark: SparkSession, data_dir: str) -> DataFrame:
 CONTACT_GENDER_GROUP_SIZE_SQL = """
 SELECT contact_id, gender, COUNT(*) OVER (PARTITION BY gender)::BIGINT AS gender_contacts FROM contacts
 """
+
+
+def contact_person_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts that are the same person: linked by a shared e-mail or phone, directly or through other contacts.
+
+    Contacts that share a value are linked with the first of them, not with
+    each other, so a value that very many contacts share adds one link each.
+    """
+    contacts = read_contacts(spark, data_dir).select("contact_id", F.lower(strip_all("email")).alias("email"), strip_all("phone").alias("phone"))
+    named = contacts.select("contact_id", F.explode(F.array(
+        *[F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("value")) for kind in ("email", "phone")])).alias("shared")).where(
+        "shared.value <> ''")
+    first = named.groupBy("shared").agg(F.min("contact_id").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    people = connected_components(named.join(first, "shared").select(F.col("contact_id").alias("a"), "b"))
+    found = contacts.select("contact_id").join(people, F.col("contact_id") == F.col("node"), "left").select(
+        "contact_id", F.coalesce("root", "contact_id").alias("person_id"))
+    sizes = found.groupBy("person_id").agg(F.count(F.lit(1)).alias("contacts"))
+    return found.join(sizes, "person_id").select("contact_id", "person_id", "contacts")
+
+
+CONTACT_PERSON_GROUPS_SQL = """
+WITH RECURSIVE v AS (SELECT contact_id, 'e' || lower(trim(email, E' \\t\\r\\n')) AS value FROM contacts WHERE trim(email, E' \\t\\r\\n') <> ''
+                     UNION ALL SELECT contact_id, 'p' || trim(phone, E' \\t\\r\\n') FROM contacts WHERE trim(phone, E' \\t\\r\\n') <> ''),
+l AS (SELECT DISTINCT a.contact_id AS a, b.contact_id AS b FROM v a JOIN v b USING (value) WHERE a.contact_id <> b.contact_id),
+r AS (SELECT contact_id, contact_id AS other FROM contacts UNION SELECT r.contact_id, l.b FROM r JOIN l ON l.a = r.other),
+p AS (SELECT contact_id, min(other) AS person_id FROM r GROUP BY 1)
+SELECT contact_id, person_id, COUNT(*) OVER (PARTITION BY person_id) AS contacts FROM p
+"""

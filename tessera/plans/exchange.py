@@ -6,17 +6,19 @@ cannot change the type of a column and no extra pass is needed.
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Iterator
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.text import strict_json
+from tessera.plans.retail import invoice_rules, split_rejects
 from tessera.plans.star import order_documents
-from tessera.session import new_run_path, shared_dir, use_utc
+from tessera.session import new_run_path, use_utc
 from tessera.sources.files import CORRUPT_COLUMN, read_evolved
+from tessera.sources.json_arrays import read_json_array
+from tessera.sources.steps import write_step
 from tessera.sources.tables import read_table
 from tessera.streaming.clicks import parse_requests
 
@@ -71,6 +73,15 @@ def load_invoice_files(spark: SparkSession, folder: str, target: str | None = No
     return spark.read.schema(records.schema).parquet(target).drop("raw_record")
 
 
+def locate_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of delivered JSON files that break a validation rule, by their place in the file, with all reasons.
+
+    ``folder`` holds one array of invoice lines per partner country.
+    """
+    checked = split_rejects(read_json_array(spark, folder, INVOICE_SCHEMA), invoice_rules())
+    return checked.where(~F.col("valid")).select("country", "record_number", "invoice_no", "stock_code", "reasons")
+
+
 def merge_order_files(spark: SparkSession, folder: str) -> DataFrame:
     """Order files of every schema version as one table, columns matched by name.
 
@@ -81,50 +92,44 @@ def merge_order_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_evolved(spark, [folder], ORDER_FILE_SCHEMA)
 
 
-def json_fields(text: str) -> set[tuple[str, str]]:
-    """The (path, type) pairs of all fields of a JSON object, nested objects included and arrays not entered."""
-    # Only the kind of a number matters; converting it could fail for very long ones.
-    top = json.loads(text, parse_int=float, parse_constant=float)
-    kinds = {str: "string", float: "number", bool: "boolean", dict: "object", list: "array", type(None): "null"}
-    found, to_visit = set(), [("", top)]
-    while to_visit:
-        prefix, node = to_visit.pop()
-        for key, value in node.items():
-            found.add((prefix + key, kinds[type(value)]))
-            if isinstance(value, dict):
-                to_visit.append((f"{prefix}{key}.", value))
-    return found
-
-
-def count_fields(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per batch of bodies, one row per field: bodies that have it and first and last time; no path for all bodies."""
-    for batch in batches:
-        seen: dict[tuple[str | None, str | None], list[int]] = {}
-        for body, at in zip(batch["body"], batch["at"]):
-            for field in [(None, None), *json_fields(body)]:
-                known = seen.setdefault(field, [0, at, at])
-                known[0] += 1
-                known[1], known[2] = min(known[1], at), max(known[2], at)
-        yield pd.DataFrame([(*field, *counts) for field, counts in seen.items()],
-                           columns=["path", "json_type", "bodies", "first", "last"])
+# Levels of nested objects that one pass over the rows enters.
+LEVELS_PER_ROUND = 6
 
 
-def click_request_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fields and value types of accepted click request bodies: how many bodies have them, and since when.
+def variant_fields(df: DataFrame, value: str, keep: list[str]) -> DataFrame:
+    """The distinct (path, json_type) pairs of all fields of the object ``value``, as ``fields`` beside the columns ``keep``.
 
-    Fields can nest to any depth, which no fixed set of columns covers, so
-    each batch of bodies is walked in Python and reduced to its counts there.
+    Objects nested in objects are entered to any depth, arrays are not.  Each
+    round goes some levels deeper and takes only the rows that have them.
     """
-    shared_dir(spark)
+    kind = F.schema_of_variant
+    types = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+    kinds = F.create_map(*[F.lit(x) for pair in types.items() for x in pair])
+    entries = lambda v: F.map_entries(F.coalesce(F.try_variant_get(v, "$", "map<string,variant>"), F.expr("cast(map() as map<string,variant>)")))
+    placed = lambda v, prefix: F.transform(entries(v), lambda e: F.struct(F.concat(prefix, e["key"]).alias("path"), e["value"].alias("value")))
+    named = lambda level: F.transform(level, lambda e: F.struct(
+        e["path"].alias("path"),
+        F.coalesce(F.try_element_at(kinds, F.regexp_extract(kind(e["value"]), "^[A-Z]+", 0)), F.lit("number")).alias("json_type")))
+    none = F.expr("cast(array() as array<struct<path:string,json_type:string>>)")
+    inner = lambda level: F.flatten(F.transform(
+        F.filter(level, lambda e: kind(e["value"]).startswith("OBJECT")), lambda e: placed(e["value"], F.concat(e["path"], F.lit(".")))))
+    rows, done = df.select(*keep, none.alias("fields"), placed(F.col(value), F.lit("")).alias("level")), []
+    while True:
+        for _ in range(LEVELS_PER_ROUND):
+            rows = rows.withColumn("fields", F.array_union("fields", named("level"))).withColumn("level", inner("level"))
+        stored = write_step(rows, "fields")
+        done.append(stored.where(F.size("level") == 0).drop("level"))
+        rows = stored.where(F.size("level") > 0)
+        if rows.isEmpty():
+            return reduce(DataFrame.unionByName, done)
+
+
+def click_request_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and value types of accepted click request bodies: how many bodies have them, and since when."""
     requests = read_table(spark, data_dir, "click_requests")
     accepted = parse_requests(requests, keep=["body"]).where(F.col("status") == "accepted")
-    per_batch = (accepted.select(F.col("body").cast("string").alias("body"), F.unix_micros("received_at").alias("at"))
-                 .mapInPandas(count_fields, "path string, json_type string, bodies bigint, first bigint, last bigint"))
-    counts = (per_batch.groupBy("path", "json_type")
-              .agg(F.sum("bodies").alias("bodies"), F.min("first").alias("first"), F.max("last").alias("last"))
-              .checkpoint())
-    total = counts.where(F.col("path").isNull()).agg(F.max("bodies")).scalar()
-    return (counts.where(F.col("path").isNotNull())
-            .select("path", "json_type", "bodies", (F.col("bodies") / total).alias("share"),
-                    F.timestamp_micros("first").alias("first_received"),
-                    F.timestamp_micros("last").alias("last_received")))
+    found = variant_fields(accepted.withColumn("object", strict_json(F.col("body").cast("string"))), "object", ["received_at"])
+    fields = (found.select("received_at", F.explode("fields").alias("f")).groupBy("f")
+              .agg(F.count(F.lit(1)).alias("bodies"), F.min("received_at").alias("first_received"),
+                   F.max("received_at").alias("last_received")))
+    return fields.select("f.*", "bodies", (F.col("bodies") / found.count()).alias("share"), "first_received", "last_received")

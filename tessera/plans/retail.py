@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions.keys import stable_key
 from tessera.functions.numeric import cents_to_decimal, line_cents
 from tessera.functions.timeparse import date_key, parse_retail
+from tessera.operators.joins import broadcast_if_small
 from tessera.operators.quality import profile
 from tessera.operators.windows import running_sum_bucketed, top_n_per_group
 from tessera.operators.modelling import build_dim_date
@@ -253,3 +254,32 @@ SELECT customer_id, invoice_no, timezone('UTC', invoice_ts) AS invoice_ts, invoi
             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18,2)) AS running_total
 FROM i
 """
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products on the same invoices, and how much more often than by chance they meet.
+
+    Lines are reduced to distinct products per invoice first, and pairs are
+    counted in every task before the shuffle.
+    """
+    on_invoice = clean_lines(read_invoices(spark, data_dir)).select("invoice_no", "stock_code").distinct()
+    counts = on_invoice.groupBy("stock_code").agg(F.count(F.lit(1)).alias("n"))
+    total = on_invoice.select("invoice_no").distinct().count()
+    side = lambda name: on_invoice.select("invoice_no", F.col("stock_code").alias(name))
+    pairs = (side("product_a").join(side("product_b"), "invoice_no").where("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("invoices")))
+    known = lambda letter: broadcast_if_small(counts.select(F.col("stock_code").alias(f"product_{letter}"), F.col("n").alias(f"invoices_{letter}")))
+    lift = F.col("invoices") * F.lit(float(total)) / (F.col("invoices_a").cast("double") * F.col("invoices_b"))
+    return (pairs.join(known("a"), "product_a").join(known("b"), "product_b")
+            .select("product_a", "product_b", "invoices", "invoices_a", "invoices_b", lift.alias("lift")))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = "WITH " + CLEAN_CTE + """,
+i AS (SELECT DISTINCT invoice_no, stock_code FROM clean),
+n AS (SELECT stock_code, COUNT(*) AS n FROM i GROUP BY 1)
+SELECT a.stock_code AS product_a, b.stock_code AS product_b, COUNT(*) AS invoices, any_value(na.n) AS invoices_a,
+       any_value(nb.n) AS invoices_b,
+       COUNT(*)::DOUBLE * (SELECT COUNT(DISTINCT invoice_no) FROM i) / (any_value(na.n)::DOUBLE * any_value(nb.n)) AS lift
+FROM i a JOIN i b ON a.invoice_no = b.invoice_no AND a.stock_code < b.stock_code
+JOIN n na ON na.stock_code = a.stock_code JOIN n nb ON nb.stock_code = b.stock_code GROUP BY 1, 2
+"""

@@ -64,10 +64,17 @@ def read_evolved(spark: SparkSession, paths: Sequence[str], schema: T.StructType
     return spark.read.schema(schema).parquet(*paths)
 
 
-def orc_roundtrip(df: DataFrame, path: str, codec: str = "zlib") -> DataFrame:
-    """Write compressed ORC and read it back."""
-    df.write.mode("overwrite").option("compression", codec).orc(path)
-    return df.sparkSession.read.orc(path)
+def write_for_lookups(df: DataFrame, path: str, key: str) -> DataFrame:
+    """Store ORC files in which a lookup by ``key`` skips most stripes; returns the stored table.
+
+    Rows are sorted by ``key``, so few files hold a given value, and each
+    stripe has a Bloom filter of its values.  A frequent value is spread over
+    several files.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartitionByRange(tasks, F.col(key), F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])).sortWithinPartitions(key)
+     .write.mode("overwrite").option("orc.bloom.filter.columns", key).option("orc.bloom.filter.fpp", "0.01").orc(path))
+    return df.sparkSession.read.schema(df.schema).orc(path)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -19,6 +19,7 @@ CASES = [
     (api_logs.api_latency_interpolated, api_logs.API_LATENCY_INTERPOLATED_SQL, False),
     (api_logs.api_usage_vs_quota, api_logs.API_USAGE_VS_QUOTA_SQL, False),
     (api_logs.api_latency_percent_rank, api_logs.API_LATENCY_PERCENT_RANK_SQL, False),
+    (api_logs.api_unusual_days, api_logs.API_UNUSUAL_DAYS_SQL, False),
 ]
 
 

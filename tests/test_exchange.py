@@ -74,17 +74,19 @@ def test_field_report_counts_each_body_once(spark, tmp_path):
     for _ in range(60):
         deep = {"d": deep}
     bodies = [{"a": {"b": 1}, "a.b": 2}, {"a": [{"x": 1}], "n": None, "t": True}, {"a": {"b": "s", "c": {}}}, {}, deep]
-    texts = [json.dumps(b) for b in bodies] + ['{"long": ' + "9" * 5000 + "}", "[1]", "{} {}", "no json", ""]
+    texts = [json.dumps(b) for b in bodies] + ['{"long": ' + "9" * 5000 + "}", '{"\\ud800": {"\\u0000": 1}}', "[1]", "{} {}", "no json", ""]
     rows = [(str(n), "POST", t.encode()) for n, t in enumerate(texts)] + [("get", "GET", b'{"g": 1}')]
     (spark.createDataFrame(rows, "request_id string, http_method string, body binary")
      .selectExpr("*", "timestamp_seconds(cast(request_id AS int)) AS received_at").where("request_id <> 'get'")
      .write.parquet(str(tmp_path / "click_requests.parquet")))
     got = {(r["path"], r["json_type"]): r for r in exchange.click_request_field_report(spark, str(tmp_path)).collect()}
     counts = {k: r["bodies"] for k, r in got.items() if not k[0].startswith("d")}
-    accepted = 6 if ("long", "number") in counts else 5
-    counts.pop(("long", "number"), None)
-    assert counts == {("a", "object"): 2, ("a", "array"): 1, ("a.b", "number"): 1, ("a.b", "string"): 1, ("n", "null"): 1,
-                      ("t", "boolean"): 1, ("a.c", "object"): 1}
+    known = {("a", "object"): 2, ("a", "array"): 1, ("a.b", "number"): 1, ("a.b", "string"): 1, ("n", "null"): 1,
+             ("t", "boolean"): 1, ("a.c", "object"): 1}
+    # Not every parser takes a number beyond all types, half a character or an unprintable one; what is taken counts.
+    odd = {k: n for k, n in counts.items() if k not in known}
+    assert counts == known | odd and set(odd.values()) <= {1}
+    accepted = 5 + sum("." not in path for path, _ in odd)
     assert got["a", "object"]["share"] == pytest.approx(2 / accepted)
     assert got["a", "object"]["first_received"].timestamp() != got["a", "object"]["last_received"].timestamp()
     assert got["d." * 60 + "k", "number"]["bodies"] == 1

@@ -24,6 +24,9 @@ CASES = [
     (retail.top_customers_per_country, retail.TOP_CUSTOMERS_PER_COUNTRY_SQL, False),
     (retail.invoice_numeric_profile, retail.INVOICE_NUMERIC_PROFILE_SQL, False),
     (retail.customer_running_revenue, retail.CUSTOMER_RUNNING_REVENUE_SQL, False),
+    (contacts.contact_person_groups, contacts.CONTACT_PERSON_GROUPS_SQL, False),
+    (accounts.account_drawdown, accounts.ACCOUNT_DRAWDOWN_SQL, False),
+    (retail.products_bought_together, retail.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
     (clicks.click_flag_dimension, clicks.CLICK_FLAG_DIMENSION_SQL, False),
 ]
 

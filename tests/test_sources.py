@@ -44,7 +44,7 @@ def test_parquet_orc_text_and_evolution(spark, tmp_path):
     assert ev.count() == 3 and ev.where(F.col("score").isNotNull()).count() == 0
     copied = files.parquet_copy(spark, str(tmp_path / "v1"), str(tmp_path / "copy"), "id > 1")
     assert [r.id for r in copied.collect()] == [2]
-    back = files.orc_roundtrip(a, str(tmp_path / "orc"))
+    back = files.write_for_lookups(a, str(tmp_path / "orc"), "name")
     assert sorted(back.collect()) == sorted(a.collect())
     (tmp_path / "t").mkdir()
     (tmp_path / "t" / "a.txt").write_text("  hello world \n\tsecond\n")
