@@ -21,11 +21,16 @@ def value_positions(df: DataFrame, group: Sequence[str], value: str, num_partiti
     tasks, and summed up within each partition; a table with one row per
     (group, partition) gives the counts of earlier partitions.
     """
-    spark: SparkSession = df.sparkSession
+    counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_count"))
+    return count_positions(counts, group, value, num_partitions)
+
+
+def count_positions(counts: DataFrame, group: Sequence[str], value: str, num_partitions: int | None = None) -> DataFrame:
+    """``value_positions`` of rows that are counted already: one row per group and ``value``, with ``_count``."""
+    spark: SparkSession = counts.sparkSession
     shared_dir(spark)
     nparts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     g = list(group)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*g, value).agg(F.count(F.lit(1)).alias("_count"))
     # Written once, so that every later use sees the same partition numbers.
     placed = (counts.repartitionByRange(nparts, *[F.col(c).asc_nulls_first() for c in g], F.col(value).asc())
               .withColumn("_part", F.spark_partition_id()).checkpoint())
@@ -43,34 +48,54 @@ def value_positions(df: DataFrame, group: Sequence[str], value: str, num_partiti
 
 
 def exact_percentiles(df: DataFrame, group: Sequence[str], value: str, probs: dict[str, float],
-                      num_partitions: int | None = None, with_mean: bool = False) -> DataFrame:
+                      num_partitions: int | None = None, with_mean: bool = False, accuracy: int = 10_000) -> DataFrame:
     """Exact percentiles per group with linear interpolation between closest ranks.
 
     The value at position ``p * (n - 1)`` of a group's ascending values,
     counting from 0, interpolated between its neighbours (pandas' default).
-    Uses ``value_positions``, so no group and no frequent value is ever held by
-    one task; only the values at the needed positions reach the final
-    aggregate.  Returns ``group + [n] + probs``, and ``mean`` after ``n`` with
-    ``with_mean``.
+
+    A first pass brackets every wanted position of a large group between two
+    values of a sketch, whose ranks are wrong by at most ``n / accuracy``.  A
+    second pass counts the rows below each bracket and keeps only the few values
+    inside it, so the values are not shuffled.  Groups of up to
+    ``5 * accuracy`` rows are kept whole.  Returns ``group + [n] + probs``, and
+    ``mean`` after ``n`` with ``with_mean``.
     """
     g = list(group)
-    placed = value_positions(df.select(*g, F.col(value).cast("double").alias("_v")), g, "_v", num_partitions)
-    aggs = [F.first("_n").alias("n")]
-    if with_mean:
-        aggs.append(F.first(F.col("_sum") / F.col("_n")).alias("mean"))
-    holds = lambda at: (F.col("_first") <= at) & (at < F.col("_first") + F.col("_count"))
-    keep = F.lit(False)
-    for name, p in probs.items():
-        pos = F.lit(p) * (F.col("_n") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        keep = keep | holds(lo) | holds(hi)
-        aggs += [F.max(F.when(holds(lo), F.col("_v"))).alias(f"_lo_{name}"),
-                 F.max(F.when(holds(hi), F.col("_v"))).alias(f"_hi_{name}"),
-                 F.first(pos - lo).alias(f"_fr_{name}")]
-    picked = placed.where(keep).groupBy(*g).agg(*aggs)
-    outs = [(F.col(f"_lo_{n}") + (F.col(f"_hi_{n}") - F.col(f"_lo_{n}")) * F.col(f"_fr_{n}")).alias(n)
-            for n in probs]
-    return picked.select(*g, F.col("n").cast("bigint").alias("n"), *(["mean"] if with_mean else []), *outs)
+    values = df.select(*g, F.col(value).cast("double").alias("_v")).where("_v is not null")
+    # NaN is the largest value, which a sketch does not know.
+    known = F.when(F.isnan("_v"), F.lit(float("inf"))).otherwise(F.col("_v"))
+    at = lambda p: F.percentile_approx(known, F.lit(min(max(p, 0.0), 1.0)), F.lit(accuracy))
+    wide = 2 / accuracy
+    bounds = values.groupBy(*[F.col(c).alias(f"_b{i}") for i, c in enumerate(g)]).agg(
+        F.count(F.lit(1)).alias("_all"), F.avg("_v").alias("_mean"),
+        *[at(p - wide).alias(f"_low{i}") for i, p in enumerate(probs.values())],
+        *[at(p + wide).alias(f"_high{i}") for i, p in enumerate(probs.values())])
+    whole = F.col("_all") <= 5 * accuracy
+
+    def mark(i: int, p: float) -> Column:
+        """The place of a value for one percentile: NULL below the bracket, itself inside, nothing above."""
+        below = ~whole & F.lit(p > wide) & (F.col("_v") < F.col(f"_low{i}"))
+        inside = whole | F.lit(p + wide >= 1) | (F.col("_v") <= F.col(f"_high{i}")) | (F.col(f"_high{i}") == float("inf"))
+        entry = lambda v: F.struct(F.lit(i).alias("_i"), v.cast("double").alias("_v"))
+        return F.when(below, entry(F.lit(None))).when(inside, entry(F.col("_v")))
+
+    same = [F.col(c).eqNullSafe(F.col(f"_b{i}")) for i, c in enumerate(g)]
+    joined = values.join(bounds, same) if g else values.join(F.broadcast(bounds))
+    keys = [*g, "_all", "_mean", "_i"]
+    counts = (joined.select(*g, "_all", "_mean", F.explode(F.array_compact(F.array(*[mark(i, p) for i, p in enumerate(probs.values())]))).alias("_m"))
+              .select(*g, "_all", "_mean", "_m.*").groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_count")))
+    # NULL sorts first, so the rows below a bracket count before the values inside.
+    placed = count_positions(counts, keys, "_v", num_partitions)
+    holds = lambda position: (F.col("_first") <= position) & (position < F.col("_first") + F.col("_count"))
+    picks, outs = [], []
+    for i, (name, p) in enumerate(probs.items()):
+        position = F.lit(p) * (F.col("_all") - 1)
+        for end, place in (("lo", F.floor(position)), ("hi", F.ceil(position))):
+            picks.append(F.max(F.when((F.col("_i") == i) & holds(place), F.col("_v"))).alias(f"_{end}_{name}"))
+        outs.append((F.col(f"_lo_{name}") + (F.col(f"_hi_{name}") - F.col(f"_lo_{name}")) * (position - F.floor(position))).alias(name))
+    return placed.groupBy(*g, "_all", "_mean").agg(*picks).select(
+        *g, F.col("_all").alias("n"), *([F.col("_mean").alias("mean")] if with_mean else []), *outs)
 
 
 def rank_and_cume(df: DataFrame, group: Sequence[str], value: str, rank_name: str = "pct_rank",

@@ -104,24 +104,22 @@ def join_salted(fact: DataFrame, dim: DataFrame, key: str, salts: int = 10, how:
     return f.join(d, [key, "_salt"], how).drop("_salt")
 
 
-def join_hot_keys(fact: DataFrame, dim: DataFrame, key: str, hot: DataFrame, how: str = "inner") -> DataFrame:
-    """Send known hot keys through a broadcast join and the rest through a normal join.
-
-    ``hot`` is a small frame of key values (for example the top keys of a
-    frequency check, whose limit bounds its size).  The key list and the
-    dimension rows of those keys are broadcast only when the optimizer's size
-    estimate is below the broadcast limit; otherwise the keys take a normal
-    join and the hot dimension rows are salted.  Both halves are unioned, so
-    the result equals the plain join.
+def join_hot_keys(fact: DataFrame, dim: DataFrame, key: str, hot: DataFrame, how: str = "inner",
+                  rows_per_task: int = 1_000_000) -> DataFrame:
+    """Equi join that spreads the rows of known hot keys over several tasks; the result equals the plain join.
+
+    ``hot`` is a small frame of key values and their ``count`` (for example the
+    top keys of a frequency check, whose limit bounds its size).  Each of them
+    is split into as many parts as its count needs at ``rows_per_task``, and
+    only its own dimension rows are repeated for the parts.  Both tables are
+    read once.
     """
-    hot_keys = broadcast_if_small(hot.select(key).distinct())
-    fact_hot = fact.join(hot_keys, key, "left_semi")
-    fact_rest = fact.join(hot_keys, key, "left_anti")
-    dim_hot = dim.join(hot_keys, key, "left_semi")
-    dim_rest = dim.join(hot_keys, key, "left_anti")
-    small = broadcast_if_small(dim_hot)
-    hot_part = fact_hot.join(small, key, how) if small is not dim_hot else join_salted(fact_hot, dim_hot, key, how=how)
-    return hot_part.unionByName(fact_rest.join(dim_rest, key, how))
+    parts = F.broadcast(hot.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.ceil(F.sum("count") / rows_per_task).cast("int").alias("_parts")))
+    split = lambda df: df.join(parts, key, "left").withColumn("_parts", F.coalesce("_parts", F.lit(1)))
+    f = split(fact).withColumn("_part", F.pmod(row_salt(*fact.columns), F.col("_parts")).cast("int")).drop("_parts")
+    d = split(dim).withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts")
+    return f.join(d, [key, "_part"], how).drop("_part")
 
 
 def row_index(df: DataFrame, order: Sequence[Column], name: str = "row_index") -> DataFrame:

@@ -251,10 +251,9 @@ SELECT genre, CAST(rk AS INTEGER) AS rank, movie_id, ratings::BIGINT AS ratings,
 def ratings_with_user_activity(spark: SparkSession, data_dir: str, hot_users: int = 20) -> DataFrame:
     """Every rating row with its user's first and last rating time and active days.
 
-    A few users hold a large share of ratings, so the ``hot_users`` most
-    frequent users are joined through a broadcast of their (few) activity rows
-    and everyone else through a normal shuffle join; the result equals the
-    plain join whatever the skew.
+    A few users hold a large share of ratings, so the rows of the
+    ``hot_users`` most frequent ones are spread over as many tasks as they
+    need; the result equals the plain join whatever the skew.
     """
     from tessera.operators.joins import join_hot_keys
     from tessera.operators.relational import top_k_frequent

@@ -1,6 +1,7 @@
 """Operators on small rows built here, checked against plain Spark or brute force."""
 
 import datetime as dt
+import math
 import random
 
 import pandas as pd
@@ -43,6 +44,11 @@ def test_salted_and_hot_key_joins_equal_plain(spark):
     hot = relational.top_k_frequent(fact.where(F.col("key").isNotNull()), "key", 1)
     same(joins.join_hot_keys(fact, dim, "key", hot), plain.select(*joins.join_hot_keys(fact, dim, "key", hot).columns))
     same(joins.join_salted(fact, dim, "key", salts=3, how="left"), fact.join(dim, "key", "left"))
+    # The hot key is spread over as many tasks as its share of the rows calls for, and the facts are read once.
+    hot_join = joins.join_hot_keys(fact, dim, "key", hot, rows_per_task=300)
+    same(hot_join, plain.select(*hot_join.columns))
+    left = joins.join_hot_keys(fact, dim.where("key > 1"), "key", hot, how="left", rows_per_task=300)
+    same(left, fact.join(dim.where("key > 1"), "key", "left").select(*left.columns))
 
 
 def test_time_range_join_matches_brute_force(spark):
@@ -248,3 +254,23 @@ def test_semi_structured_helpers(spark):
     words = spark.createDataFrame([("call 555-1234 or 555-9876",)], "t string")
     assert words.select(text.all_matches("t", r"[0-9]{3}-[0-9]{4}")).first()[0] == ["555-1234", "555-9876"]
     assert words.select(text.title_case(F.lit("hello wORLD"))).first()[0] == "Hello World"
+
+
+def test_percentiles_of_large_groups_are_exact(spark):
+    """Sketches of low accuracy bracket the positions; one group holds most rows, and values repeat, are NaN or infinite."""
+    import numpy as np
+    draw = np.random.default_rng(3)
+    values = {"big": np.concatenate([draw.normal(size=20_000), np.repeat(0.25, 9_000)]), "steps": draw.integers(0, 4, 3_000) / 2,
+              None: draw.exponential(size=2_000), "small": np.array([1.0, 2.0]), "odd": np.append(draw.normal(size=900), [np.inf] * 50)}
+    rows = [(k, float(v)) for k, vs in values.items() for v in vs] + [("nan", float("nan"))] * 600 + [("nan", float(i)) for i in range(601)] + [("small", None)]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(6)
+    probs = {"least": 0.0, "low": 0.004, "median": 0.5, "p90": 0.9, "p999": 0.999, "most": 1.0}
+    got = {r.k: r for r in aggregates.exact_percentiles(df, ["k"], "v", probs, with_mean=True, accuracy=100).collect()}
+    for k, vs in values.items():
+        assert got[k].n == len(vs)
+        for name, p in probs.items():
+            if k != "odd" or p < 0.9:
+                assert math.isclose(got[k][name], np.quantile(vs, p), rel_tol=1e-12, abs_tol=1e-12), (k, name)
+    assert got["nan"]["median"] == 600.0 and math.isnan(got["nan"]["p90"])
+    alone = aggregates.exact_percentiles(df.where("k = 'big'"), [], "v", {"median": 0.5}, accuracy=100).first()
+    assert alone["median"] == np.quantile(values["big"], 0.5)
