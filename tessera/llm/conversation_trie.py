@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.steps import shuffle_partitions, write_step
+from tessera.llm.steps import shuffle_partitions
+from tessera.sources.steps import write_step
 
 # A node where more than this share of all runs meet is joined by broadcast; there are at most 1,000 of them.
 HOT_POINT = 0.001

@@ -18,7 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.steps import SPACE, shuffle_partitions, write_step
+from tessera.llm.steps import SPACE, shuffle_partitions
+from tessera.sources.steps import write_step
 
 FIRST, LAST = 1, 2
 

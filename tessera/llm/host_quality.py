@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.steps import SPACE, write_step
+from tessera.llm.steps import SPACE
+from tessera.sources.steps import write_step
 
 SYMBOLS = "#*$%&|<>"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_marks", "n_dup_lines", "n_repeat_words", "n_excess_repeats"]

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from math import log2
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tessera.llm.steps import small_batches
 
-KINDS = ["email", "ip", "card", "phone", "iban"]
+KINDS = ["email", "ip", "card", "phone", "iban", "national", "secret"]
 
 # An address is looked for around each @, so that long words without one cost no more than short ones.
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -19,6 +21,11 @@ DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")  # matches every number, so no digit
 DIGITS = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+NATIONAL = re.compile(r"(?<![0-9+.-])(?:\([0-9]{2,5}\)|0[0-9]{1,4}|[0-9]{3})[ ./-]{1,3}[0-9]{3,4}[ .-]?[0-9]{3,5}(?![0-9.-])")
+# A value that is given to a name, or a long word; names of secrets are among the context words.
+SECRET = re.compile(r"[A-Za-z0-9_+/-]{16,}|(?<=[=:])[\"']?[^\s\"'=:,;]{6,}")
+# Beginnings of keys that services hand out, which no other word has.
+ISSUED = re.compile(r"(?:AKIA|ASIA)[A-Z0-9]{12,}|gh[opsu]_[A-Za-z0-9]{20,}|sk[_-][A-Za-z0-9_-]{16,}|xox[abp]-[0-9A-Za-z-]{16,}|AIza[\w-]{30,}")
 
 # Words that speak for a kind of data when they stand close to it.
 CONTEXT = {
@@ -27,10 +34,14 @@ CONTEXT = {
     "card": ("card", "visa", "credit", "payment", "carte", "karte", "tarjeta"),
     "phone": ("phone", "call", "tel", "mobile", "fax"),
     "iban": ("iban", "bank", "account", "konto", "compte", "cuenta"),
+    "national": ("phone", "call", "tel", "mobile", "fax", "móvil", "handy"),
+    "secret": ("token", "password", "passwd", "pwd", "secret", "api_key", "apikey", "api key", "access key", "bearer", "credential"),
 }
 # How sure a confirmed span is without such a word, and what a word adds.
-CONFIRMED = {"email": 0.8, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.9}
-NEAR, BONUS = 40, 0.1
+CONFIRMED = {"email": 0.8, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.9, "national": 0.4, "secret": 0.4}
+BONUS = {"email": 0.1, "ip": 0.1, "card": 0.1, "phone": 0.1, "iban": 0.1, "national": 0.3, "secret": 0.4}
+# Characters around a span that are searched for such words, and the score that a span must reach.
+NEAR, LEAST = 40, 0.6
 
 
 def luhn(digits: str) -> bool:
@@ -89,16 +100,36 @@ def _accounts(text: str) -> Iterator[tuple[int, int]]:
             number = number.rpartition(" ")[0]
 
 
+def is_random(word: str) -> bool:
+    """Whether a word has letters and digits without the regularity of written language."""
+    counts = Counter(word)
+    entropy = -sum(n / len(word) * log2(n / len(word)) for n in counts.values())
+    return any("0" <= c <= "9" for c in word) and any(c.isalpha() for c in word) and entropy > min(3.0, 0.8 * log2(len(word)))
+
+
+def _secrets(text: str) -> Iterator[tuple[int, int]]:
+    for found in SECRET.finditer(text):
+        start = found.start() + (found[0][0] in "\"'")
+        if is_random(text[start:found.end()]):
+            yield start, found.end()
+
+
 def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     """``kind, start, end, score`` of each span, by kind and then by start; positions count code points."""
     found = {"email": _emails(text), "ip": _addresses(text), "card": _numbers(text, DIGITS, 16, 19, luhn),
-             "phone": _numbers(text, PHONE, 8, 15) if "+" in text else (), "iban": _accounts(text)}
+             "phone": _numbers(text, PHONE, 8, 15) if "+" in text else (), "iban": _accounts(text),
+             "national": _numbers(text, NATIONAL, 8, 12), "secret": _secrets(text)}
     out = []
     for kind in KINDS:
+        ends = {end for _, _, end, _ in out} if kind == "national" else ()
         for start, end in found[kind]:
+            if end in ends:  # the end of a number with its country code
+                continue
             around = f"{text[max(0, start - NEAR):start]} {text[end:end + NEAR]}".lower()
-            hint = any(word in around for word in CONTEXT[kind])
-            out.append((kind, start, end, CONFIRMED[kind] + BONUS * hint))
+            hint = any(word in around for word in CONTEXT[kind]) or kind == "secret" and ISSUED.match(text, start, end) is not None
+            score = round(CONFIRMED[kind] + BONUS[kind] * hint, 2)
+            if score >= LEAST:
+                out.append((kind, start, end, score))
     return out
 
 
@@ -114,7 +145,10 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """One row per document: ``doc_id`` and ``spans``, an array of ``kind, start, end, score``.
 
     Kinds are e-mail and IPv4 addresses, payment cards, phone numbers with a
-    country code, and bank accounts.  A NULL text has no spans, repeated rows
+    country code, bank accounts, national phone numbers and secrets such as
+    passwords and access keys.  The last two have no checksum: they count only
+    with a word close by that speaks for them, or in a form that only issued
+    keys have.  Very long texts are searched whole.  A NULL text has no spans, repeated rows
     are searched each for itself, an empty table gives an empty result, and
     other columns of ``docs`` are not read.
     """

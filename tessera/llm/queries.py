@@ -56,8 +56,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select("doc_id", count("email"), count("ip"), count("card"), count("phone"),
-                        F.sha2(joined(F.filter("spans", lambda s: s["kind"] != "iban")), 256).alias("base_sha256"),
-                        joined("spans").alias("spans"), count("iban"))
+                        F.sha2(joined(F.filter("spans", lambda s: s["kind"].isin("email", "ip", "card", "phone"))), 256).alias("base_sha256"),
+                        joined("spans").alias("spans"), count("iban"), count("national"), count("secret"),
+                        F.size("spans").cast("long").alias("n_spans"), F.transform("spans", lambda s: s["score"]).alias("scores"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.steps import WORD, shuffle_partitions, write_step
+from tessera.llm.steps import WORD, shuffle_partitions
+from tessera.sources.steps import write_step
 
 # Documents that one bucket of the first level holds on average, and buckets joined by each later level.
 BUCKET_ROWS, FAN_IN = 100_000, 1_000

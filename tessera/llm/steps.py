@@ -1,31 +1,17 @@
-"""Intermediate results in the shared folder, and small helpers for Arrow batches."""
+"""Small helpers for words and Arrow batches."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tessera.session import shared_dir
-
 # White space that separates words in every operator of this package.
 SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def write_step(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder below ``spark.checkpoint.dir`` and read it back.
-
-    This cuts the lineage at a table that every executor reaches, so a lost
-    executor costs only its running tasks.
-    """
-    path = f"{shared_dir(df.sparkSession)}/steps/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

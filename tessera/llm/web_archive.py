@@ -15,16 +15,20 @@ import html
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tessera.llm.steps import small_batches
+
 HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
 BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|title|blockquote|pre)\b[^<>]*>", re.I)
 TAG = re.compile(r"<[/!?a-zA-Z][^<>]*>")
 TITLE = re.compile(r"<title\b[^<>]*>([^<]*)", re.I)
 LINK = re.compile(r"<a\b[^<>]*?\bhref\s*=\s*(?:\"([^\"<>]*)\"|'([^'<>]*)'|([^\s\"'<>]+))", re.I)
+CHUNK = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r?\n")
 CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w-]+)", re.I)
 SPACES, LINES = re.compile(r"[^\S\n]+"), re.compile(r"\s*\n\s*")
 
@@ -57,6 +61,41 @@ def by_name(headers: list[tuple[str, str]]) -> dict[str, str | list[str]]:
     return {name: found if len(found) > 1 else found[0] for name, found in values.items()}
 
 
+def join_chunks(body: bytes) -> bytes:
+    """A body sent in chunks without their sizes; one that is not in chunks, as some crawlers store it, stays as it is."""
+    parts, at = [], 0
+    while found := CHUNK.match(body, at):
+        size = int(found[1], 16)
+        if not size:
+            return b"".join(parts)
+        parts.append(body[found.end():found.end() + size])
+        at = found.end() + size
+        at += 2 if body[at:at + 2] == b"\r\n" else body[at:at + 1] == b"\n"
+    return b"".join(parts) if parts and at >= len(body) else body
+
+
+def decoded_body(body: bytes, headers: list[tuple[str, str]]) -> bytes:
+    """The body as the page was written: without chunks and compression.  Raises ValueError for what cannot be undone."""
+    named = lambda name: [c.strip().lower() for k, v in headers if k.lower() == name for c in v.split(",") if c.strip()]
+    if "chunked" in named("transfer-encoding"):
+        body = join_chunks(body)
+    for coding in reversed(named("content-encoding") + [c for c in named("transfer-encoding") if c != "chunked"]):
+        if coding in ("gzip", "x-gzip", "deflate"):
+            if coding == "deflate" and body[:1] != b"\x78":
+                unpack = zlib.decompressobj(-15)
+            elif coding != "deflate" and body[:2] != b"\x1f\x8b":
+                continue  # stored unpacked, with the headers as they were sent
+            else:
+                unpack = zlib.decompressobj(47)
+            try:
+                body = unpack.decompress(body)
+            except zlib.error as broken:
+                raise ValueError(f"damaged {coding} content") from broken
+        elif coding != "identity":
+            raise ValueError(f"unknown content encoding {coding}")
+    return body
+
+
 def decode_page(body: bytes, content_type: str) -> str:
     """The page as text, by the charset its headers or its first kilobyte name, else as UTF-8."""
     named = CHARSET.search(content_type.encode()) or CHARSET.search(body[:1024])
@@ -90,7 +129,11 @@ def derive(raw: bytes) -> list[dict]:
         return [{"source_id": source_id, "problem": "no identifier" if not source_id else "cut off or without a length"}]
     block = block[:int(length)]
     status, http, body = split_headers(block)
-    page = decode_page(body, next((v for k, v in http if k.lower() == "content-type"), ""))
+    try:
+        written = decoded_body(body, http)
+    except ValueError as problem:
+        return [{"source_id": source_id, "problem": str(problem)}]
+    page = decode_page(written, next((v for k, v in http if k.lower() == "content-type"), ""))
     payload_digest = names.get("warc-payload-digest") or sha1_digest(body)
     title = TITLE.search(page)
     links = [html.unescape(next(g for g in m.groups() if g is not None)) for m in LINK.finditer(HIDDEN.sub(" ", page))]
@@ -114,10 +157,8 @@ def derive(raw: bytes) -> list[dict]:
 
 def _derive_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema(FIELDS)
-    for batch in batches:
-        for i in range(0, batch.num_rows, 200):
-            rows = [d for raw in batch.column("record").slice(i, 200).to_pylist() for d in derive(raw or b"")]
-            yield pa.RecordBatch.from_pylist(rows, schema=schema)
+    for batch in small_batches(batches, "record"):
+        yield pa.RecordBatch.from_pylist([d for raw in batch.column("record").to_pylist() for d in derive(raw or b"")], schema=schema)
 
 
 def derive_records(responses: DataFrame, record_col: str = "record") -> DataFrame:
@@ -126,7 +167,9 @@ def derive_records(responses: DataFrame, record_col: str = "record") -> DataFram
     ``refers_to`` is the response's identifier, ``text`` the new record's block
     and ``record`` the whole new record.  Records of other types have no
     derivatives.  A record that cannot be read (NULL, empty, cut off, without
-    identifier) gives one row with a ``problem`` and no ``record``.  Repeated
+    identifier, compressed in an unknown way) gives one row with a ``problem``
+    and no ``record``.  Pages sent in chunks or compressed are unpacked, very
+    long ones whole.  Repeated
     responses give repeated rows with the same identifiers; an empty table
     gives an empty result; other columns are not read.
     """
