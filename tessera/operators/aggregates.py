@@ -65,25 +65,28 @@ def exact_percentiles(df: DataFrame, group: Sequence[str], value: str, probs: di
     values = df.select(*g, F.col(value).cast("double").alias("_v")).where("_v is not null")
     # NaN is the largest value, which a sketch does not know.
     known = F.when(F.isnan("_v"), F.lit(float("inf"))).otherwise(F.col("_v"))
-    at = lambda p: F.percentile_approx(known, F.lit(min(max(p, 0.0), 1.0)), F.lit(accuracy))
-    wide = 2 / accuracy
+    wide, clip = 2 / accuracy, lambda p: min(max(p, 0.0), 1.0)
+    edges = [clip(p + side) for p in probs.values() for side in (-wide, wide)]
     bounds = values.groupBy(*[F.col(c).alias(f"_b{i}") for i, c in enumerate(g)]).agg(
         F.count(F.lit(1)).alias("_all"), F.avg("_v").alias("_mean"),
-        *[at(p - wide).alias(f"_low{i}") for i, p in enumerate(probs.values())],
-        *[at(p + wide).alias(f"_high{i}") for i, p in enumerate(probs.values())])
+        F.percentile_approx(known, edges, accuracy).alias("_edges"))
     whole = F.col("_all") <= 5 * accuracy
 
+    entry = lambda i, v: F.struct(F.lit(i).alias("_i"), v.cast("double").alias("_v"))
+
     def mark(i: int, p: float) -> Column:
         """The place of a value for one percentile: NULL below the bracket, itself inside, nothing above."""
-        below = ~whole & F.lit(p > wide) & (F.col("_v") < F.col(f"_low{i}"))
-        inside = whole | F.lit(p + wide >= 1) | (F.col("_v") <= F.col(f"_high{i}")) | (F.col(f"_high{i}") == float("inf"))
-        entry = lambda v: F.struct(F.lit(i).alias("_i"), v.cast("double").alias("_v"))
-        return F.when(below, entry(F.lit(None))).when(inside, entry(F.col("_v")))
+        low, high = F.col("_edges")[2 * i], F.col("_edges")[2 * i + 1]
+        below = F.lit(p > wide) & (F.col("_v") < low)
+        inside = F.lit(p + wide >= 1) | (F.col("_v") <= high) | (high == float("inf"))
+        return F.when(below, entry(i, F.lit(None))).when(inside, entry(i, F.col("_v")))
 
     same = [F.col(c).eqNullSafe(F.col(f"_b{i}")) for i, c in enumerate(g)]
     joined = values.join(bounds, same) if g else values.join(F.broadcast(bounds))
     keys = [*g, "_all", "_mean", "_i"]
-    counts = (joined.select(*g, "_all", "_mean", F.explode(F.array_compact(F.array(*[mark(i, p) for i, p in enumerate(probs.values())]))).alias("_m"))
+    # A value of a small group serves all percentiles, under the number -1.
+    marks = F.when(whole, F.array(entry(-1, F.col("_v")))).otherwise(F.array_compact(F.array(*[mark(i, p) for i, p in enumerate(probs.values())])))
+    counts = (joined.select(*g, "_all", "_mean", F.explode(marks).alias("_m"))
               .select(*g, "_all", "_mean", "_m.*").groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_count")))
     # NULL sorts first, so the rows below a bracket count before the values inside.
     placed = count_positions(counts, keys, "_v", num_partitions)
@@ -92,7 +95,7 @@ def exact_percentiles(df: DataFrame, group: Sequence[str], value: str, probs: di
     for i, (name, p) in enumerate(probs.items()):
         position = F.lit(p) * (F.col("_all") - 1)
         for end, place in (("lo", F.floor(position)), ("hi", F.ceil(position))):
-            picks.append(F.max(F.when((F.col("_i") == i) & holds(place), F.col("_v"))).alias(f"_{end}_{name}"))
+            picks.append(F.max(F.when(F.col("_i").isin(i, -1) & holds(place), F.col("_v"))).alias(f"_{end}_{name}"))
         outs.append((F.col(f"_lo_{name}") + (F.col(f"_hi_{name}") - F.col(f"_lo_{name}")) * (position - F.floor(position))).alias(name))
     return placed.groupBy(*g, "_all", "_mean").agg(*picks).select(
         *g, F.col("_all").alias("n"), *([F.col("_mean").alias("mean")] if with_mean else []), *outs)
