@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.sources.steps import write_step
+
 
 def _cols(cs) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
@@ -24,6 +26,20 @@ def _null_safe(df: DataFrame, key: str, bucket: Column) -> DataFrame:
     return df.withColumn("_k", F.struct(F.col(key))).withColumn("_b", F.struct(bucket.alias("b")))
 
 
+def split_hot_keys(df: DataFrame, key: str, rows_per_task: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, which a plain window can hold, and those of keys with more than ``rows_per_task`` rows.
+
+    The second part is None where no key has that many.  There can be no more
+    such keys than the row count divided by ``rows_per_task``.  NULL is a key.
+    """
+    counts = df.groupBy(F.col(key).alias("_hot")).agg(F.count(F.lit(1)).alias("_n"))
+    hot = write_step(counts.where(F.col("_n") > rows_per_task).select("_hot"), "hot-keys")
+    if hot.isEmpty():
+        return df, None
+    same = F.col(key).eqNullSafe(F.col("_hot"))
+    return df.join(hot, same, "left_anti"), df.join(hot, same, "left_semi")
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    columns: Sequence[str] | None = None, newest: bool = True) -> DataFrame:
     """One row per key: the row with the greatest (or, with ``newest=False``, least) ``order`` tuple.

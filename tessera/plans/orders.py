@@ -398,9 +398,9 @@ FROM l WHERE prev IS NOT NULL AND amount <> prev
 def order_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order request with the product version valid when it was created (as-of join)."""
     from tessera.operators.joins import join_as_of
-    from tessera.plans.products import product_versions
+    from tessera.plans.products import product_scd2
     req = order_requests(spark, data_dir).select("order_id", "item_id", F.col("updated_at").alias("ordered_at"))
-    versions = product_versions(spark, data_dir).select("product_id", "version", "product_name", "category",
+    versions = product_scd2(spark, data_dir).select("product_id", "version", "product_name", "category",
                                                         "price", "valid_from", "valid_to")
     out = join_as_of(req, versions, "item_id", "product_id", "ordered_at", "valid_from", "valid_to")
     return out.select("order_id", "item_id", "ordered_at", "version", "product_name", "category", "price")

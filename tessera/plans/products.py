@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.timeparse import utc_midnight
-from tessera.operators.changes import applied_rows, cdc_apply, cdc_diff, changes_only, scd1_state, scd2_versions
+from tessera.operators.changes import cdc_apply, cdc_diff, scd1_state, version_rows
 from tessera.operators.history import change_counts, state_as_of
-from tessera.operators.windows import lag_lead, latest_per_key
+from tessera.operators.windows import latest_per_key
 from tessera.session import new_run_path
 from tessera.sources.tables import read_table
 
@@ -32,10 +32,10 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "product_feed")
 
 
-def product_applied_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """I and U rows that take effect, in strictly increasing updated_at per product."""
+def product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All versions of every product, with the values before each and the latest ones (see ``version_rows``)."""
     feed = read_feed(spark, data_dir).where(F.col("op").isin("I", "U"))
-    return applied_rows(feed, KEY, "batch_date", "updated_at", TIE)
+    return version_rows(feed, KEY, "batch_date", "updated_at", TIE, TRACKED)
 
 
 def _write_new(spark: SparkSession, df: DataFrame, name: str, target: str | None) -> DataFrame:
@@ -49,7 +49,7 @@ def product_scd1(spark: SparkSession, data_dir: str, target: str | None = None)
 
     The new dimension state is written to a new location, never over the table being read.
     """
-    state = scd1_state(product_applied_rows(spark, data_dir), KEY, "updated_at",
+    state = scd1_state(product_versions(spark, data_dir), KEY, "updated_at",
                        ["product_name", "price"], ["category"])
     out = state.select(KEY, "product_name", "category", "price", "last_updated")
     return _write_new(spark, out, "product_dim_scd1", target).select(KEY, "product_name", "category", "price",
@@ -57,32 +57,27 @@ def product_scd1(spark: SparkSession, data_dir: str, target: str | None = None)
 
 
 def product_scd0(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type 0: each product keeps the values of its first applied row forever."""
-    first = latest_per_key(product_applied_rows(spark, data_dir), [KEY], ["updated_at"], TRACKED, newest=False)
+    """Type 0: each product keeps the values of its first applied row forever, which is its first row of all."""
+    feed = read_feed(spark, data_dir).where(F.col("op").isin("I", "U"))
+    first = latest_per_key(feed, [KEY], ["batch_date", "updated_at", *TIE], [], newest=False)
     return first.select(KEY, "product_name", "category", "price", F.col("updated_at").alias("inserted_at"))
 
 
-def product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type 2 versions of every product (see ``product_scd2``)."""
-    return scd2_versions(product_applied_rows(spark, data_dir), KEY, "updated_at", TRACKED)
-
-
 def product_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 2: a change in name, category or price closes the current version and opens the next."""
-    return product_versions(spark, data_dir).select(KEY, "version", *TRACKED, "valid_from", "valid_to", "is_current")
+    return product_versions(spark, data_dir).select(
+        KEY, "version", *TRACKED, F.col("updated_at").alias("valid_from"), "valid_to",
+        F.col("valid_to").isNull().alias("is_current"))
 
 
 def product_scd3(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 3: current values plus the price held before the latest price change."""
-    applied = product_applied_rows(spark, data_dir)
-    price_changes = (changes_only(applied.select(KEY, "updated_at", "price"), KEY, "updated_at", ["price"])
-                     .where(~F.col("is_first"))
-                     .select(KEY, "updated_at", F.col("prev_price")))
-    last_change = latest_per_key(price_changes, [KEY], ["updated_at"], ["prev_price"])
-    current = latest_per_key(applied, [KEY], ["updated_at"], TRACKED)
-    return (current.join(last_change.select(KEY, F.col("prev_price").alias("previous_price"),
-                                            F.col("updated_at").alias("price_changed_at")), KEY, "left")
-            .select(KEY, *TRACKED, "previous_price", "price_changed_at"))
+    changed = (F.col("version") > 1) & ~F.col("price").eqNullSafe(F.col("previous.price"))
+    state = product_versions(spark, data_dir).groupBy(KEY).agg(
+        F.max(F.struct("version", *TRACKED)).alias("now"),
+        F.max(F.when(changed, F.struct("version", "updated_at", "previous.price"))).alias("change"))
+    return state.select(KEY, *[f"now.{c}" for c in TRACKED], F.col("change.price").alias("previous_price"),
+                        F.col("change.updated_at").alias("price_changed_at"))
 
 
 def product_scd4(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -92,9 +87,9 @@ def product_scd4(spark: SparkSession, data_dir: str, target: str | None = None)
     product) is written beside the history.  Only changes that the history
     does not hold yet are appended, so a rerun adds nothing.
     """
-    changes = changes_only(product_applied_rows(spark, data_dir), KEY, "updated_at", TRACKED)
+    changes = product_versions(spark, data_dir)
     history = changes.select(KEY, F.col("updated_at").alias("changed_at"),
-                             F.when(F.col("is_first"), "insert").otherwise("update").alias("change"), *TRACKED)
+                             F.when(F.col("version") == 1, "insert").otherwise("update").alias("change"), *TRACKED)
     base = target or new_run_path(spark, "product_dim_scd4")
     try:
         known = spark.read.schema(history.schema).parquet(f"{base}/history").select(KEY, "changed_at")
@@ -113,13 +108,10 @@ def product_scd4(spark: SparkSession, data_dir: str, target: str | None = None)
 
 def product_scd6(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 6: versions carrying the current price and the previous version's price."""
-    v = product_versions(spark, data_dir)
-    current = v.where("is_current").select(KEY, F.col("price").alias("current_price"))
-    prev = lag_lead(v, KEY, F.date_trunc("day", "valid_from"), ["valid_from"], "price", "previous_price",
-                    "_next_price")
-    return (prev.join(current, KEY, "left")
-            .select(KEY, "version", "product_name", "category", "price", "current_price", "previous_price",
-                    "valid_from", "valid_to", "is_current"))
+    return product_versions(spark, data_dir).select(
+        KEY, "version", *TRACKED, F.col("latest.price").alias("current_price"),
+        F.col("previous.price").alias("previous_price"), F.col("updated_at").alias("valid_from"), "valid_to",
+        F.col("valid_to").isNull().alias("is_current"))
 
 
 def product_state(spark: SparkSession, data_dir: str, point, inclusive: bool) -> DataFrame:

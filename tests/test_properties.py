@@ -50,6 +50,33 @@ def test_scd2_one_current_row_and_no_gaps(spark, rows):
             assert a.valid_to == b.valid_from and (a.name, a.p) != (b.name, b.p)
 
 
+def applied_by_hand(rows):
+    """Versions of a feed of (key, batch, time, name, price), row by row."""
+    tops, versions = {}, {}
+    missing_first = lambda row: [(x is not None, x) if x is not None else (False, 0) for x in row[1:]]
+    for k, _, t, name, p in sorted(rows, key=missing_first):
+        if k in tops and t <= tops[k]:
+            continue
+        tops[k] = t
+        if not versions.get(k) or versions[k][-1][1:] != (name, p):
+            versions.setdefault(k, []).append((t, name, p))
+    return sorted(((k, i + 1, *v, vs[i - 1][2] if i else None, vs[i + 1][0] if i + 1 < len(vs) else None, vs[-1][2])
+                   for k, vs in versions.items() for i, v in enumerate(vs)), key=str)
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from([None, 1, 2]), st.integers(0, 3), st.integers(0, 60), names,
+                               st.sampled_from([None, 1, 2])), max_size=25))
+def test_versions_of_frequent_keys_equal_row_by_row_replay(spark, rows):
+    base = dt.datetime(2024, 1, 1)
+    rows = [(k, b, base + dt.timedelta(hours=h), n, p) for k, b, h, n, p in rows]
+    feed = spark.createDataFrame(rows, "k long, batch int, ts timestamp, name string, p int")
+    for rows_per_task in (1_000_000, 4, 0):
+        got = changes.version_rows(feed, "k", "batch", "ts", ["name", "p"], ["name", "p"], rows_per_task)
+        assert sorted(map(tuple, got.select("k", "version", "ts", "name", "p", "previous.p", "valid_to", "latest.p")
+                          .collect()), key=str) == applied_by_hand(rows)
+
+
 @SETTINGS
 @given(rows=st.lists(st.tuples(st.integers(0, 4), st.integers(0, 50), st.integers(0, 9)), max_size=30),
        mark_rows=st.lists(st.tuples(st.integers(0, 4), st.integers(0, 50), st.integers(0, 9)), max_size=6))
