@@ -201,6 +201,8 @@ def _index_blocks(length: int, block_bytes: int):
         held, size = [], 0
         for batch in batches:
             for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "body", "copies", "fragment"))):
+                if held and row[:2] == held[-1][:2]:  # from a repeated row, which "copies" counts already
+                    continue
                 if size > block_bytes and row[0] != held[-1][0]:
                     yield marks(held)
                     held, size = [], 0
@@ -255,7 +257,8 @@ def repeated_fragments(texts: DataFrame, length: int, block_bytes: int, hot_byte
     """``row, start, end``: the byte ranges of ``row, text`` that hold repeated windows."""
     fragments = write_step(texts.mapInArrow(
         _fragments(length), "row bigint, start bigint, size int, anchor bigint, body bigint"), "fragments")
-    twice = fragments.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    # Written first, so that the join can split an anchor that very many fragments share.
+    twice = write_step(fragments.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"), "anchors")
     shared = write_step(fragments.join(twice, "anchor"), "shared-fragments")
 
     kinds = shared.groupBy("anchor", "body").agg(F.count(F.lit(1)).alias("copies"),
@@ -271,7 +274,7 @@ def repeated_fragments(texts: DataFrame, length: int, block_bytes: int, hot_byte
     # An anchor with more text than a task can index is compared window by window instead, spread over all tasks.
     volume = shared.select("anchor", "body", "size").distinct().groupBy("anchor").agg(F.sum("size").alias("volume"))
     hot = write_step(volume.where(F.col("volume") > hot_bytes).select("anchor"), "hot-anchors")
-    marks = (pieces.join(hot, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
+    marks = (pieces.join(hot, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor", "body")
              .mapInArrow(_index_blocks(length, block_bytes), "anchor bigint, body bigint, first bigint, last bigint"))
     if not hot.isEmpty():
         windows = pieces.join(hot, "anchor").mapInArrow(
