@@ -3,10 +3,10 @@
 Each document is measured and held against a few rules.  The share of a
 host's documents that break a rule is shrunk towards the corpus-wide share
 with a beta prior fitted to all hosts, so that a host with few documents is
-not judged by chance.  On hosts whose shrunken share is clearly above the
-corpus-wide one, one broken rule is enough to reject a document; elsewhere it
-takes two.  Documents that break
-no rule stay, whatever their host.
+not judged by chance.  The rate decides how far a document may exceed the
+limits: up to twice on an ordinary host, less on a host that fails more often
+than the corpus as a whole, more on a better one.  Documents that break no rule
+stay, whatever their host.
 """
 
 from __future__ import annotations
@@ -79,12 +79,12 @@ def measure_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.greatest(_covered("excess") - one_line, F.lit(0)).cast("long").alias("n_excess_repeats"))
 
 
-def broken_rules(max_symbols: float = 0.1, max_marks: float = 0.3, max_repeated: float = 0.2,
+def times_limits(max_symbols: float = 0.1, max_marks: float = 0.3, max_repeated: float = 0.2,
                  max_dup_lines: float = 0.05) -> Column:
-    """How many of the rules a measured document breaks; the limits are shares of its number of words."""
-    breaks = lambda column, limit: (F.col(column) > F.col("n_words") * limit).cast("int")
-    return (breaks("n_symbols", max_symbols) + breaks("n_marks", max_marks)
-            + breaks("n_excess_repeats", max_repeated) + breaks("n_dup_lines", max_dup_lines))
+    """How many times its limit each measure of a document is, as an array; the limits are shares of its number of words."""
+    words = F.greatest(F.col("n_words"), F.lit(1))
+    return F.array(*[F.col(column) / (words * limit) for column, limit in (
+        ("n_symbols", max_symbols), ("n_marks", max_marks), ("n_excess_repeats", max_repeated), ("n_dup_lines", max_dup_lines))])
 
 
 def host_failure_rates(judged: DataFrame) -> DataFrame:
@@ -110,23 +110,27 @@ def host_failure_rates(judged: DataFrame) -> DataFrame:
 
 
 def host_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-                 min_words: int = 50, max_repeat_percent: int = 50, strict_odds: float = 1.5) -> DataFrame:
-    """One row per document with its measures, ``base_failed``, ``broken``, ``failure_rate`` and ``kept``.
+                 min_words: int = 50, max_repeat_percent: int = 50, leeway: float = 2.0) -> DataFrame:
+    """One row per document with its measures, ``base_failed``, ``broken``, ``excess``, ``failure_rate`` and ``kept``.
 
     ``base_failed`` marks texts with fewer than ``min_words`` words or more
     than ``max_repeat_percent`` of them in repeated three-word windows; those
-    are never kept.  Hosts whose odds of failure are more than ``strict_odds``
-    times those of the whole corpus are held strictly.  A NULL text has no words and fails; NULL is a host of its
-    own; repeated rows are judged each for itself; an empty table gives an
+    are never kept.  ``broken`` counts the rules a text breaks, and ``excess``
+    is how many times its limit the worst measure is.  A text that breaks a
+    rule goes when ``excess`` is above ``leeway``, divided by the host's odds
+    of failure relative to those of the whole corpus.  A NULL text has no
+    words and fails; NULL is a host of its own; repeated rows are judged each for itself; an empty table gives an
     empty result.  Other columns of ``docs`` are not read.
     """
     base = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     judged = write_step(measure_texts(docs, id_col, text_col, host_col)
-                        .withColumn("base_failed", base).withColumn("broken", broken_rules())
+                        .withColumn("base_failed", base).withColumn("times", times_limits())
+                        .withColumn("broken", F.size(F.filter("times", lambda t: t > 1)))
+                        .withColumn("excess", F.array_max("times")).drop("times")
                         .withColumn("failed", F.col("base_failed") | (F.col("broken") > 0)), "quality")
     rates = host_failure_rates(judged).select(F.col("host").alias("of"), "failure_rate", "corpus_rate")
     own, whole = F.col("failure_rate"), F.col("corpus_rate")
-    allowed = F.when(own * (1 - whole) > strict_odds * whole * (1 - own), 0).otherwise(1)
+    too_much = (F.col("broken") > 0) & (F.col("excess") * own * (1 - whole) > leeway * whole * (1 - own))
     return (judged.join(rates, F.col("host").eqNullSafe(F.col("of")))
-            .select("doc_id", "host", *MEASURES, "base_failed", "broken", "failure_rate",
-                    (~F.col("base_failed") & (F.col("broken") <= allowed)).alias("kept")))
+            .select("doc_id", "host", *MEASURES, "base_failed", "broken", "excess", "failure_rate",
+                    (~F.col("base_failed") & ~too_much).alias("kept")))

@@ -42,7 +42,7 @@ def host_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of each document and the verdict of the rules, judged together with its host."""
     judged = host_quality(read_table(spark, data_dir, "documents"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         "base_failed", "kept", "broken", "failure_rate")
+                         "base_failed", "kept", "broken", "excess", "failure_rate")
 
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.exact_copies import exact_copies
 from tessera.llm.host_quality import host_quality
-from tessera.llm.repeated_passages import remove_repeated_passages
+from tessera.llm.repeated_passages import remove_repeated_passages, repeated_fragments
 from tessera.llm.similar_documents import similar_documents
 from tessera.llm.source_mix import mix_sources, settle_with_rest
 
@@ -130,6 +130,14 @@ def test_repeated_passages(docs, rows, empty, length, hot):
     assert remove_repeated_passages(empty, length).collect() == []
 
 
+def test_repeated_rows_add_no_pairs(spark):
+    """A made-up text that stands in the table 20 and 80 times."""
+    text = " ".join(f"word{i}" for i in range(400))
+    spans = {n: repeated_fragments(spark.createDataFrame([(1, text)] * n, "row bigint, text string"), 200, 300_000, 8_000_000).count()
+             for n in (20, 80)}
+    assert 0 < spans[80] <= 4 * spans[20] and spans[20] % 20 == 0
+
+
 def test_source_mix(spark, docs, rows, empty):
     sizes = [len(WORD.findall(text or "")) for _, text, _ in rows]
     mixed = mix_sources(docs).collect()
@@ -235,6 +243,19 @@ def test_hosts_are_compared_with_the_whole_corpus(spark):
     assert got == {(host, b, not b or host != "bad") for host in broken for b in (0, 1)} - {("tiny", 0, True)}
 
 
+def test_the_worse_a_host_the_less_a_text_may_exceed_the_limits(spark):
+    """Made-up hosts that fail 15%, 20% and 30% of the time, each with texts of more and more symbols."""
+    clean = [f"word{i}" for i in range(100)]
+    marked = lambda n: " ".join("#" + w if i < n else w for i, w in enumerate(clean))
+    shares = {"better": 15, "usual": 20, "worse": 30}
+    rows = [(marked(12 + i % 20 if i < 10 * share else 0), host) for host, share in shares.items() for i in range(1000)]
+    docs = spark.createDataFrame(rows, "text string, source string").withColumn("doc_id", F.monotonically_increasing_id())
+    got = host_quality(docs).where("broken > 0").groupBy("host").agg(
+        F.max(F.when(F.col("kept"), F.col("n_symbols"))).alias("most"), F.min(F.when(~F.col("kept"), F.col("n_symbols"))).alias("least"))
+    most = {r.host: r.most for r in got.collect() if r.least is None or r.least == r.most + 1}
+    assert set(most) == set(shares) and most["worse"] < most["usual"] < most["better"]
+
+
 def test_source_mix_returns_large_identifiers_beside_a_missing_one(spark):
     ids = [None, *(2**53 + i for i in range(1, 40, 2))]
     docs = spark.createDataFrame([(i, "one two three", "s") for i in ids], "doc_id bigint, text string, source string")
