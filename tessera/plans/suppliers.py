@@ -13,24 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import scaled_half_up
-from tessera.operators.joins import estimated_bytes
 from tessera.plans.star import to_revenue_decimal
 from tessera.session import new_run_path
 from tessera.sources.files import write_bucketed
 from tessera.sources.tables import read_table
 
-# Stored size that one bucket of the larger table should have, and the fewest buckets.
-BUCKET_BYTES, MIN_BUCKETS = 256 * 1024 * 1024, 8
+# Lines that one bucket should have, since one task sorts and groups a bucket, and the fewest buckets.
+BUCKET_LINES, MIN_BUCKETS = 1_000_000, 8
 # Days from order to shipment after which a line counts as late.
 LATE_DAYS = 30
 
 
-def store_order_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def store_order_tables(spark: SparkSession, data_dir: str, bucket_lines: int = BUCKET_LINES) -> tuple[DataFrame, DataFrame]:
     """Orders and lines as tables in equally many buckets by order key, with the columns that supplier reports use."""
     orders = read_table(spark, data_dir, "orders").select("o_orderkey", "o_orderdate")
     lines = read_table(spark, data_dir, "lineitem").select(
         "l_orderkey", "l_suppkey", "l_extendedprice", "l_discount", "l_returnflag", "l_shipdate")
-    buckets = max(MIN_BUCKETS, (estimated_bytes(lines) or 0) // BUCKET_BYTES)
+    buckets = max(MIN_BUCKETS, -(-lines.count() // bucket_lines))
     path = new_run_path(spark, "orders_by_key")
     name = f"by_key_{hashlib.sha1(path.encode()).hexdigest()[:12]}"
     return (write_bucketed(orders, f"orders_{name}", "o_orderkey", buckets, f"{path}/orders"),

@@ -97,8 +97,11 @@ def write_csv(df: DataFrame, path: str, codec: str | None = None, partition_by:
 
 
 def write_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str) -> DataFrame:
-    """Save a table hash-bucketed and sorted by ``key``, so later joins on ``key`` skip the shuffle."""
-    (df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table))
+    """Save a table hash-bucketed and sorted by ``key``, so later joins on ``key`` skip the shuffle.
+
+    Rows are first dealt out by ``key``, so that a bucket is one file and not one for every writing task.
+    """
+    (df.repartition(buckets, key).write.mode("overwrite").bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table))
     return df.sparkSession.table(table)
 
 

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import suppliers
 from tests.compare import assert_same
@@ -22,3 +23,10 @@ def test_bucketed_tables_are_joined_and_grouped_without_a_shuffle(spark, sf_dir)
     plain = suppliers.line_totals(*(spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("orders", "lineitem")))
     assert "Exchange" in plain._jdf.queryExecution().executedPlan().toString()
     assert per_order.exceptAll(plain).isEmpty() and plain.exceptAll(per_order).isEmpty()
+
+
+def test_larger_tables_get_more_buckets_of_one_file_each(spark, sf_dir):
+    for table in suppliers.store_order_tables(spark, sf_dir, bucket_lines=3000):
+        per_file = table.groupBy(F.input_file_name().alias("file")).count()
+        assert per_file.count() == -(-spark.read.parquet(f"{sf_dir}/lineitem.parquet").count() // 3000)
+        assert per_file.agg(F.max("count")).first()[0] < 2 * 3000
