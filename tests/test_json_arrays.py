@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.vectors import distance_to_centroid
 from tessera.plans.exchange import locate_rejects
+from tessera.sources import json_arrays
 from tessera.sources.json_arrays import read_json_array
 
 SCHEMA = "id int, text string, inner struct<list:array<int>>"
@@ -32,6 +33,24 @@ def test_a_split_file_gives_the_rows_of_the_multi_line_reader(spark, tmp_path):
     assert by_place == {i + 1: i for i in range(3000)}
 
 
+def test_elements_are_joined_without_gathering_lines(spark, tmp_path, monkeypatch):
+    """Made-up records of 50 lines, read in batches that end within a record."""
+    records = [{"id": i, "text": "a", "inner": {"list": list(range(44))}} for i in range(1000)]
+    (tmp_path / "a.json").write_text(json.dumps(records, indent=1))
+    (tmp_path / "b.json").write_text(json.dumps(records[:2], indent=1))
+    stored = []
+    monkeypatch.setattr(json_arrays, "write_step", lambda *args, write=json_arrays.write_step: stored.append(write(*args)) or stored[-1])
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "777")
+    try:
+        got = read_json_array(spark, str(tmp_path), SCHEMA).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert sorted((r.file[-6:], r.record_number, r.id, len(r.inner.list)) for r in got) == [
+        (name, i + 1, i, 44) for name, n in (("a.json", 1000), ("b.json", 2)) for i in range(n)]
+    assert max(step.count() for step in stored) < 1200
+
+
 def test_rejects_are_located_by_their_place_in_the_file(spark, tmp_path):
     """Made-up invoice lines, the second without a customer."""
     line = {"invoice_no": "1", "stock_code": "A", "description": "}\n{", "quantity": 1, "invoice_date": "1/2/2026 3:04",
