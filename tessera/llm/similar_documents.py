Near duplicates: count shared shingles in numpy, not in Python loops

Symptom: near_duplicate_groups spent about a third of its task time on comparing documents inside candidate groups, nearly all of it in Python.
Evidence: A profile of that search showed a heap merge of Python lists, one binary search call for every long list, and pandas conversions for thousands of small groups.
Fix: The short inverted lists are joined and counted at once, all long lists are probed in one binary search, and groups arrive as Arrow tables. Sets whose sizes rule out a match are dropped before the probing, and shingle hashes are sorted instead of hashed again. The linked documents are the same.
Effect: at 0.6 GB of input CPU 468 -> 396 s, shuffle 1.31 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 9127 -> 5907 s, shuffle 22.13 -> 22.13 GB, spill 0.58 -> 0.58 GB, read 18.34 -> 18.34 GB, longest task 161 -> 98 s, peak JVM execution memory of a task 729 -> 729 MB; with hot keys, at 0.6 GB of input CPU 2442 -> 864 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 1431 -> 383 s, peak JVM execution memory of a task 187 -> 187 MB.

@@ -9,7 +9,7 @@ parts:
   only the sampled shingles are counted over the corpus, and only documents
   that share a rare one can be linked.  They form small candidate groups.
 * T-occurrence search inside each candidate group (DivideSkip): for every
-  document the short inverted lists of its shingles are merged with a heap,
+  document the short inverted lists of its shingles are merged and counted,
   the long ones are probed by binary search, and the documents that reach the
   required overlap are linked.
 
@@ -21,14 +21,12 @@ compared by 64-bit shingle hashes.
 from __future__ import annotations
 
 import hashlib
-import heapq
 from collections.abc import Iterator
-from itertools import groupby
 from math import log2
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,13 +72,16 @@ class InvertedLists:
     """The members of a candidate group that hold each shingle, for T-occurrence search."""
 
     def __init__(self, sets: list[np.ndarray], members: np.ndarray) -> None:
-        self.sets, self.members = sets, members
-        sizes = np.array([len(sets[m]) for m in members], np.int64)
+        self.sets, self.sizes = sets, np.array([len(s) for s in sets], np.int64)
+        self.members = members
         shingles = np.concatenate([sets[m] for m in members])
         order = np.argsort(shingles, kind="stable")  # keeps each list sorted by member
-        self.holders = np.repeat(members, sizes)[order]
-        self.shingles, self.starts = np.unique(shingles[order], return_index=True)
-        self.starts = np.append(self.starts, len(shingles))
+        shingles = shingles[order]
+        first = np.concatenate([[True], shingles[1:] != shingles[:-1]])
+        self.shingles, self.starts = shingles[first], np.append(np.flatnonzero(first), len(shingles))
+        # All lists in one sorted array: an entry is the number of its list times the number of sets, plus the member.
+        self.entries = np.repeat(members, self.sizes[members])[order]
+        self.entries += (np.cumsum(first) - 1) * len(sets)
 
     def search(self, query: int, percent: int, wanted: np.ndarray) -> np.ndarray:
         """Members with ``wanted`` set that are similar to ``query``."""
@@ -93,17 +94,18 @@ class InvertedLists:
         lengths = self.starts[at + 1] - self.starts[at]
         at = at[np.argsort(lengths, kind="stable")]
         long = min(least - 1, int(least / (0.01 * log2(lengths.max() + 1) + 1)))
-        lists = [self.holders[self.starts[i]:self.starts[i + 1]] for i in at]
-        short, long_lists = lists[:len(lists) - long], lists[len(lists) - long:]
-        found = [(m, sum(1 for _ in same)) for m, same in groupby(heapq.merge(*(x.tolist() for x in short)))]
-        near = np.array([x for x in found if x[1] >= least - long and wanted[x[0]]], np.int64).reshape(-1, 2)
-        candidates, overlap = near[:, 0], near[:, 1].copy()
-        if not len(candidates):
-            return candidates
-        for holders in long_lists:
-            place = np.minimum(np.searchsorted(holders, candidates), len(holders) - 1)
-            overlap += holders[place] == candidates
-        sizes = np.array([len(self.sets[c]) for c in candidates])
+        short, long_lists = at[:len(at) - long], np.sort(at[len(at) - long:])
+        found = np.concatenate([self.entries[a:b] for a, b in zip(self.starts[short].tolist(), self.starts[short + 1].tolist())])
+        found %= len(self.sets)
+        candidates, overlap = np.unique(found[wanted[found]], return_counts=True)
+        # Sets whose sizes differ too much are not similar, whatever they share.
+        sizes = self.sizes[candidates]
+        near = (overlap >= least - long) & (100 * np.minimum(sizes, len(own)) >= percent * np.maximum(sizes, len(own)))
+        candidates, overlap, sizes = candidates[near], overlap[near], sizes[near]
+        if len(candidates):
+            probes = (long_lists[:, None] * len(self.sets) + candidates).ravel()
+            place = np.minimum(np.searchsorted(self.entries, probes), len(self.entries) - 1)
+            overlap += (self.entries[place] == probes).reshape(long, len(candidates)).sum(axis=0)
         return candidates[100 * overlap >= percent * (len(own) + sizes - overlap)]
 
 
@@ -131,14 +133,15 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> list[int]:
 
 
 def _search_group(words: int, percent: int):
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("row").sort_values("row")
+    def run(group: pa.Table) -> pa.Table:
+        _, first = np.unique(group.column("row").to_numpy(), return_index=True)
+        group = group.take(first)
         hasher = RangeHasher()
-        batch = pa.RecordBatch.from_pandas(group[["text"]], preserve_index=False)
-        sets = [s for part in small_batches([batch], "text") for s in shingle_sets(part.column(0), words, hasher)]
-        ids = group["doc_id"].tolist()
-        links = [(ids[i], ids[r]) for i, r in enumerate(linked_sets(sets, percent)) if ids[i] != ids[r]]
-        return pd.DataFrame(links, columns=["a", "b"])
+        sets = [s for part in small_batches(group.select(["text"]).to_batches(), "text")
+                for s in shingle_sets(part.column("text"), words, hasher)]
+        ids = group.column("doc_id")
+        links = pa.table({"a": ids, "b": ids.take(pa.array(linked_sets(sets, percent)))})
+        return links.filter(pa.compute.not_equal(links["a"], links["b"]))
 
     return run
 
@@ -196,7 +199,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     parts = (texts.join(broadcast_if_small(placed), F.col("row") == F.col("node")).withColumn("other", other)
              .select("root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "doc_id", "row", "text"))
-    links = parts.groupBy("root", "i", "j").applyInPandas(_search_group(words, percent), f"a {kind}, b {kind}")
+    links = parts.groupBy("root", "i", "j").applyInArrow(_search_group(words, percent), f"a {kind}, b {kind}")
     # Documents with equal sets are linked with the first of them.
     members = write_step(connected_components(
         links.unionByName(copies.where("doc_id <> node").select(F.col("doc_id").alias("a"), F.col("node").alias("b")))), "components")

@@ -76,7 +76,8 @@ def shingle_sets(texts: pa.Array, words: int, hasher: RangeHasher) -> list[np.nd
         rolled = mix(rolled + word[i:i + length] + np.uint64(i + 1))
     for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
         if b - a >= words:
-            out.append(np.unique(rolled[a:b - words + 1]))
+            ordered = np.sort(rolled[a:b - words + 1])  # np.unique would first hash the hashes again
+            out.append(ordered[np.append(True, ordered[1:] != ordered[:-1])])
         elif b > a:
             whole = np.zeros(1, np.uint64)
             for i in range(a, b):

@@ -8,13 +8,14 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm.exact_copies import exact_copies
 from tessera.llm.host_quality import host_quality
 from tessera.llm.repeated_passages import remove_repeated_passages, repeated_fragments
-from tessera.llm.similar_documents import similar_documents
+from tessera.llm.similar_documents import InvertedLists, similar_documents
 from tessera.llm.source_mix import mix_sources, settle_with_rest
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -113,6 +114,21 @@ def test_similar_documents_search_every_text_of_an_identifier(spark):
             {(1, 1): 1, (5, 1): 3, (9, 1): 1, (3, 3): 1, (7, 3): 2, (8, 3): 1, (2, 2): 1})
 
 
+@pytest.mark.parametrize("percent", [60, 90, 100])
+def test_inverted_lists_find_the_similar_sets(percent):
+    """Sets of one to 60 numbers, many of them shared by most sets; only wanted members are found."""
+    draw = np.random.default_rng(3)
+    sets = [np.unique(draw.integers(0, 60, n)).astype(np.uint64) for n in range(1, 60)]
+    sets += [np.append(s, np.uint64(100 + i)) for i, s in enumerate(sets)] + sets[:9] + [sets[0][:0]]
+    members = np.array([i for i, s in enumerate(sets) if len(s) and i % 10])
+    wanted = np.arange(len(sets)) % 3 > 0
+    lists = InvertedLists(sets, members)
+    for query, own in enumerate(sets[:-1]):
+        shared = {m: len(np.intersect1d(own, sets[m])) for m in members.tolist() if wanted[m]}
+        assert lists.search(query, percent, wanted).tolist() == [
+            m for m, n in shared.items() if 100 * n >= percent * (len(own) + len(sets[m]) - n)]
+
+
 @pytest.mark.parametrize(("length", "hot"), [(200, 8_000_000), (200, 1000), (64, 8_000_000)])
 def test_repeated_passages(docs, rows, empty, length, hot):
     count = Counter(raw[i:i + length] for _, text, _ in rows for raw in [(text or "").encode()] for i in range(len(raw) - length + 1))
