@@ -26,13 +26,16 @@ def _null_safe(df: DataFrame, key: str, bucket: Column) -> DataFrame:
     return df.withColumn("_k", F.struct(F.col(key))).withColumn("_b", F.struct(bucket.alias("b")))
 
 
-def split_hot_keys(df: DataFrame, key: str, rows_per_task: int) -> tuple[DataFrame, DataFrame | None]:
+def split_hot_keys(df: DataFrame, key: str, rows_per_task: int,
+                   counted: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, which a plain window can hold, and those of keys with more than ``rows_per_task`` rows.
 
     The second part is None where no key has that many.  There can be no more
     such keys than the row count divided by ``rows_per_task``.  NULL is a key.
+    ``counted`` is counted instead of ``df`` where that is cheaper; it must
+    have at least as many rows of every key.
     """
-    counts = df.groupBy(F.col(key).alias("_hot")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = (df if counted is None else counted).groupBy(F.col(key).alias("_hot")).agg(F.count(F.lit(1)).alias("_n"))
     hot = write_step(counts.where(F.col("_n") > rows_per_task).select("_hot"), "hot-keys")
     if hot.isEmpty():
         return df, None
@@ -58,7 +61,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             .select(*keys, *[F.col(f"_w.{c}").alias(c) for c in order + columns]))
 
 
-def lag_lead(df: DataFrame, key: str, bucket: Column, order: Sequence[str],
+def lag_lead(df: DataFrame, key: str, bucket: Column | None, order: Sequence[str],
              value: str, prev_name: str, next_name: str, prev_order_name: str | None = None,
              position_name: str | None = None) -> DataFrame:
     """Previous and next ``value`` of each row within ``key`` in ``order``.
@@ -70,9 +73,19 @@ def lag_lead(df: DataFrame, key: str, bucket: Column, order: Sequence[str],
     window over bucket edges.  The result equals a plain per-key lag/lead.
     ``prev_order_name`` optionally returns the previous row's first order column,
     and ``position_name`` the row's 1-based position within its key.
+    Without ``bucket`` each key is one window, which takes a single shuffle
+    and suits keys that one task can hold (see ``split_hot_keys``).
     """
     order_cols = list(order)
     first_col = order_cols[0]
+    if bucket is None:
+        w = Window.partitionBy(key).orderBy(*order_cols)
+        linked = {prev_name: F.lag(value).over(w), next_name: F.lead(value).over(w)}
+        if prev_order_name:
+            linked[prev_order_name] = F.lag(first_col).over(w)
+        if position_name:
+            linked[position_name] = F.row_number().over(w)
+        return df.withColumns(linked)
     b = _null_safe(df, key, bucket)
     w = Window.partitionBy("_k", "_b").orderBy(*order_cols)
     inner = (b.withColumn("_prev", F.lag(value).over(w))
@@ -174,20 +187,24 @@ def prev_max_bucketed(df: DataFrame, key: str, bucket: Column, order: Sequence[s
             .drop("_k", "_b", "_pm", "_bm", "_prevb"))
 
 
-def running_sum_bucketed(df: DataFrame, key: str, bucket: Column, order_col: str, value: str,
+def running_sum_bucketed(df: DataFrame, key: str, bucket: Column | None, order_col: str, value: str,
                          name: str, rows_order: Sequence[str] | None = None) -> DataFrame:
     """Running sum of ``value`` within ``key`` up to and including rows with equal ``order_col``.
 
     Range-frame semantics (ties share one total); with ``rows_order`` (a
     unique order) the sum is row by row instead.  The sum runs per (key,
     bucket) and adds the totals of the key's earlier buckets; ``bucket`` must
-    be monotone in the order so tied rows share a bucket.
+    be monotone in the order so tied rows share a bucket.  Without ``bucket``
+    each key is one window, as in ``lag_lead``.
     """
-    b = _null_safe(df, key, bucket)
+    part = Window.partitionBy(key) if bucket is None else Window.partitionBy("_k", "_b")
     if rows_order:
-        w = Window.partitionBy("_k", "_b").orderBy(*rows_order).rowsBetween(Window.unboundedPreceding, 0)
+        w = part.orderBy(*rows_order).rowsBetween(Window.unboundedPreceding, 0)
     else:
-        w = Window.partitionBy("_k", "_b").orderBy(order_col).rangeBetween(Window.unboundedPreceding, 0)
+        w = part.orderBy(order_col).rangeBetween(Window.unboundedPreceding, 0)
+    if bucket is None:
+        return df.withColumn(name, F.sum(value).over(w))
+    b = _null_safe(df, key, bucket)
     inner = b.withColumn("_rs", F.sum(value).over(w))
     per = b.groupBy("_k", "_b").agg(F.sum(value).alias("_bt"))
     offs = per.withColumn("_before", F.sum("_bt").over(

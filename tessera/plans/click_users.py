@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import strict_json
-from tessera.operators.windows import lag_lead, running_sum_bucketed
-from tessera.plans.clicks import PARSED_CLICKS_CTE, first_copies, parsed_clicks, read_raw_clicks
+from tessera.operators.windows import lag_lead, running_sum_bucketed, split_hot_keys
+from tessera.plans.clicks import PARSED_CLICKS_CTE, USER_ROWS, first_copies, parsed_clicks, read_raw_clicks
 from tessera.session import new_run_path
 from tessera.sources.files import write_for_lookups
 from tessera.sources.tables import read_table
@@ -54,26 +54,34 @@ FROM (SELECT DISTINCT user_id FROM parsed WHERE user_id IS NOT NULL) u LEFT JOIN
 """
 
 
-def click_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = SESSION_GAP) -> DataFrame:
-    """Visits of each user: clicks that follow each other within ``gap_minutes``, with their length and purchases.
-
-    Replays are removed first.  Visits are numbered hour by hour and the hours
-    linked, so a very active user is split over many tasks.
-    """
-    rows = (parsed_clicks(spark, data_dir).where("user_id is not null")
-            .select("event_id", "received_at", "user_id", "event_ts", "action", "amount"))
-    hour, order = F.date_trunc("hour", "event_ts"), ["event_ts", "event_id"]
-    clicks = lag_lead(first_copies(rows), "user_id", hour, order, "action", "before", "after", prev_order_name="prev_ts")
+def number_visits(clicks: DataFrame, bucket: Column | None, gap_minutes: int) -> DataFrame:
+    """One row per visit of each user; with ``bucket`` a user's clicks are windowed bucket by bucket and linked."""
+    order = ["event_ts", "event_id"]
+    linked = lag_lead(clicks, "user_id", bucket, order, "action", "before", "after", prev_order_name="prev_ts")
     gap = F.unix_micros("event_ts") - F.unix_micros("prev_ts")
-    starts = clicks.withColumn("starts", F.when(gap <= gap_minutes * 60_000_000, 0).otherwise(1))
+    starts = linked.withColumn("starts", F.when(gap <= gap_minutes * 60_000_000, 0).otherwise(1))
     bought = F.col("action") == "purchase"
-    return (running_sum_bucketed(starts, "user_id", hour, "event_ts", "starts", "visit", rows_order=order)
+    return (running_sum_bucketed(starts, "user_id", bucket, "event_ts", "starts", "visit", rows_order=order)
             .groupBy("user_id", "visit")
             .agg(F.min("event_ts").alias("session_start"), F.max("event_ts").alias("session_end"), F.count(F.lit(1)).alias("clicks"),
                  F.count_if(bought).alias("purchases"), F.coalesce(F.sum(F.when(bought, F.col("amount"))), F.lit(0)).cast("bigint").alias("purchase_amount"))
             .drop("visit"))
 
 
+def click_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = SESSION_GAP, rows_per_task: int = USER_ROWS) -> DataFrame:
+    """Visits of each user: clicks that follow each other within ``gap_minutes``, with their length and purchases.
+
+    Replays are removed first.  The visits of a user with more than
+    ``rows_per_task`` clicks are numbered hour by hour and the hours linked,
+    so a very active user is split over many tasks.
+    """
+    rows = (parsed_clicks(spark, data_dir).where("user_id is not null")
+            .select("event_id", "received_at", "user_id", "event_ts", "action", "amount"))
+    clicks, busy = split_hot_keys(first_copies(rows), "user_id", rows_per_task, counted=rows)
+    visits = number_visits(clicks, None, gap_minutes)
+    return visits if busy is None else visits.unionByName(number_visits(busy, F.date_trunc("hour", "event_ts"), gap_minutes))
+
+
 CLICK_SESSIONS_SQL = "WITH " + PARSED_CLICKS_CTE + """,
 d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS rn
                      FROM parsed WHERE user_id IS NOT NULL) WHERE rn = 1),

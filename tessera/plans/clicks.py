@@ -62,6 +62,9 @@ CURATED_SCHEMA = T.StructType([
 # Campaigns that get their own revenue column; anything else is 'other'.
 PIVOT_CAMPAIGNS = ["spring_promo", "brand", "sale", "push", "organic", "referral"]
 
+# Clicks of one user that a single task may sort (about 10 MB); users with more are split over many tasks.
+USER_ROWS = 100_000
+
 
 def read_raw_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw click rows read with the declared schema."""

@@ -30,6 +30,9 @@ def test_windows_keep_null_keys(spark):
     bucket, w = F.floor(F.col("t") / 10), Window.partitionBy("k").orderBy("t")
     same = lambda a, b: sorted(map(str, a.select("k", "t", "x").collect())) == sorted(map(str, b.select("k", "t", "x").collect()))
     assert same(lag_lead(rows, "k", bucket, ["t"], "v", "x", "n"), rows.withColumn("x", F.lag("v").over(w)))
+    assert same(lag_lead(rows, "k", None, ["t"], "v", "x", "n"), rows.withColumn("x", F.lag("v").over(w)))
+    assert same(lag_lead(rows, "k", None, ["t"], "v", "p", "n", position_name="x"), rows.withColumn("x", F.row_number().over(w)))
+    assert same(running_sum_bucketed(rows, "k", None, "t", "v", "x"), rows.withColumn("x", F.sum("v").over(w)))
     assert same(row_number_bucketed(rows, "k", bucket, ["t"], "x"), rows.withColumn("x", F.row_number().over(w)))
     assert same(running_sum_bucketed(rows, "k", bucket, "t", "v", "x"), rows.withColumn("x", F.sum("v").over(w)))
     assert same(prev_max_bucketed(rows, "k", bucket, ["t"], "v", "x"),
