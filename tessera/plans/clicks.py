@@ -22,7 +22,7 @@ from tessera.functions.timeparse import parse_seconds
 from tessera.operators.aggregates import distribution_stats
 from tessera.operators.changes import update_where
 from tessera.operators.modelling import build_dim_date
-from tessera.operators.windows import lag_lead, latest_per_key
+from tessera.operators.windows import lag_lead, latest_per_key, split_hot_keys
 from tessera.session import dataset_path, new_run_path, use_utc
 from tessera.sources.tables import table_path
 from tessera.sources.writers import write_clustered, write_compacted, write_partitioned
@@ -319,17 +319,22 @@ def first_copies(rows: DataFrame) -> DataFrame:
             .select("event_id", "w.*"))
 
 
-def click_time_since_previous(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_time_since_previous(spark: SparkSession, data_dir: str, rows_per_task: int = USER_ROWS) -> DataFrame:
     """Previous and next action and seconds since the previous click, per user in event-time order.
 
-    Replays are removed first.  The lag/lead runs per (user, hour) and is
-    stitched across hours, so a very active user is split over many tasks.
+    Replays are removed first.  For a user with more than ``rows_per_task``
+    clicks the lag/lead runs hour by hour and is stitched across hours, so a
+    very active user is split over many tasks.
     """
     rows = (parsed_clicks(spark, data_dir).where(F.col("user_id").isNotNull())
             .select("event_id", "received_at", "user_id", "event_ts", "action"))
     dedup = first_copies(rows).select("event_id", "user_id", "event_ts", "action")
-    out = lag_lead(dedup, "user_id", F.date_trunc("hour", "event_ts"), ["event_ts", "event_id"],
-                   "action", "prev_action", "next_action", prev_order_name="prev_ts")
+    link = lambda clicks, bucket: lag_lead(clicks, "user_id", bucket, ["event_ts", "event_id"],
+                                           "action", "prev_action", "next_action", prev_order_name="prev_ts")
+    clicks, busy = split_hot_keys(dedup, "user_id", rows_per_task, counted=rows)
+    out = link(clicks, None)
+    if busy is not None:
+        out = out.unionByName(link(busy, F.date_trunc("hour", "event_ts")))
     gap = (F.unix_micros("event_ts") - F.unix_micros("prev_ts"))
     return out.select("event_id", "user_id", "event_ts", "action", "prev_action",
                       F.when(F.col("prev_ts").isNotNull(), F.floor(gap / 1000000)).cast("bigint")
