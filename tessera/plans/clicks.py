Click gaps: remove replays once, not once for every part

Symptom: With one user above 100,000 clicks, click_time_since_previous read 224 MB of shuffle data for 1.9 million clicks, twice what it wrote.
Evidence: The shuffle that removes replays was read three times: for ordinary users, for the split user and for the links between the hours.
Fix: The clicks without replays are written once to the shared folder, and each part reads them from there.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 500 -> 391 s, shuffle 2.72 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 1.35 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 369 MB; at 6 GB of input CPU 2285 -> 1480 s, shuffle 16.85 -> 6.74 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 8.11 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 436 -> 638 MB; with hot keys, at 1 GB of input CPU 481 -> 350 s, shuffle 2.52 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 1.34 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -24,6 +24,7 @@ from tessera.operators.changes import update_where
 from tessera.operators.modelling import build_dim_date
 from tessera.operators.windows import lag_lead, latest_per_key, split_hot_keys
 from tessera.session import dataset_path, new_run_path, use_utc
+from tessera.sources.steps import write_step
 from tessera.sources.tables import table_path
 from tessera.sources.writers import write_clustered, write_compacted, write_partitioned
 
@@ -331,7 +332,8 @@ def click_time_since_previous(spark: SparkSession, data_dir: str, rows_per_task:
     dedup = first_copies(rows).select("event_id", "user_id", "event_ts", "action")
     link = lambda clicks, bucket: lag_lead(clicks, "user_id", bucket, ["event_ts", "event_id"],
                                            "action", "prev_action", "next_action", prev_order_name="prev_ts")
-    clicks, busy = split_hot_keys(dedup, "user_id", rows_per_task, counted=rows)
+    # Written once, as the clicks are read to count the users and again for each part.
+    clicks, busy = split_hot_keys(write_step(dedup, "clicks"), "user_id", rows_per_task)
     out = link(clicks, None)
     if busy is not None:
         out = out.unionByName(link(busy, F.date_trunc("hour", "event_ts")))

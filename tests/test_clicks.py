@@ -31,10 +31,10 @@ def test_odd_rows(spark, odd_dir, duck_odd, fn, sql, ordered):
     assert_same(fn(spark, odd_dir), duck_odd, sql, ordered=ordered)
 
 
-def test_time_since_previous_takes_two_shuffles(spark, sf_dir, odd_dir):
-    """One removes replays and one brings a user's clicks together; users with many clicks are split, with equal rows."""
+def test_time_since_previous_takes_one_shuffle_by_user(spark, sf_dir, odd_dir):
+    """After replays are removed; users with many clicks are split, with equal rows."""
     whole = clicks.click_time_since_previous(spark, sf_dir)
-    assert whole._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert whole._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     for data_dir in (sf_dir, odd_dir):
         rows = [sorted(map(str, clicks.click_time_since_previous(spark, data_dir, rows_per_task=n).collect())) for n in (20, 10**9)]
         assert rows[0] == rows[1] != []
