Click sessions: remove replays once, not once for every part

Symptom: With one user above 100,000 clicks, click_sessions read 302 MB of shuffle data for 1.9 million clicks, more than twice what it wrote.
Evidence: The shuffle that removes replays was read again for ordinary users, for the split user and for each link between the hours.
Fix: The clicks without replays are written once to the shared folder, and each part reads them from there.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 754 -> 438 s, shuffle 4.74 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 1.68 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 503 -> 570 MB; at 6 GB of input CPU 2774 -> 1475 s, shuffle 29.12 -> 7.30 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 10.10 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 872 -> 940 MB; with hot keys, at 1 GB of input CPU 849 -> 423 s, shuffle 4.31 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 1.67 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 570 -> 436 MB.

@@ -12,6 +12,7 @@ from tessera.operators.windows import lag_lead, running_sum_bucketed, split_hot_
 from tessera.plans.clicks import PARSED_CLICKS_CTE, USER_ROWS, first_copies, parsed_clicks, read_raw_clicks
 from tessera.session import new_run_path
 from tessera.sources.files import write_for_lookups
+from tessera.sources.steps import write_step
 from tessera.sources.tables import read_table
 from tessera.streaming.clicks import parse_requests
 
@@ -77,7 +78,8 @@ def click_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = SESSIO
     """
     rows = (parsed_clicks(spark, data_dir).where("user_id is not null")
             .select("event_id", "received_at", "user_id", "event_ts", "action", "amount"))
-    clicks, busy = split_hot_keys(first_copies(rows), "user_id", rows_per_task, counted=rows)
+    # Written once, as the clicks are read to count the users and again for each part.
+    clicks, busy = split_hot_keys(write_step(first_copies(rows).drop("received_at"), "clicks"), "user_id", rows_per_task)
     visits = number_visits(clicks, None, gap_minutes)
     return visits if busy is None else visits.unionByName(number_visits(busy, F.date_trunc("hour", "event_ts"), gap_minutes))
 

@@ -19,10 +19,10 @@ def test_matches_sql(spark, sf_dir, odd_dir, duck, duck_odd, fn, sql):
     assert_same(fn(spark, odd_dir), duck_odd, sql)
 
 
-def test_visits_take_two_shuffles(spark, sf_dir, odd_dir):
-    """One removes replays and one brings a user's clicks together; users with many clicks are split, with equal visits."""
+def test_visits_take_one_shuffle_by_user(spark, sf_dir, odd_dir):
+    """After replays are removed; users with many clicks are split, with equal visits."""
     whole = click_users.click_sessions(spark, sf_dir)
-    assert whole._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert whole._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     for data_dir in (sf_dir, odd_dir):
         rows = [sorted(map(str, click_users.click_sessions(spark, data_dir, rows_per_task=n).collect())) for n in (20, 10**9)]
         assert rows[0] == rows[1] != []
